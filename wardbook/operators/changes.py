@@ -115,6 +115,12 @@ def _row_flags(df: DataFrame, op: WriteOp) -> DataFrame:
     )
 
 
+def _as_stored(df: DataFrame, op: WriteOp) -> DataFrame:
+    """Written strings as the table would store them; uniqueness and references compare these."""
+    limits = {f: op.column(f).max_chars for f in op.written if op.column(f).max_chars}
+    return df.select(*[stored_text(F.col(c), limits[c]).alias(c) if c in limits else F.col(c) for c in df.columns])
+
+
 def _target_flags(df: DataFrame, reg: Register, op: WriteOp) -> DataFrame:
     """Whether the target row of an update/delete exists, and what it holds now."""
     table = reg[op.table]
@@ -256,14 +262,15 @@ def judge(
 ) -> DataFrame:
     """Judge a batch of ``op_name`` requests against ``reg``.
 
-    Returns one row per distinct seq: seq, outcome, id (the new id of an
-    applied insert), then the values the operation would store (strings cut
+    Returns one row per distinct seq: seq, outcome, new_id (the new id of an
+    applied insert), body, then the values the operation would store (strings cut
     to their limits where only trailing spaces overflow, defaults filled) and
     the field states.
     """
     op = WRITE_OPS[op_name]
     df = _parsed(reg, op, requests)
     df = _row_flags(df, op)
+    df = _as_stored(df, op)
     df = _target_flags(df, reg, op)
     df = _taken_flags(df, reg, op)
     df = _referenced_flags(df, reg, op)
@@ -283,8 +290,7 @@ def judge(
     table = TABLES[op.table]
     stored = []
     for f in op.fields:
-        c = table.column(f)
-        value = stored_text(F.col(f), c.max_chars) if c.max_chars else F.col(f)
+        value = F.col(f)
         if op.defaulted == f:
             if as_of is None:
                 raise ValueError(f"{op.name} needs as_of, the batch time that fills an omitted {f}")
@@ -297,17 +303,17 @@ def judge(
     if op.kind == "insert" and "id" in table.column_names:
         applied = out.where(F.col("outcome") == "applied").select("seq")
         ranks = ordinal(applied, ["seq"], name="_rank").select(
-            F.col("seq").alias("_r_seq"), (base_id(reg, op.table) + F.col("_rank")).alias("id")
+            F.col("seq").alias("_r_seq"), (base_id(reg, op.table) + F.col("_rank")).alias("new_id")
         )
         out = out.join(ranks, out["seq"] == ranks["_r_seq"], "left").drop("_r_seq")
     else:
-        out = out.withColumn("id", F.lit(None).cast("bigint"))
-    return out.select("seq", "outcome", "id", *[c for c in out.columns if c not in ("seq", "outcome", "id")])
+        out = out.withColumn("new_id", F.lit(None).cast("bigint"))
+    return out.select("seq", "outcome", "new_id", *[c for c in out.columns if c not in ("seq", "outcome", "new_id")])
 
 
 def outcomes(judged: DataFrame) -> DataFrame:
     """The public outcome rows: (seq, outcome, id)."""
-    return judged.select("seq", "outcome", "id")
+    return judged.select("seq", "outcome", F.col("new_id").alias("id"))
 
 
 def request_outcomes(reg: Register, op_name: str, requests: DataFrame | None = None, *, as_of=None) -> DataFrame:
@@ -335,7 +341,11 @@ def apply_judged(reg: Register, op_name: str, judged: DataFrame) -> Register:
     if op.kind == "insert":
         new_rows = applied.select(
             *[
-                (F.col(c) if c in op.fields or c == "id" else F.lit(None).cast(table.column(c).spark_type)).alias(c)
+                (
+                    F.col("new_id") if c == "id"
+                    else F.col(c) if c in op.fields
+                    else F.lit(None).cast(table.column(c).spark_type)
+                ).alias(c)
                 for c in table.column_names
             ]
         )

@@ -100,7 +100,9 @@ def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None) -> Dat
     Returns (seq, op, outcome, id, body).
     """
     parts = [
-        judge(reg, name, requests, as_of=as_of).select("seq", F.lit(name).alias("op"), "outcome", "id", "body")
+        judge(reg, name, requests, as_of=as_of).select(
+            "seq", F.lit(name).alias("op"), "outcome", F.col("new_id").alias("id"), "body"
+        )
         for name in WRITE_OPS
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)

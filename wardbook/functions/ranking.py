@@ -6,17 +6,25 @@ no group at all) would then run on one core. Here the rows are range
 partitioned on (group, order) instead, so a large group spreads over many
 balanced partitions. Each partition numbers its own rows after sorting, and a
 small table of per-(partition, group) counts supplies the offset of rows that
-earlier partitions hold. The order must be total (end it with a unique
-column) for positions to repeat on a rerun.
+earlier partitions hold.
+
+The range-partitioned rows are read twice (for the counts and for the
+numbering), and Spark samples range bounds afresh for every exchange it
+plans, so they are stored once: checkpointed into the cluster's checkpoint
+folder when the session names one, otherwise persisted. The order must be
+total (end it with a unique column) for positions to repeat on a rerun.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.session import checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -24,6 +32,15 @@ def _as_sort(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once so that every later use reads the same rows."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored.count()
+    return stored
+
+
 def ordinal(
     df: DataFrame,
     order: Sequence,
@@ -41,7 +58,7 @@ def ordinal(
     groups = list(partition_by)
     sort_keys = [F.col(g).asc_nulls_last() for g in groups] + [_as_sort(c) for c in order]
 
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_rank_part", F.spark_partition_id())
@@ -53,16 +70,16 @@ def ordinal(
     # One row per (partition, group): where the group starts in the partition
     # and how many of its rows the partition holds. At most one row per group
     # plus one per partition boundary, so it stays small next to the data.
-    spans = ranged.groupBy("_rank_part", *groups).agg(
-        F.min("_rank_row").alias("_rank_first"), F.count(F.lit(1)).alias("_rank_rows")
-    )
     renamed = [f"_rank_g{i}" for i in range(len(groups))]
-    spans = spans.toDF("_rank_span", *renamed, "_rank_first", "_rank_rows")
+    spans = (
+        ranged.groupBy("_rank_part", *groups)
+        .agg(F.min("_rank_row").alias("_rank_first"), F.count(F.lit(1)).alias("_rank_rows"))
+        .toDF("_rank_span", *renamed, "_rank_first", "_rank_rows")
+    )
     before = Window.partitionBy(*renamed).orderBy("_rank_span").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_rank_offset", F.coalesce(F.sum("_rank_rows").over(before), F.lit(0)))
     cond = [F.col("_rank_part") == F.col("_rank_span")] + [F.col(g).eqNullSafe(F.col(r)) for g, r in zip(groups, renamed)]
-    out = ranged.join(spans, cond, "inner").select(
+    return ranged.join(spans, cond, "inner").select(
         *[F.col(c) for c in df.columns],
         (F.col("_rank_offset") + F.col("_rank_row") - F.col("_rank_first") + 1).alias(name),
     )
-    return out

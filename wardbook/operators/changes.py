@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.ranking import ordinal
+from wardbook.functions.ranking import materialize, ordinal
 from wardbook.schema import TABLES, WRITE_OPS, WriteOp
 from wardbook.sources.requests import STATE_PREFIX, parse_requests, requests_of
 from wardbook.sources.tables import Register
@@ -301,6 +301,8 @@ def judge(
     out = df.select("seq", F.col("_outcome").alias("outcome"), "body", *stored, *states, *extra)
 
     if op.kind == "insert" and "id" in table.column_names:
+        # Judge once; the ids and the outcomes then read the same stored rows.
+        out = materialize(out)
         applied = out.where(F.col("outcome") == "applied").select("seq")
         ranks = ordinal(applied, ["seq"], name="_rank").select(
             F.col("seq").alias("_r_seq"), (base_id(reg, op.table) + F.col("_rank")).alias("new_id")

@@ -177,3 +177,150 @@ def check_types(reg: Register, states: DataFrame | None = None) -> DataFrame:
             bad = (F.col(STATE_PREFIX + f) == "present") & ~F.col(f).isin(*op.column(f).allowed)
             parts.append(parsed.where(bad).select("seq", "op", F.lit(f).alias("field")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL stating each audit over the register tables as views of the same
+# names; the tests run it with DuckDB and compare with the Spark jobs.
+
+_ATT_KEY = "coalesce(CAST(meeting_id AS VARCHAR), '') || '|' || coalesce(household_id, '')"
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'staff_account' AS table_name, CAST(id AS VARCHAR) AS row_key, c AS column_name, 'null_violation' AS outcome
+  FROM (SELECT id, 'id' AS c FROM staff_account WHERE id IS NULL
+        UNION ALL SELECT id, 'email' FROM staff_account WHERE email IS NULL
+        UNION ALL SELECT id, 'password_hash' FROM staff_account WHERE password_hash IS NULL
+        UNION ALL SELECT id, 'full_name' FROM staff_account WHERE full_name IS NULL
+        UNION ALL SELECT id, 'role' FROM staff_account WHERE role IS NULL)
+  UNION ALL
+  SELECT 'household', CAST(id AS VARCHAR), c, 'null_violation'
+  FROM (SELECT id, 'id' AS c FROM household WHERE id IS NULL
+        UNION ALL SELECT id, 'household_code' FROM household WHERE household_code IS NULL)
+  UNION ALL
+  SELECT 'resident', CAST(id AS VARCHAR), c, 'null_violation'
+  FROM (SELECT id, 'id' AS c FROM resident WHERE id IS NULL
+        UNION ALL SELECT id, 'household_id' FROM resident WHERE household_id IS NULL
+        UNION ALL SELECT id, 'full_name' FROM resident WHERE full_name IS NULL
+        UNION ALL SELECT id, 'date_of_birth' FROM resident WHERE date_of_birth IS NULL)
+  UNION ALL
+  SELECT 'resident_log', CAST(id AS VARCHAR), c, 'null_violation'
+  FROM (SELECT id, 'id' AS c FROM resident_log WHERE id IS NULL
+        UNION ALL SELECT id, 'resident_id' FROM resident_log WHERE resident_id IS NULL
+        UNION ALL SELECT id, 'change_type' FROM resident_log WHERE change_type IS NULL)
+  UNION ALL
+  SELECT 'stay_leave', CAST(id AS VARCHAR), c, 'null_violation'
+  FROM (SELECT id, 'id' AS c FROM stay_leave WHERE id IS NULL
+        UNION ALL SELECT id, 'resident_id' FROM stay_leave WHERE resident_id IS NULL
+        UNION ALL SELECT id, 'paper_type' FROM stay_leave WHERE paper_type IS NULL
+        UNION ALL SELECT id, 'start_date' FROM stay_leave WHERE start_date IS NULL)
+  UNION ALL
+  SELECT 'meeting', CAST(id AS VARCHAR), c, 'null_violation'
+  FROM (SELECT id, 'id' AS c FROM meeting WHERE id IS NULL
+        UNION ALL SELECT id, 'topic' FROM meeting WHERE topic IS NULL
+        UNION ALL SELECT id, 'location' FROM meeting WHERE location IS NULL
+        UNION ALL SELECT id, 'time' FROM meeting WHERE time IS NULL)
+  UNION ALL
+  SELECT 'attendance', {_ATT_KEY}, 'meeting_id', 'null_violation' FROM attendance WHERE meeting_id IS NULL
+  UNION ALL
+  SELECT 'attendance', {_ATT_KEY}, 'household_id', 'null_violation' FROM attendance WHERE household_id IS NULL
+)
+"""
+
+CHECK_LENGTH_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'staff_account' AS table_name, CAST(id AS VARCHAR) AS row_key, 'email' AS column_name, 'too_long' AS outcome
+    FROM staff_account WHERE length(rtrim(email, ' ')) > 100
+  UNION ALL SELECT 'staff_account', CAST(id AS VARCHAR), 'password_hash', 'too_long' FROM staff_account WHERE length(rtrim(password_hash, ' ')) > 255
+  UNION ALL SELECT 'staff_account', CAST(id AS VARCHAR), 'full_name', 'too_long' FROM staff_account WHERE length(rtrim(full_name, ' ')) > 150
+  UNION ALL SELECT 'household', CAST(id AS VARCHAR), 'household_code', 'too_long' FROM household WHERE length(rtrim(household_code, ' ')) > 10
+  UNION ALL SELECT 'household', CAST(id AS VARCHAR), 'house_number', 'too_long' FROM household WHERE length(rtrim(house_number, ' ')) > 50
+  UNION ALL SELECT 'household', CAST(id AS VARCHAR), 'street', 'too_long' FROM household WHERE length(rtrim(street, ' ')) > 150
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'household_id', 'too_long' FROM resident WHERE length(rtrim(household_id, ' ')) > 10
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'full_name', 'too_long' FROM resident WHERE length(rtrim(full_name, ' ')) > 150
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'ethnicity', 'too_long' FROM resident WHERE length(rtrim(ethnicity, ' ')) > 50
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'occupation', 'too_long' FROM resident WHERE length(rtrim(occupation, ' ')) > 150
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'id_number', 'too_long' FROM resident WHERE length(rtrim(id_number, ' ')) > 20
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'relation_to_head', 'too_long' FROM resident WHERE length(rtrim(relation_to_head, ' ')) > 100
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'gender', 'too_long' FROM resident WHERE length(rtrim(gender, ' ')) > 10
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'status', 'too_long' FROM resident WHERE length(rtrim(status, ' ')) > 50
+  UNION ALL SELECT 'resident_log', CAST(id AS VARCHAR), 'change_type', 'too_long' FROM resident_log WHERE length(rtrim(change_type, ' ')) > 100
+  UNION ALL SELECT 'stay_leave', CAST(id AS VARCHAR), 'declarant_name', 'too_long' FROM stay_leave WHERE length(rtrim(declarant_name, ' ')) > 150
+  UNION ALL SELECT 'stay_leave', CAST(id AS VARCHAR), 'paper_type', 'too_long' FROM stay_leave WHERE length(rtrim(paper_type, ' ')) > 20
+  UNION ALL SELECT 'meeting', CAST(id AS VARCHAR), 'topic', 'too_long' FROM meeting WHERE length(rtrim(topic, ' ')) > 255
+  UNION ALL SELECT 'attendance', {_ATT_KEY}, 'household_id', 'too_long' FROM attendance WHERE length(rtrim(household_id, ' ')) > 10
+)
+"""
+
+CHECK_DOMAIN_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'resident' AS table_name, CAST(id AS VARCHAR) AS row_key, 'gender' AS column_name, 'check_violation' AS outcome
+    FROM resident WHERE gender IS NOT NULL AND gender NOT IN ('Male', 'Female')
+  UNION ALL
+  SELECT 'stay_leave', CAST(id AS VARCHAR), 'paper_type', 'check_violation'
+    FROM stay_leave WHERE paper_type IS NOT NULL AND paper_type NOT IN ('Temporary leave', 'Temporary stay')
+)
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'staff_account' AS table_name, CAST(id AS VARCHAR) AS row_key, 'id' AS column_name, 'duplicate_key' AS outcome
+    FROM staff_account WHERE id IN (SELECT id FROM staff_account WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'staff_account', CAST(id AS VARCHAR), 'email', 'duplicate_key'
+    FROM staff_account WHERE email IN (SELECT email FROM staff_account WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)
+  UNION ALL SELECT 'household', CAST(id AS VARCHAR), 'id', 'duplicate_key'
+    FROM household WHERE id IN (SELECT id FROM household WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'household', CAST(id AS VARCHAR), 'household_code', 'duplicate_key'
+    FROM household WHERE household_code IN (SELECT household_code FROM household WHERE household_code IS NOT NULL GROUP BY household_code HAVING count(*) > 1)
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'id', 'duplicate_key'
+    FROM resident WHERE id IN (SELECT id FROM resident WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'resident', CAST(id AS VARCHAR), 'id_number', 'duplicate_key'
+    FROM resident WHERE id_number IN (SELECT id_number FROM resident WHERE id_number IS NOT NULL GROUP BY id_number HAVING count(*) > 1)
+  UNION ALL SELECT 'resident_log', CAST(id AS VARCHAR), 'id', 'duplicate_key'
+    FROM resident_log WHERE id IN (SELECT id FROM resident_log WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'stay_leave', CAST(id AS VARCHAR), 'id', 'duplicate_key'
+    FROM stay_leave WHERE id IN (SELECT id FROM stay_leave WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'meeting', CAST(id AS VARCHAR), 'id', 'duplicate_key'
+    FROM meeting WHERE id IN (SELECT id FROM meeting WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT 'attendance', {_ATT_KEY}, 'meeting_id,household_id', 'duplicate_key'
+    FROM attendance WHERE (meeting_id, household_id) IN (
+      SELECT (meeting_id, household_id) FROM attendance
+      WHERE meeting_id IS NOT NULL AND household_id IS NOT NULL
+      GROUP BY meeting_id, household_id HAVING count(*) > 1)
+)
+"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'resident' AS table_name, CAST(id AS VARCHAR) AS row_key, 'household_id' AS column_name, 'missing_parent' AS outcome
+    FROM resident c WHERE household_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM household p WHERE p.household_code = c.household_id)
+  UNION ALL SELECT 'household', CAST(id AS VARCHAR), 'head_id', 'missing_parent'
+    FROM household c WHERE head_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM resident p WHERE p.id = c.head_id)
+  UNION ALL SELECT 'resident_log', CAST(id AS VARCHAR), 'resident_id', 'missing_parent'
+    FROM resident_log c WHERE resident_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM resident p WHERE p.id = c.resident_id)
+  UNION ALL SELECT 'stay_leave', CAST(id AS VARCHAR), 'resident_id', 'missing_parent'
+    FROM stay_leave c WHERE resident_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM resident p WHERE p.id = c.resident_id)
+  UNION ALL SELECT 'meeting', CAST(id AS VARCHAR), 'creator_id', 'missing_parent'
+    FROM meeting c WHERE creator_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staff_account p WHERE p.id = c.creator_id)
+  UNION ALL SELECT 'attendance', {_ATT_KEY}, 'meeting_id', 'missing_parent'
+    FROM attendance c WHERE meeting_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM meeting p WHERE p.id = c.meeting_id)
+  UNION ALL SELECT 'attendance', {_ATT_KEY}, 'household_id', 'missing_parent'
+    FROM attendance c WHERE household_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM household p WHERE p.household_code = c.household_id)
+)
+"""
+
+INVALID_ROLES_SQL = """
+SELECT DISTINCT 'staff_account' AS table_name, CAST(id AS VARCHAR) AS row_key, 'role' AS column_name, 'invalid_value' AS outcome
+FROM staff_account WHERE role IS NOT NULL AND role NOT IN ('leader', 'deputy', 'officer')
+"""
+
+REGISTER_INTEGRITY_AUDIT_SQL = (
+    "SELECT DISTINCT * FROM ("
+    + " UNION ALL ".join(
+        f"({q})" for q in (CHECK_NOT_NULL_SQL, CHECK_LENGTH_SQL, CHECK_DOMAIN_SQL, CHECK_UNIQUE_SQL,
+                           CHECK_FOREIGN_KEYS_SQL, INVALID_ROLES_SQL)
+    )
+    + ")"
+)

@@ -237,3 +237,80 @@ def empty_households(reg: Register) -> DataFrame:
     att = reg["attendance"].groupBy("household_id").agg(F.count(F.lit(1)).alias("attendance_rows"))
     out = empty.join(att, empty["household_code"] == att["household_id"], "left")
     return out.select("id", "household_code", F.coalesce("attendance_rows", F.lit(0)).cast("bigint").alias("attendance_rows"))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL stating what the queries above return, over the register tables
+# and register_requests as views of those names. The tests run it with DuckDB
+# and compare the results with the Spark jobs.
+
+LIST_ACCOUNTS_SQL = "SELECT * FROM staff_account"
+LIST_RESIDENTS_SQL = "SELECT * FROM resident"
+LIST_MEETINGS_SQL = "SELECT * FROM meeting"
+LIST_ATTENDANCE_SQL = "SELECT * FROM attendance"
+LOAD_RESIDENT_SQL = "SELECT * FROM resident"
+
+ACCOUNT_BY_EMAIL_SQL = """
+SELECT * FROM staff_account
+WHERE email IN (SELECT target FROM register_requests WHERE op = 'account_by_email')
+"""
+
+RESIDENT_BY_ID_SQL = """
+SELECT * FROM resident
+WHERE id IN (
+  SELECT TRY_CAST(target AS BIGINT) FROM register_requests
+  WHERE op = 'resident_by_id' AND regexp_full_match(target, '[+-]?[0-9]+'))
+"""
+
+RESIDENTS_BY_HOUSEHOLD_SQL = """
+SELECT * FROM resident
+WHERE household_id IN (SELECT target FROM register_requests WHERE op = 'residents_by_household')
+"""
+
+MEETING_BY_ID_SQL = """
+SELECT * FROM meeting
+WHERE id IN (
+  SELECT TRY_CAST(target AS BIGINT) FROM register_requests
+  WHERE op = 'meeting_by_id' AND regexp_full_match(target, '[+-]?[0-9]+'))
+"""
+
+HOUSEHOLDS_WITH_HEAD_SQL = """
+SELECT h.id, h.household_code, h.head_id, h.house_number, h.street, r.full_name AS head_name,
+       row_number() OVER (ORDER BY h.household_code ASC NULLS LAST, h.id ASC NULLS LAST) AS position
+FROM household h LEFT JOIN resident r ON r.id = h.head_id
+"""
+
+HOUSEHOLD_BY_ID_SQL = """
+SELECT h.id, h.household_code, h.head_id, h.house_number, h.street, r.full_name AS head_name
+FROM household h LEFT JOIN resident r ON r.id = h.head_id
+WHERE h.id IN (
+  SELECT TRY_CAST(target AS BIGINT) FROM register_requests
+  WHERE op = 'household_by_id' AND regexp_full_match(target, '[+-]?[0-9]+'))
+"""
+
+HOUSEHOLD_BY_CODE_SQL = """
+SELECT h.id, h.household_code, h.head_id, h.house_number, h.street, r.full_name AS head_name
+FROM household h LEFT JOIN resident r ON r.id = h.head_id
+WHERE h.household_code IN (SELECT target FROM register_requests WHERE op = 'household_by_code')
+"""
+
+HOUSEHOLD_ROSTER_SQL = """
+SELECT *, row_number() OVER (
+         PARTITION BY household_id
+         ORDER BY relation_to_head ASC NULLS LAST, full_name ASC NULLS LAST, id ASC) AS position
+FROM resident
+WHERE household_id IN (SELECT target FROM register_requests WHERE op = 'household_roster')
+"""
+
+HOUSEHOLD_SIZES_SQL = """
+SELECT h.id, h.household_code, count(r.household_id) AS resident_count
+FROM household h LEFT JOIN resident r ON r.household_id = h.household_code
+GROUP BY ALL
+"""
+
+EMPTY_HOUSEHOLDS_SQL = """
+SELECT h.id, h.household_code,
+       (SELECT count(*) FROM attendance a WHERE a.household_id = h.household_code) AS attendance_rows
+FROM household h
+WHERE NOT EXISTS (SELECT 1 FROM resident r WHERE r.household_id = h.household_code)
+"""

@@ -162,3 +162,31 @@ def answer_read_requests(reg: Register, *, requests: DataFrame | None = None) ->
     )
     out = out.join(total, out["op"] == total["_op"], "left")
     return out.select("seq", "op", F.coalesce(F.col("_n"), F.col("_keyed"), F.lit(0)).cast("bigint").alias("result_rows"))
+
+
+# Reference SQL for answer_read_requests over the register and register_requests.
+ANSWER_READ_REQUESTS_SQL = """
+WITH reads AS (
+  SELECT DISTINCT seq, op, target,
+         CASE WHEN regexp_full_match(target, '[+-]?[0-9]+') THEN TRY_CAST(target AS BIGINT) END AS int_key
+  FROM register_requests
+  WHERE op IN ('list_accounts', 'list_residents', 'list_meetings', 'list_attendance', 'households_with_head',
+               'account_by_email', 'resident_by_id', 'residents_by_household', 'meeting_by_id',
+               'household_by_id', 'household_by_code', 'household_roster'))
+SELECT seq, op,
+  CASE op
+    WHEN 'list_accounts' THEN (SELECT count(*) FROM staff_account)
+    WHEN 'list_residents' THEN (SELECT count(*) FROM resident)
+    WHEN 'list_meetings' THEN (SELECT count(*) FROM meeting)
+    WHEN 'list_attendance' THEN (SELECT count(*) FROM attendance)
+    WHEN 'households_with_head' THEN (SELECT count(*) FROM household)
+    WHEN 'account_by_email' THEN (SELECT count(*) FROM staff_account s WHERE s.email = reads.target)
+    WHEN 'resident_by_id' THEN (SELECT count(*) FROM resident r WHERE r.id = reads.int_key)
+    WHEN 'residents_by_household' THEN (SELECT count(*) FROM resident r WHERE r.household_id = reads.target)
+    WHEN 'household_roster' THEN (SELECT count(*) FROM resident r WHERE r.household_id = reads.target)
+    WHEN 'meeting_by_id' THEN (SELECT count(*) FROM meeting m WHERE m.id = reads.int_key)
+    WHEN 'household_by_id' THEN (SELECT count(*) FROM household h WHERE h.id = reads.int_key)
+    WHEN 'household_by_code' THEN (SELECT count(*) FROM household h WHERE h.household_code = reads.target)
+  END AS result_rows
+FROM reads
+"""

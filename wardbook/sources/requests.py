@@ -107,3 +107,7 @@ def ingest_json_requests(requests: DataFrame) -> DataFrame:
         "seq", "op", F.lit(None).cast("string").alias("field"), F.lit("malformed").alias("state")
     )
     return good.unionByName(bad)
+
+
+# Reference SQL: one row per distinct seq (copies of a seq are identical rows).
+DEDUPE_REDELIVERED_REQUESTS_SQL = "SELECT DISTINCT * FROM register_requests"

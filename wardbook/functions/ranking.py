@@ -10,9 +10,8 @@ earlier partitions hold.
 
 The range-partitioned rows are read twice (for the counts and for the
 numbering), and Spark samples range bounds afresh for every exchange it
-plans, so they are stored once: checkpointed into the cluster's checkpoint
-folder when the session names one, otherwise persisted. The order must be
-total (end it with a unique column) for positions to repeat on a rerun.
+plans, so they are computed once and persisted. The order must be total
+(end it with a unique column) for positions to repeat on a rerun.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.session import checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -33,9 +31,11 @@ def _as_sort(c) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` once so that every later use reads the same rows."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    """Compute ``df`` once and keep it, so that every later use reads the same rows.
+
+    Persisted blocks lost with an executor are recomputed from the same
+    lineage, with the same range bounds, so they come back identical.
+    """
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored

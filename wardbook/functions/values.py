@@ -57,12 +57,17 @@ def field_variant(body: SparkColumn, name: str) -> SparkColumn:
 
 
 class JsonValue:
-    """Typed views of one JSON value (a VARIANT column, NULL when absent)."""
+    """Typed views of one JSON value (a VARIANT column, NULL when absent).
 
-    def __init__(self, v: SparkColumn):
+    ``kind`` and ``text`` may be given as columns computed earlier (see
+    staged_fields) so that large projections refer to them instead of
+    repeating the expressions.
+    """
+
+    def __init__(self, v: SparkColumn, kind: SparkColumn | None = None, text: SparkColumn | None = None):
         self.v = v
-        self.kind = F.schema_of_variant(v)
-        self.text = F.try_variant_get(v, "$", "string")
+        self.kind = kind if kind is not None else F.schema_of_variant(v)
+        self.text = text if text is not None else F.try_variant_get(v, "$", "string")
 
     @property
     def absent(self) -> SparkColumn:
@@ -149,13 +154,17 @@ class JsonValue:
             return self.as_string()
         raise TypeError(f"no JSON conversion to {dtype}")
 
-    def state(self, dtype) -> SparkColumn:
-        """absent, null, falsy, invalid or present, in that order of precedence."""
+    def state(self, dtype, converted: SparkColumn | None = None) -> SparkColumn:
+        """absent, null, falsy, invalid or present, in that order of precedence.
+
+        ``converted`` is the typed value when already computed.
+        """
+        typed = converted if converted is not None else self.convert(dtype)
         return (
             F.when(self.absent, F.lit("absent"))
             .when(self.is_null, F.lit("null"))
             .when(self.falsy, F.lit("falsy"))
-            .when(self.convert(dtype).isNull(), F.lit("invalid"))
+            .when(typed.isNull(), F.lit("invalid"))
             .otherwise(F.lit("present"))
         )
 

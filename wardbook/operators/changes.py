@@ -246,11 +246,14 @@ def _repeat_deletes(df: DataFrame, op: WriteOp) -> DataFrame:
 
 
 def base_id(reg: Register, table: str) -> Column:
-    """The last id issued for ``table``: the saved one, else the largest id present."""
+    """The last id issued for ``table``: the largest id present, or the saved one if larger.
+
+    The largest id is a scalar subquery, computed once inside the plan.
+    """
+    largest = F.coalesce(reg[table].select(F.max("id")).scalar(), F.lit(0))
     if table in reg.last_ids:
-        return F.lit(int(reg.last_ids[table]))
-    largest = reg[table].agg(F.max("id")).first()[0]
-    return F.lit(int(largest or 0))
+        return F.greatest(F.lit(int(reg.last_ids[table])), largest)
+    return largest
 
 
 def judge(
@@ -259,13 +262,14 @@ def judge(
     requests: DataFrame | None = None,
     *,
     as_of=None,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Judge a batch of ``op_name`` requests against ``reg``.
 
     Returns one row per distinct seq: seq, outcome, new_id (the new id of an
-    applied insert), body, then the values the operation would store (strings cut
-    to their limits where only trailing spaces overflow, defaults filled) and
-    the field states.
+    applied insert; NULL throughout when ``with_ids`` is false), body, then the
+    values the operation would store (strings cut to their limits where only
+    trailing spaces overflow, defaults filled) and the field states.
     """
     op = WRITE_OPS[op_name]
     df = _parsed(reg, op, requests)
@@ -300,7 +304,7 @@ def judge(
     extra = ["_cur_code"] if "_cur_code" in df.columns else []
     out = df.select("seq", F.col("_outcome").alias("outcome"), "body", *stored, *states, *extra)
 
-    if op.kind == "insert" and "id" in table.column_names:
+    if with_ids and op.kind == "insert" and "id" in table.column_names:
         # Judge once; the ids and the outcomes then read the same stored rows.
         out = materialize(out)
         applied = out.where(F.col("outcome") == "applied").select("seq")

@@ -94,13 +94,13 @@ def apply_change_requests(reg: Register, as_of, *, requests: DataFrame | None =
     return out.select("seq", "op", "outcome", "id"), final
 
 
-def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None) -> DataFrame:
+def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_ids: bool = True) -> DataFrame:
     """Every write request judged by its operation's rules against ``reg``, each op as one batch.
 
     Returns (seq, op, outcome, id, body).
     """
     parts = [
-        judge(reg, name, requests, as_of=as_of).select(
+        judge(reg, name, requests, as_of=as_of, with_ids=with_ids).select(
             "seq", F.lit(name).alias("op"), "outcome", F.col("new_id").alias("id"), "body"
         )
         for name in WRITE_OPS
@@ -110,13 +110,13 @@ def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None) -> Dat
 
 def request_quarantine(reg: Register, as_of, *, requests: DataFrame | None = None) -> DataFrame:
     """Every rejected write request with its reason: (seq, op, outcome, body)."""
-    judged = judge_all(reg, as_of, requests=requests)
+    judged = judge_all(reg, as_of, requests=requests, with_ids=False)
     return judged.where(F.col("outcome") != "applied").select("seq", "op", "outcome", "body")
 
 
 def outcome_summary(reg: Register, as_of, *, requests: DataFrame | None = None) -> DataFrame:
     """Write requests per operation and outcome: (op, outcome, requests)."""
-    judged = judge_all(reg, as_of, requests=requests)
+    judged = judge_all(reg, as_of, requests=requests, with_ids=False)
     return judged.groupBy("op", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 

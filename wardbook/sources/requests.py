@@ -53,17 +53,39 @@ def parse_requests(requests: DataFrame, op: WriteOp) -> DataFrame:
 
     Output: seq, op, body, ``_malformed`` (the body is not a JSON object), and
     for every field of the operation its typed value under the field's name and
-    its state in ``_state_<field>``.
+    its state in ``_state_<field>``. The work is staged over a few projections
+    (raw value, then its JSON kind and text, then the typed value, then the
+    state) so each expression refers to columns instead of repeating them.
     """
     configure(requests.sparkSession)
-    base = requests.select("seq", "op", "body", body_map(F.col("body")).alias("_body"))
-    cols = [F.col("seq"), F.col("op"), F.col("body"), F.col("_body").isNull().alias("_malformed")]
-    for name in op.fields:
-        value = JsonValue(field_variant(F.col("_body"), name))
-        dtype = field_type(op, name)
-        cols.append(value.convert(dtype).alias(name))
-        cols.append(value.state(dtype).alias(STATE_PREFIX + name))
-    return base.select(*cols)
+    fields = list(op.fields)
+    raw = requests.select("seq", "op", "body", body_map(F.col("body")).alias("_body"))
+    raw = raw.select(
+        "seq", "op", "body", F.col("_body").isNull().alias("_malformed"),
+        *[field_variant(F.col("_body"), f).alias(f"_v_{f}") for f in fields],
+    )
+    described = raw.select(
+        "seq", "op", "body", "_malformed",
+        *[c for f in fields for c in (
+            F.col(f"_v_{f}"),
+            F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}"),
+            F.try_variant_get(F.col(f"_v_{f}"), "$", "string").alias(f"_t_{f}"),
+        )],
+    )
+
+    def value(f):
+        return JsonValue(F.col(f"_v_{f}"), F.col(f"_k_{f}"), F.col(f"_t_{f}"))
+
+    typed = described.select(
+        "*", *[value(f).convert(field_type(op, f)).alias(f) for f in fields]
+    )
+    return typed.select(
+        "seq", "op", "body", "_malformed",
+        *[c for f in fields for c in (
+            F.col(f),
+            value(f).state(field_type(op, f), F.col(f)).alias(STATE_PREFIX + f),
+        )],
+    )
 
 
 def ingest_json_requests(requests: DataFrame) -> DataFrame:

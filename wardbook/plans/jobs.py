@@ -25,6 +25,7 @@ from wardbook.schema import WRITE_OPS
 from wardbook.session import checkpoint_dir, configure
 from wardbook.sources import export, requests as request_log, snapshot
 from wardbook.sources.tables import Register, load_register, load_table
+from wardbook.streaming import changes as streaming
 
 DEFAULT_OP = "insert_residents"
 
@@ -342,6 +343,29 @@ def save_tables(spark, data_dir, root=None):
     return snapshot.save_tables(reg, root or scratch_folder(spark, "snapshot"))
 
 
+def stream_changes(spark, data_dir, op=DEFAULT_OP):
+    """Stream the request log of ``data_dir`` through the change job of ``op``.
+
+    The register of ``data_dir`` is saved as the first snapshot of a fresh
+    folder, the log is read as a stream and applied micro-batch by
+    micro-batch, and the recorded outcomes are returned.
+    """
+    root = scratch_folder(spark, "stream")
+    reg = register(spark, data_dir)
+    snapshot.save_tables(reg, os.path.join(root, "register"))
+    query = streaming.start_stream(
+        spark,
+        data_dir,
+        op,
+        os.path.join(root, "register"),
+        os.path.join(root, "outcomes"),
+        os.path.join(root, "checkpoint"),
+        file_glob="register_requests.parquet",
+    )
+    query.awaitTermination()
+    return streaming.stream_outcomes(spark, os.path.join(root, "outcomes"))
+
+
 # ------------------------------------------------- jobs that write results
 
 

@@ -190,9 +190,12 @@ def _stored(value, limit):
     return value
 
 
-def run(tables: dict, op_name: str, as_of=None):
+def run(tables: dict, op_name: str, as_of=None, exact: bool = False):
     """Apply the requests of ``op_name`` one at a time.
 
+    With ``exact`` an update's unique value collides only with a row holding
+    it at that moment; otherwise the batch rule applies (a value belongs to
+    its holder before the batch, or to its first valid claimant).
     Returns (outcomes {seq: (outcome, id)}, tables after the batch).
     """
     op = WRITE_OPS[op_name]
@@ -209,7 +212,7 @@ def run(tables: dict, op_name: str, as_of=None):
 
     for req in requests_of(tables, op_name):
         body = parse_body(req["body"])
-        outcome = judge_one(op, table, body, t, before, claims, parent_sets)
+        outcome = judge_one(op, table, body, t, before, claims, parent_sets, exact)
         new_id = None
         if outcome == "applied":
             vals = {f: convert(body.get(f, ABSENT), op.column(f).dtype) for f in op.fields}
@@ -230,7 +233,7 @@ def _key_of(op, vals):
     return tuple(vals[k] for k in op.key)
 
 
-def judge_one(op, table, body, t, before, claims, parent_sets):
+def judge_one(op, table, body, t, before, claims, parent_sets, exact=False):
     if body is None:
         return "malformed"
     raw = {f: body.get(f, ABSENT) for f in op.fields}
@@ -278,6 +281,9 @@ def judge_one(op, table, body, t, before, claims, parent_sets):
             if op.kind == "insert":
                 if any(tuple(r[k] for k in op.unique) == key for r in rows):
                     return "duplicate_key"
+            elif exact:
+                if any(r["id"] != val["id"] and tuple(r[k] for k in op.unique) == key for r in rows):
+                    return "duplicate_key"
             else:
                 holders = {r["id"] for r in before[op.table] if tuple(r[k] for k in op.unique) == key}
                 if holders - {val["id"]}:

@@ -83,3 +83,40 @@ def ordinal(
         *[F.col(c) for c in df.columns],
         (F.col("_rank_offset") + F.col("_rank_row") - F.col("_rank_first") + 1).alias(name),
     )
+
+
+def sum_before(
+    df: DataFrame,
+    weight: str,
+    order: Sequence,
+    partition_by: Sequence[str] = (),
+    name: str = "before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows before each row, by ``order``, within its group.
+
+    Same layout as ``ordinal``: range partitions split a large group, a window
+    sums within each (partition, group) piece, and per-piece totals of earlier
+    partitions are added as offsets. The order must be total.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(partition_by)
+    sort_keys = [F.col(g).asc_nulls_last() for g in groups] + [_as_sort(c) for c in order]
+    ranged = materialize(df.repartitionByRange(n, *sort_keys).withColumn("_sum_part", F.spark_partition_id()))
+    local = Window.partitionBy("_sum_part", *groups).orderBy(*[_as_sort(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranged_local = ranged.withColumn("_sum_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    renamed = [f"_sum_g{i}" for i in range(len(groups))]
+    spans = (
+        ranged.groupBy("_sum_part", *groups)
+        .agg(F.sum(weight).alias("_sum_total"))
+        .toDF("_sum_span", *renamed, "_sum_total")
+    )
+    earlier = Window.partitionBy(*renamed).orderBy("_sum_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_sum_offset", F.coalesce(F.sum("_sum_total").over(earlier), F.lit(0))).drop("_sum_total")
+    cond = [F.col("_sum_part") == F.col("_sum_span")] + [F.col(g).eqNullSafe(F.col(r)) for g, r in zip(groups, renamed)]
+    return ranged_local.join(spans, cond, "inner").select(
+        *[F.col(c) for c in df.columns], (F.col("_sum_offset") + F.col("_sum_local")).alias(name)
+    )

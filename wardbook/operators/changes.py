@@ -179,7 +179,7 @@ def _taken_flags(df: DataFrame, reg: Register, op: WriteOp) -> DataFrame:
 
 
 def _first_outcome(op: WriteOp) -> Column:
-    """The outcome before batch interplay; NULL means 'passes up to duplicate_key'."""
+    """The first outcome among the rules before duplicate_key; NULL when all pass."""
     chain = F.when(F.col("_f_malformed"), F.lit("malformed"))
     if op.no_match_first:
         chain = chain.when(F.col("_f_key_invalid"), F.lit("invalid_value")).when(
@@ -192,7 +192,6 @@ def _first_outcome(op: WriteOp) -> Column:
         .when(~F.col("_f_found"), F.lit("no_match"))
         .when(F.col("_f_null"), F.lit("null_violation"))
         .when(F.col("_f_check"), F.lit("check_violation"))
-        .when(F.col("_f_taken"), F.lit("duplicate_key"))
     )
     return chain
 
@@ -256,6 +255,25 @@ def base_id(reg: Register, table: str) -> Column:
     return largest
 
 
+def assess(reg: Register, op_name: str, requests: DataFrame | None = None) -> DataFrame:
+    """Requests of ``op_name`` with every rule evaluated against ``reg``.
+
+    ``_outcome_pre`` is the first failed rule before duplicate_key (NULL when
+    all pass), ``_f_taken`` whether the unique value is held by another row
+    before the batch, and ``_outcome1`` the outcome of the rules after it
+    (still_referenced, missing_parent or applied).
+    """
+    op = WRITE_OPS[op_name]
+    df = _parsed(reg, op, requests)
+    df = _row_flags(df, op)
+    df = _as_stored(df, op)
+    df = _target_flags(df, reg, op)
+    df = _taken_flags(df, reg, op)
+    df = _referenced_flags(df, reg, op)
+    df = _parent_flags(df, reg, op)
+    return df.withColumn("_outcome_pre", _first_outcome(op)).withColumn("_outcome1", _later_outcome())
+
+
 def judge(
     reg: Register,
     op_name: str,
@@ -272,14 +290,13 @@ def judge(
     trailing spaces overflow, defaults filled) and the field states.
     """
     op = WRITE_OPS[op_name]
-    df = _parsed(reg, op, requests)
-    df = _row_flags(df, op)
-    df = _as_stored(df, op)
-    df = _target_flags(df, reg, op)
-    df = _taken_flags(df, reg, op)
-    df = _referenced_flags(df, reg, op)
-    df = _parent_flags(df, reg, op)
-    df = df.withColumn("_outcome0", _first_outcome(op)).withColumn("_outcome1", _later_outcome())
+    df = assess(reg, op_name, requests)
+    df = df.withColumn(
+        "_outcome0",
+        F.when(F.col("_outcome_pre").isNotNull(), F.col("_outcome_pre")).when(
+            F.col("_f_taken"), F.lit("duplicate_key")
+        ),
+    )
     df = _claims(df, op)
     lost = F.col("_f_lost") if op.unique else F.lit(False)
     df = df.withColumn(
@@ -290,7 +307,12 @@ def judge(
     )
     if op.kind == "delete":
         df = _repeat_deletes(df, op)
+    return finish(reg, op_name, df, as_of=as_of, with_ids=with_ids)
 
+
+def finish(reg: Register, op_name: str, df: DataFrame, *, as_of=None, with_ids: bool = True) -> DataFrame:
+    """The judged form of requests whose ``_outcome`` is decided: stored values, states and new ids."""
+    op = WRITE_OPS[op_name]
     table = TABLES[op.table]
     stored = []
     for f in op.fields:

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators import changes, checks, integrity, reads
+from wardbook.operators import changes, checks, integrity, reads, replay
 from wardbook.plans import workflows
 from wardbook.schema import WRITE_OPS
 from wardbook.session import checkpoint_dir, configure
@@ -303,6 +303,12 @@ def load_stay_leave(spark, data_dir, as_of=None):
 # ------------------------------------------------------------ workflows
 
 
+def exact_update_replay(spark, data_dir):
+    out, _, _ = replay.exact_update_replay(register(spark, data_dir))
+    return out
+
+
+
 def new_family_registration(spark, data_dir):
     _ensure_checkpoints(spark)
     out, _ = workflows.new_family_registration(register(spark, data_dir))

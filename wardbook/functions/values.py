@@ -20,8 +20,10 @@ Conversions:
 - task lists from arrays whose items are strings or nulls;
 - JSON text from any JSON value.
 
-All of it is built-in Spark expressions, so it runs inside whole-stage code
-generation; no Python runs per row.
+The rules are written as Spark SQL expression text and handed to the JVM in
+one call each (``F.expr``), so a wide request schema costs a few calls rather
+than thousands; everything runs as built-in expressions inside whole-stage
+code generation, and no Python runs per row.
 """
 
 from __future__ import annotations
@@ -32,9 +34,11 @@ from pyspark.sql import types as T
 
 from wardbook.schema import BIGINT, BOOLEAN, DATE, JSON_TEXT, STRING, TASKS, TIMESTAMP
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+INT_PATTERN = "^[+-]?[0-9]+$"
+DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_PATTERN = (
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+)
 # Strings accepted as booleans, after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "off", "0")
@@ -42,6 +46,10 @@ FALSE_WORDS = ("false", "f", "no", "off", "0")
 STATES = ("absent", "null", "falsy", "invalid", "present")
 
 
+def _words(words) -> str:
+    return ", ".join(f"'{w}'" for w in words)
+
+
 def body_map(body: SparkColumn) -> SparkColumn:
     """Parse a JSON body into map<string, variant>; null unless it is a JSON object.
 
@@ -57,87 +65,89 @@ def field_variant(body: SparkColumn, name: str) -> SparkColumn:
 
 
 class JsonValue:
-    """Typed views of one JSON value (a VARIANT column, NULL when absent).
+    """SQL text for typed views of one JSON value.
 
-    ``kind`` and ``text`` may be given as columns computed earlier (see
-    staged_fields) so that large projections refer to them instead of
-    repeating the expressions.
+    ``v`` is SQL for a VARIANT (NULL when the key is absent); ``kind`` and
+    ``text`` may name columns already holding ``schema_of_variant(v)`` and its
+    text, so that large projections refer to them instead of repeating them.
     """
 
-    def __init__(self, v: SparkColumn, kind: SparkColumn | None = None, text: SparkColumn | None = None):
+    def __init__(self, v: str, kind: str | None = None, text: str | None = None):
         self.v = v
-        self.kind = kind if kind is not None else F.schema_of_variant(v)
-        self.text = text if text is not None else F.try_variant_get(v, "$", "string")
+        self.kind = kind or f"schema_of_variant({v})"
+        self.text = text or f"try_variant_get({v}, '$', 'string')"
 
-    @property
-    def absent(self) -> SparkColumn:
-        return self.v.isNull()
+    # -- predicates
 
     @property
-    def is_null(self) -> SparkColumn:
-        return F.coalesce(F.is_variant_null(self.v), F.lit(False))
+    def is_string(self) -> str:
+        return f"({self.kind} = 'STRING')"
 
     @property
-    def is_string(self) -> SparkColumn:
-        return self.kind == "STRING"
+    def is_bool(self) -> str:
+        return f"({self.kind} = 'BOOLEAN')"
 
     @property
-    def is_bool(self) -> SparkColumn:
-        return self.kind == "BOOLEAN"
+    def is_integral_number(self) -> str:
+        return f"({self.kind} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') OR {self.kind} LIKE 'DECIMAL(%,0)')"
 
     @property
-    def is_integral_number(self) -> SparkColumn:
-        return self.kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | self.kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    def is_number(self) -> str:
+        return f"({self.kind} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR {self.kind} LIKE 'DECIMAL(%')"
 
     @property
-    def is_number(self) -> SparkColumn:
-        return self.is_integral_number | self.kind.isin("DOUBLE", "FLOAT") | self.kind.startswith("DECIMAL")
+    def is_scalar(self) -> str:
+        return f"({self.is_string} OR {self.is_number} OR {self.is_bool})"
 
     @property
-    def is_scalar(self) -> SparkColumn:
-        return self.is_string | self.is_number | self.is_bool
-
-    @property
-    def falsy(self) -> SparkColumn:
-        return F.coalesce(
-            (self.is_string & (self.text == ""))
-            | (self.is_number & (F.try_variant_get(self.v, "$", "double") == 0))
-            | (self.is_bool & ~F.try_variant_get(self.v, "$", "boolean")),
-            F.lit(False),
+    def falsy(self) -> str:
+        return (
+            f"coalesce(({self.is_string} AND {self.text} = '')"
+            f" OR ({self.is_number} AND try_variant_get({self.v}, '$', 'double') = 0)"
+            f" OR ({self.is_bool} AND NOT try_variant_get({self.v}, '$', 'boolean')), false)"
         )
 
-    # -- conversions: each returns NULL where the value does not convert
+    # -- conversions: each is NULL where the value does not convert
 
-    def as_bigint(self) -> SparkColumn:
-        return F.when(self.is_integral_number, F.try_variant_get(self.v, "$", "bigint")).when(
-            self.is_string & self.text.rlike(INT_PATTERN), self.text.try_cast("bigint")
+    def as_bigint(self) -> str:
+        return (
+            f"CASE WHEN {self.is_integral_number} THEN try_variant_get({self.v}, '$', 'bigint')"
+            f" WHEN {self.is_string} AND {self.text} RLIKE '{INT_PATTERN}' THEN try_cast({self.text} AS BIGINT) END"
         )
 
-    def as_boolean(self) -> SparkColumn:
-        word = F.lower(F.regexp_replace(self.text, r"^\s+|\s+$", ""))
-        return F.when(self.is_bool, F.try_variant_get(self.v, "$", "boolean")).when(
-            self.is_string,
-            F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False)),
+    def as_boolean(self) -> str:
+        word = f"lower(regexp_replace({self.text}, '^\\\\s+|\\\\s+$', ''))"
+        return (
+            f"CASE WHEN {self.is_bool} THEN try_variant_get({self.v}, '$', 'boolean')"
+            f" WHEN {self.is_string} THEN CASE WHEN {word} IN ({_words(TRUE_WORDS)}) THEN true"
+            f" WHEN {word} IN ({_words(FALSE_WORDS)}) THEN false END END"
         )
 
-    def as_date(self) -> SparkColumn:
-        return F.when(self.is_string & self.text.rlike(DATE_PATTERN), F.try_to_date(self.text, "yyyy-MM-dd"))
+    def as_date(self) -> str:
+        return (
+            f"CASE WHEN {self.is_string} AND {self.text} RLIKE '{DATE_PATTERN}'"
+            f" THEN try_to_date({self.text}, 'yyyy-MM-dd') END"
+        )
 
-    def as_timestamp(self) -> SparkColumn:
-        return F.when(self.is_string & self.text.rlike(TIMESTAMP_PATTERN), self.text.try_cast("timestamp"))
+    def as_timestamp(self) -> str:
+        return (
+            f"CASE WHEN {self.is_string} AND {self.text} RLIKE '{TIMESTAMP_PATTERN}'"
+            f" THEN try_cast({self.text} AS TIMESTAMP) END"
+        )
 
-    def as_string(self) -> SparkColumn:
-        return F.when(self.is_scalar, self.text)
+    def as_string(self) -> str:
+        return f"CASE WHEN {self.is_scalar} THEN {self.text} END"
 
-    def as_tasks(self) -> SparkColumn:
-        return F.when(
-            self.kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(self.v, "$", "array<string>")
+    def as_tasks(self) -> str:
+        return (
+            f"CASE WHEN {self.kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+            f" THEN try_variant_get({self.v}, '$', 'array<string>') END"
         )
 
-    def as_json_text(self) -> SparkColumn:
-        return F.when(~self.absent & ~self.is_null, F.to_json(self.v))
+    def as_json_text(self) -> str:
+        return f"CASE WHEN {self.v} IS NOT NULL AND NOT is_variant_null({self.v}) THEN to_json({self.v}) END"
 
-    def convert(self, dtype) -> SparkColumn:
+    def convert(self, dtype) -> str:
         if dtype == JSON_TEXT:
             return self.as_json_text()
         if isinstance(dtype, T.LongType):
@@ -154,18 +164,15 @@ class JsonValue:
             return self.as_string()
         raise TypeError(f"no JSON conversion to {dtype}")
 
-    def state(self, dtype, converted: SparkColumn | None = None) -> SparkColumn:
+    def state(self, dtype, converted: str | None = None) -> str:
         """absent, null, falsy, invalid or present, in that order of precedence.
 
-        ``converted`` is the typed value when already computed.
+        ``converted`` is SQL for the typed value when already computed.
         """
-        typed = converted if converted is not None else self.convert(dtype)
+        typed = converted or f"({self.convert(dtype)})"
         return (
-            F.when(self.absent, F.lit("absent"))
-            .when(self.is_null, F.lit("null"))
-            .when(self.falsy, F.lit("falsy"))
-            .when(typed.isNull(), F.lit("invalid"))
-            .otherwise(F.lit("present"))
+            f"CASE WHEN {self.v} IS NULL THEN 'absent' WHEN is_variant_null({self.v}) THEN 'null'"
+            f" WHEN {self.falsy} THEN 'falsy' WHEN {typed} IS NULL THEN 'invalid' ELSE 'present' END"
         )
 
 
@@ -186,13 +193,10 @@ def type_name(dtype) -> str:
     return dtype.simpleString()
 
 
-def state_by_type_name(value: JsonValue, type_col: SparkColumn) -> SparkColumn:
-    """The state of ``value`` for a column type chosen per row by name."""
-    expr = None
-    for name, dtype in TYPE_NAMES.items():
-        branch = value.state(dtype)
-        expr = F.when(type_col == name, branch) if expr is None else expr.when(type_col == name, branch)
-    return expr
+def state_by_type_name(value: JsonValue, type_sql: str) -> str:
+    """SQL for the state of ``value`` for a column type chosen per row by name."""
+    branches = " ".join(f"WHEN {type_sql} = '{name}' THEN {value.state(dtype)}" for name, dtype in TYPE_NAMES.items())
+    return f"CASE {branches} END"
 
 
 def id_target(target: SparkColumn) -> SparkColumn:

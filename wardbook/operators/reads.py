@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.ranking import ordinal
-from wardbook.functions.values import JsonValue, body_map, field_variant, id_target
+from wardbook.functions.values import JsonValue, body_map, id_target
 from wardbook.schema import TABLES, WRITE_OPS
 from wardbook.sources.requests import parse_requests, requests_of
 from wardbook.sources.tables import Register
@@ -112,8 +112,8 @@ def account_status(reg: Register, emails: DataFrame | None = None) -> DataFrame:
     """The active flag, before deactivation, of accounts named by deactivation requests."""
     if emails is None:
         bodies = requests_of(reg.requests, ["deactivate_accounts"]).select(body_map(F.col("body")).alias("_body"))
-        email = JsonValue(field_variant(F.col("_body"), "email"))
-        emails = bodies.where(email.is_string).select(email.text.alias("key")).distinct()
+        email = JsonValue("element_at(_body, 'email')")
+        emails = bodies.where(F.expr(email.is_string)).select(F.expr(email.text).alias("key")).distinct()
     accounts = _semi(reg["staff_account"], "email", emails)
     return accounts.select("email", "id", "status")
 

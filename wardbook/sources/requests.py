@@ -66,25 +66,21 @@ def parse_requests(requests: DataFrame, op: WriteOp) -> DataFrame:
     )
     described = raw.select(
         "seq", "op", "body", "_malformed",
-        *[c for f in fields for c in (
-            F.col(f"_v_{f}"),
-            F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}"),
-            F.try_variant_get(F.col(f"_v_{f}"), "$", "string").alias(f"_t_{f}"),
-        )],
+        *[F.col(f"_v_{f}") for f in fields],
+        *[F.expr(f"schema_of_variant(_v_{f})").alias(f"_k_{f}") for f in fields],
+        *[F.expr(f"try_variant_get(_v_{f}, '$', 'string')").alias(f"_t_{f}") for f in fields],
     )
 
     def value(f):
-        return JsonValue(F.col(f"_v_{f}"), F.col(f"_k_{f}"), F.col(f"_t_{f}"))
+        return JsonValue(f"_v_{f}", f"_k_{f}", f"_t_{f}")
 
     typed = described.select(
-        "*", *[value(f).convert(field_type(op, f)).alias(f) for f in fields]
+        "*", *[F.expr(value(f).convert(field_type(op, f))).alias(f) for f in fields]
     )
     return typed.select(
         "seq", "op", "body", "_malformed",
-        *[c for f in fields for c in (
-            F.col(f),
-            value(f).state(field_type(op, f), F.col(f)).alias(STATE_PREFIX + f),
-        )],
+        *[F.col(f) for f in fields],
+        *[F.expr(value(f).state(field_type(op, f), f"`{f}`")).alias(STATE_PREFIX + f) for f in fields],
     )
 
 
@@ -120,9 +116,7 @@ def ingest_json_requests(requests: DataFrame) -> DataFrame:
             "seq",
             "op",
             F.col("_f.field").alias("field"),
-            state_by_type_name(JsonValue(F.element_at(F.col("_body"), F.col("_f.field"))), F.col("_f.type")).alias(
-                "state"
-            ),
+            F.expr(state_by_type_name(JsonValue("element_at(_body, _f.field)"), "_f.type")).alias("state"),
         )
     )
     bad = reqs.where(F.col("_body").isNull()).select(

@@ -118,7 +118,7 @@ def test_restrict_code_change(dataset):
             continue
         i = convert(body.get("id", ABSENT), op.column("id").dtype)
         code = body.get("household_code", ABSENT)
-        if i in current and isinstance(code, str) and code != "" and code != current[i] and current[i] in users:
+        if i in current and isinstance(code, str) and code != current[i] and current[i] in users:
             expected.append((r["seq"], i, current[i]))
     assert _bag(integrity.restrict_code_change(reg)) == sorted(expected)
 

@@ -17,6 +17,7 @@ plans, so they are computed once and persisted. The order must be total
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -30,17 +31,38 @@ def _as_sort(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
+_SCOPES: list[list[DataFrame]] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it, so that every later use reads the same rows.
 
     Persisted blocks lost with an executor are recomputed from the same
-    lineage, with the same range bounds, so they come back identical.
+    lineage, with the same range bounds, so they come back identical. Inside
+    ``released_after()`` the frame is unpersisted when the block ends.
     """
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
+    if _SCOPES:
+        _SCOPES[-1].append(stored)
     return stored
 
 
+@contextmanager
+def released_after():
+    """Unpersist, on leaving the block, what ``materialize`` kept inside it.
+
+    Use it around work that writes its results, so nothing built inside is
+    read again afterwards.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for df in _SCOPES.pop():
+            df.unpersist()
+
+
 def ordinal(
     df: DataFrame,
     order: Sequence,

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.ranking import released_after
 from wardbook.operators import changes, checks, integrity, reads, replay
 from wardbook.plans import workflows
 from wardbook.schema import WRITE_OPS
@@ -386,7 +387,8 @@ def run_write_job(spark: SparkSession, data_dir: str, op: str, out_root: str, as
     if as_of is None and WRITE_OPS[op].defaulted:
         as_of = batch_time(reg)
     judged_path = os.path.join(out_root, "judged")
-    changes.judge(reg, op, as_of=as_of).write.mode("errorifexists").parquet(judged_path)
+    with released_after():
+        changes.judge(reg, op, as_of=as_of).write.mode("errorifexists").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     changes.outcomes(judged).write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
     snapshot.save_tables(changes.apply_judged(reg, op, judged), os.path.join(out_root, "register"))
@@ -415,16 +417,18 @@ def run_request_quarantine(spark: SparkSession, data_dir: str, folder: str, as_o
 def run_new_family_registration(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """The three-step registration, saving households and residents after the last step."""
     _ensure_checkpoints(spark)
-    out, final = workflows.new_family_registration(register(spark, data_dir))
-    out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
-    snapshot.save_tables(final, os.path.join(out_root, "register"))
+    with released_after():
+        out, final = workflows.new_family_registration(register(spark, data_dir))
+        out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
+        snapshot.save_tables(final, os.path.join(out_root, "register"))
     return spark.read.parquet(os.path.join(out_root, "outcomes"))
 
 
 def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str, as_of=None) -> DataFrame:
     _ensure_checkpoints(spark)
     reg = register(spark, data_dir)
-    out, final = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))
-    out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
-    snapshot.save_tables(final, os.path.join(out_root, "register"))
+    with released_after():
+        out, final = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))
+        out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
+        snapshot.save_tables(final, os.path.join(out_root, "register"))
     return spark.read.parquet(os.path.join(out_root, "outcomes"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardbook.functions.ranking import released_after
 from wardbook.operators.changes import apply_judged, judge, outcomes
 from wardbook.schema import REQUESTS_SCHEMA, WRITE_OPS
 from wardbook.session import configure
@@ -58,7 +59,8 @@ def micro_batch_writer(op: str, register_root: str, outcomes_dir: str, as_of=Non
             batch_time = requests.agg(F.max("received_at")).first()[0]
         reg = snapshot.load_current(spark, register_root)
         judged_dir = os.path.join(outcomes_dir, "_judged", f"batch_id={batch_id}")
-        judge(reg, op, requests, as_of=batch_time).write.mode("overwrite").parquet(judged_dir)
+        with released_after():
+            judge(reg, op, requests, as_of=batch_time).write.mode("overwrite").parquet(judged_dir)
         judged = spark.read.parquet(judged_dir)
         outcomes(judged).write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
         snapshot.save_tables(apply_judged(reg, op, judged), register_root, stream_batch=batch_id)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.schema import FOREIGN_KEYS, ROLES, TABLES, WRITE_OPS
+from wardbook.schema import FOREIGN_KEYS, TABLES, WRITE_OPS
 from wardbook.sources.requests import STATE_PREFIX, ingest_json_requests, parse_requests, requests_of
 from wardbook.sources.tables import Register
 
@@ -45,46 +45,65 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts).distinct()
 
 
-def check_not_null(reg: Register) -> DataFrame:
-    """NULL in a mandatory column (null_violation); empty strings are not NULL."""
+def _row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(column, outcome, violated) for every rule that looks at one row only."""
+    rules = []
+    for col in TABLES[table].columns:
+        c = F.col(col.name)
+        if col.not_null:
+            rules.append((col.name, "null_violation", c.isNull()))
+        if col.max_chars:
+            rules.append((col.name, "too_long", F.char_length(F.rtrim(c)) > col.max_chars))
+        if col.allowed:
+            outcome = "invalid_value" if col.name == "role" else "check_violation"
+            rules.append((col.name, outcome, c.isNotNull() & ~c.isin(*col.allowed)))
+    return rules
+
+
+def row_violations(reg: Register, outcomes: tuple[str, ...]) -> DataFrame:
+    """Violations of the one-row rules with the given outcomes, one scan per table.
+
+    Each table is read once; every rule becomes a conditional struct in one
+    array that is exploded, so adding a rule adds no pass over the data.
+    """
     parts = []
-    for name, table in TABLES.items():
-        df = reg[name]
-        for col in table.columns:
-            if col.not_null:
-                parts.append(_violations(df.where(F.col(col.name).isNull()), name, col.name, "null_violation"))
+    for name in TABLES:
+        rules = [(col, out, cond) for col, out, cond in _row_rules(name) if out in outcomes]
+        if not rules:
+            continue
+        found = F.array_compact(
+            F.array(*[
+                F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(col).alias("c"), F.lit(out).alias("o")))
+                for col, out, cond in rules
+            ])
+        )
+        parts.append(
+            reg[name]
+            .select(row_key(name).alias("row_key"), F.explode(found).alias("_v"))
+            .select(F.lit(name).alias("table_name"), "row_key", F.col("_v.c").alias("column_name"),
+                    F.col("_v.o").alias("outcome"))
+        )
     return _union(parts)
 
 
+def check_not_null(reg: Register) -> DataFrame:
+    """NULL in a mandatory column (null_violation); empty strings are not NULL."""
+    return row_violations(reg, ("null_violation",))
+
+
 def check_length(reg: Register) -> DataFrame:
     """Strings over their declared limit in code points, trailing spaces forgiven (too_long)."""
-    parts = []
-    for name, table in TABLES.items():
-        df = reg[name]
-        for col in table.columns:
-            if col.max_chars:
-                over = F.char_length(F.rtrim(F.col(col.name))) > col.max_chars
-                parts.append(_violations(df.where(over), name, col.name, "too_long"))
-    return _union(parts)
+    return row_violations(reg, ("too_long",))
 
 
 def check_domain(reg: Register) -> DataFrame:
     """Gender and paper type outside their declared lists (check_violation); NULL passes."""
-    parts = []
-    for name, table in TABLES.items():
-        df = reg[name]
-        for col in table.columns:
-            if col.allowed and col.name != "role":
-                bad = F.col(col.name).isNotNull() & ~F.col(col.name).isin(*col.allowed)
-                parts.append(_violations(df.where(bad), name, col.name, "check_violation"))
-    return _union(parts)
+    return row_violations(reg, ("check_violation",))
 
 
 def check_roles(reg: Register) -> DataFrame:
     """Account roles that are not exactly one of the declared roles (invalid_value)."""
-    df = reg["staff_account"]
-    bad = F.col("role").isNotNull() & ~F.col("role").isin(*ROLES)
-    return _union([_violations(df.where(bad), "staff_account", "role", "invalid_value")])
+    return row_violations(reg, ("invalid_value",))
 
 
 def _unique_sets(name: str) -> list[tuple[str, ...]]:
@@ -125,9 +144,13 @@ def check_foreign_keys(reg: Register) -> DataFrame:
 
 
 def register_integrity_audit(reg: Register) -> DataFrame:
-    """Every violation of every declared rule in the loaded register."""
-    parts = [check_not_null(reg), check_length(reg), check_domain(reg), check_unique(reg), check_foreign_keys(reg), check_roles(reg)]
-    return _union(parts)
+    """Every violation of every declared rule in the loaded register.
+
+    One pass per table for the one-row rules, one aggregation per unique
+    column set, one anti join per relationship.
+    """
+    one_row = row_violations(reg, ("null_violation", "too_long", "check_violation", "invalid_value"))
+    return _union([one_row, check_unique(reg), check_foreign_keys(reg)])
 
 
 def audit_summary(violations: DataFrame) -> DataFrame:

@@ -130,35 +130,41 @@ def answer_read_requests(reg: Register, *, requests: DataFrame | None = None) ->
     """
     source = requests if requests is not None else reg.requests
     reads = read_requests(source).select("seq", "op", "target")
-    is_int = F.lit(False)
-    for name, (_, _, int_key) in READ_OPS.items():
-        if int_key:
-            is_int = is_int | (F.col("op") == name)
-    reads = reads.withColumn(
-        "_key", F.when(is_int, id_target(F.col("target")).cast("string")).otherwise(F.col("target"))
+    # Reads that look up the same column of the same table share one count.
+    lookups = sorted({(t, c, i) for t, c, i in READ_OPS.values() if c is not None})
+    lookup_of = F.create_map(*[
+        x for name, (t, c, i) in READ_OPS.items() if c is not None
+        for x in (F.lit(name), F.lit(lookups.index((t, c, i))))
+    ])
+    int_ops = [name for name, (_, _, i) in READ_OPS.items() if i]
+    reads = reads.select(
+        "seq", "op",
+        F.element_at(lookup_of, F.col("op")).alias("_lookup"),
+        F.when(F.col("op").isin(int_ops), id_target(F.col("target")).cast("string"))
+        .otherwise(F.col("target")).alias("_key"),
     )
 
-    totals = []
+    totals = [
+        reg[table].agg(F.count(F.lit(1)).alias("_n")).select(F.lit(name).alias("_op"), "_n")
+        for name, (table, column, _) in READ_OPS.items()
+        if column is None
+    ]
     keyed = []
-    for name, (table, column, int_key) in READ_OPS.items():
-        df = reg[table]
-        if column is None:
-            totals.append(df.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(name).alias("_op"), "_n"))
-            continue
-        keys = reads.where((F.col("op") == name) & F.col("_key").isNotNull()).select("_key").distinct()
+    for index, (table, column, int_key) in enumerate(lookups):
+        keys = reads.where((F.col("_lookup") == index) & F.col("_key").isNotNull()).select("_key").distinct()
         key_col = F.col(column).cast("string") if int_key else F.col(column)
         hits = (
-            df.select(key_col.alias("_key"))
+            reg[table].select(key_col.alias("_key"))
             .join(keys, "_key", "left_semi")
             .groupBy("_key")
             .agg(F.count(F.lit(1)).alias("_n"))
         )
-        keyed.append(hits.select(F.lit(name).alias("_op"), "_key", "_n"))
+        keyed.append(hits.select(F.lit(index).alias("_hit_lookup"), F.col("_key").alias("_hit_key"), "_n"))
     total = reduce(lambda a, b: a.unionByName(b), totals)
-    per_key = reduce(lambda a, b: a.unionByName(b), keyed)
+    per_key = reduce(lambda a, b: a.unionByName(b), keyed).withColumnRenamed("_n", "_keyed")
 
-    out = reads.join(per_key, (reads["op"] == per_key["_op"]) & (reads["_key"] == per_key["_key"]), "left").select(
-        reads["seq"], reads["op"], per_key["_n"].alias("_keyed")
+    out = reads.join(
+        per_key, (F.col("_lookup") == F.col("_hit_lookup")) & (F.col("_key") == F.col("_hit_key")), "left"
     )
     out = out.join(total, out["op"] == total["_op"], "left")
     return out.select("seq", "op", F.coalesce(F.col("_n"), F.col("_keyed"), F.lit(0)).cast("bigint").alias("result_rows"))

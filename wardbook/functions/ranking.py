@@ -10,7 +10,7 @@ earlier partitions hold.
 
 The range-partitioned rows are read twice (for the counts and for the
 numbering), and Spark samples range bounds afresh for every exchange it
-plans, so they are computed once and persisted. The order must be total
+plans, so they are computed once and stored (see ``materialize``). The order must be total
 (end it with a unique column) for positions to repeat on a rerun.
 """
 
@@ -23,6 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.session import checkpoint_dir
+
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -37,10 +39,14 @@ _SCOPES: list[list[DataFrame]] = []
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it, so that every later use reads the same rows.
 
-    Persisted blocks lost with an executor are recomputed from the same
-    lineage, with the same range bounds, so they come back identical. Inside
-    ``released_after()`` the frame is unpersisted when the block ends.
+    With a checkpoint folder configured (as a cluster should), the rows are
+    checkpointed there: one job computes and writes them, lost executors lose
+    nothing, and the session's cache stays empty. Without one they are
+    persisted; inside ``released_after()`` they are unpersisted when the block
+    ends.
     """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     if _SCOPES:

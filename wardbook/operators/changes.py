@@ -50,20 +50,27 @@ def _state(name: str) -> Column:
     return F.col(STATE_PREFIX + name)
 
 
+def wanted_keys(df: DataFrame, cols: list[str], names: list[str]) -> DataFrame:
+    """The distinct non-null values of ``cols`` that the batch mentions, renamed to ``names``."""
+    return (
+        df.select(*[F.col(c).alias(n) for c, n in zip(cols, names)])
+        .where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
+        .distinct()
+    )
+
+
 def flag_exists(df: DataFrame, left_cols: list[str], keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether (left_cols) equals some row of ``keys``.
 
-    ``keys`` holds the key columns only; it is made distinct (partial
-    aggregation first, so a repeated key never piles up in one task) and null
-    keys never match.
+    The register side is first cut down to the keys the batch mentions (a
+    semi join that adaptive execution broadcasts when the batch's keys are
+    small, so the large table is filtered as it is scanned instead of being
+    shuffled), then made distinct with a map-side partial aggregation, so a
+    key held by many rows never piles up in one task. Null keys never match.
     """
     names = [f"_k{i}_{flag}" for i in range(len(left_cols))]
-    right = (
-        keys.toDF(*names)
-        .where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
-        .distinct()
-        .withColumn(flag, F.lit(True))
-    )
+    wanted = wanted_keys(df, left_cols, names)
+    right = keys.toDF(*names).join(wanted, names, "left_semi").distinct().withColumn(flag, F.lit(True))
     joined = df.join(right, _all_eq(df, right, list(zip(left_cols, names))), "left")
     return joined.drop(*names).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -129,6 +136,7 @@ def _target_flags(df: DataFrame, reg: Register, op: WriteOp) -> DataFrame:
     if op.name in ("update_households", "delete_households"):
         # The household's current code decides blocked deletes and code changes.
         current = table.select(F.col("id").alias("_cur_id"), F.col("household_code").alias("_cur_code"))
+        current = current.join(wanted_keys(df, ["id"], ["_cur_id"]), "_cur_id", "left_semi")
         current = current.groupBy("_cur_id").agg(F.min("_cur_code").alias("_cur_code"))
         out = df.join(current, df["id"] == current["_cur_id"], "left")
         return out.withColumn("_f_found", F.col("_cur_id").isNotNull()).drop("_cur_id")
@@ -169,6 +177,7 @@ def _taken_flags(df: DataFrame, reg: Register, op: WriteOp) -> DataFrame:
     (col,) = op.unique
     holders = (
         table.where(F.col(col).isNotNull())
+        .join(wanted_keys(df, [col], [col]), col, "left_semi")
         .groupBy(col)
         .agg(F.min("id").alias("_h_min"), F.max("id").alias("_h_max"))
         .withColumnRenamed(col, "_h_value")
@@ -266,7 +275,8 @@ def assess(reg: Register, op_name: str, requests: DataFrame | None = None) -> Da
     op = WRITE_OPS[op_name]
     df = _parsed(reg, op, requests)
     df = _row_flags(df, op)
-    df = _as_stored(df, op)
+    # Parsed once: every rule below reads the batch again for the keys it mentions.
+    df = materialize(_as_stored(df, op))
     df = _target_flags(df, reg, op)
     df = _taken_flags(df, reg, op)
     df = _referenced_flags(df, reg, op)

@@ -13,7 +13,6 @@ rerun over the same log fills the same times.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from wardbook.functions.ranking import released_after
 from wardbook.operators import changes, checks, integrity, reads, replay
 from wardbook.plans import workflows
 from wardbook.schema import WRITE_OPS
-from wardbook.session import checkpoint_dir, configure
+from wardbook.session import configure, ensure_checkpoint_dir
 from wardbook.sources import export, requests as request_log, snapshot
 from wardbook.sources.tables import Register, load_register, load_table
 from wardbook.streaming import changes as streaming
@@ -33,6 +32,7 @@ DEFAULT_OP = "insert_residents"
 
 def register(spark: SparkSession, data_dir: str) -> Register:
     configure(spark)
+    ensure_checkpoint_dir(spark)
     return load_register(spark, data_dir)
 
 
@@ -42,25 +42,13 @@ def batch_time(reg: Register):
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's own files, under the cluster's checkpoint folder.
-
-    Only a local session without a configured checkpoint folder falls back to a
-    new temporary folder (and then uses it as the checkpoint folder too).
-    """
-    base = checkpoint_dir(spark)
+    """A fresh folder for a job's own files, under the checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     if base is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="wardbook-")
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def _ensure_checkpoints(spark: SparkSession) -> None:
-    if checkpoint_dir(spark) is None:
-        scratch_folder(spark, "chain")
-
-
 # -------------------------------------------------------------- table reads
 
 
@@ -311,7 +299,7 @@ def exact_update_replay(spark, data_dir):
 
 
 def new_family_registration(spark, data_dir):
-    _ensure_checkpoints(spark)
+    ensure_checkpoint_dir(spark)
     out, _ = workflows.new_family_registration(register(spark, data_dir))
     return out
 
@@ -327,7 +315,7 @@ def outcome_summary(spark, data_dir, as_of=None):
 
 
 def apply_change_requests(spark, data_dir, as_of=None):
-    _ensure_checkpoints(spark)
+    ensure_checkpoint_dir(spark)
     reg = register(spark, data_dir)
     out, _ = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))
     return out
@@ -416,7 +404,7 @@ def run_request_quarantine(spark: SparkSession, data_dir: str, folder: str, as_o
 
 def run_new_family_registration(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """The three-step registration, saving households and residents after the last step."""
-    _ensure_checkpoints(spark)
+    ensure_checkpoint_dir(spark)
     with released_after():
         out, final = workflows.new_family_registration(register(spark, data_dir))
         out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
@@ -425,7 +413,7 @@ def run_new_family_registration(spark: SparkSession, data_dir: str, out_root: st
 
 
 def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str, as_of=None) -> DataFrame:
-    _ensure_checkpoints(spark)
+    ensure_checkpoint_dir(spark)
     reg = register(spark, data_dir)
     with released_after():
         out, final = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every register job needs, whatever the cluster:
@@ -50,6 +52,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder, creating a temporary one only for a local session.
+
+    A cluster names its shared folder in spark.checkpoint.dir; a local run
+    without one gets a fresh temporary folder. Elsewhere nothing is set.
+    """
+    found = checkpoint_dir(spark)
+    if found is None and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
+    return found
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the cluster's checkpoint folder when one is set.
 

@@ -8,6 +8,7 @@ never recomputes earlier stages and its plan stays small.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -48,6 +49,9 @@ APPLY_ORDER = (
 
 FAMILY_STEPS = ("insert_households", "insert_residents", "update_households")
 
+# How many operations judge_all prepares at once.
+JUDGE_THREADS = 4
+
 
 def _touched(op_name: str) -> list[str]:
     op = WRITE_OPS[op_name]
@@ -99,12 +103,15 @@ def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_i
 
     Returns (seq, op, outcome, id, body).
     """
-    parts = [
-        judge(reg, name, requests, as_of=as_of, with_ids=with_ids).select(
+    def one(name):
+        return judge(reg, name, requests, as_of=as_of, with_ids=with_ids).select(
             "seq", F.lit(name).alias("op"), "outcome", F.col("new_id").alias("id"), "body"
         )
-        for name in WRITE_OPS
-    ]
+
+    # The operations are independent batches; building them side by side lets
+    # the small jobs each one starts (storing its parsed batch) run together.
+    with ThreadPoolExecutor(max_workers=JUDGE_THREADS) as pool:
+        parts = list(pool.map(one, WRITE_OPS))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

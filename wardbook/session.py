@@ -27,6 +27,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings fixed when a session starts: checkpoint files of intermediate
+# results are removed once nothing refers to them any more.
+STARTUP_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+
 def build_session(master: str | None = None, app_name: str = "wardbook", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the register settings applied.
 
@@ -35,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "wardbook", **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **REQUIRED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

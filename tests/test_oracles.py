@@ -28,6 +28,7 @@ CASES = {
     "household_roster": (reads.household_roster, reads.HOUSEHOLD_ROSTER_SQL),
     "household_sizes": (reads.household_sizes, reads.HOUSEHOLD_SIZES_SQL),
     "empty_households": (reads.empty_households, reads.EMPTY_HOUSEHOLDS_SQL),
+    "meeting_attendance_summary": (reads.meeting_attendance_summary, reads.MEETING_ATTENDANCE_SUMMARY_SQL),
     "dedupe_redelivered_requests": (
         lambda reg: request_log.dedupe_redelivered_requests(reg.requests),
         request_log.DEDUPE_REDELIVERED_REQUESTS_SQL,

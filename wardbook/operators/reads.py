@@ -239,6 +239,27 @@ def empty_households(reg: Register) -> DataFrame:
     return out.select("id", "household_code", F.coalesce("attendance_rows", F.lit(0)).cast("bigint").alias("attendance_rows"))
 
 
+def meeting_attendance_summary(reg: Register) -> DataFrame:
+    """Per meeting: households invited (attendance rows), and how many attended, were absent or are unknown.
+
+    Every meeting appears, with zeros when it has no attendance rows.
+    Attendance rows naming no meeting are left out. The counts are a partial
+    aggregation, so a ward-wide meeting is reduced map-side before the shuffle.
+    """
+    att = reg["attendance"].groupBy("meeting_id").agg(
+        F.count(F.lit(1)).alias("invited"),
+        F.count(F.when(F.col("attended"), 1)).alias("attended"),
+        F.count(F.when(~F.col("attended"), 1)).alias("absent"),
+        F.count(F.when(F.col("attended").isNull(), 1)).alias("unknown"),
+    )
+    meetings = reg["meeting"].select("id", "topic", "time")
+    out = meetings.join(att, meetings["id"] == att["meeting_id"], "left")
+    return out.select(
+        "id", "topic", "time",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("invited", "attended", "absent", "unknown")],
+    )
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL stating what the queries above return, over the register tables
 # and register_requests as views of those names. The tests run it with DuckDB
@@ -314,3 +335,13 @@ SELECT h.id, h.household_code,
 FROM household h
 WHERE NOT EXISTS (SELECT 1 FROM resident r WHERE r.household_id = h.household_code)
 """
+
+MEETING_ATTENDANCE_SUMMARY_SQL = """
+SELECT m.id, m.topic, m.time,
+       count(a.meeting_id) AS invited,
+       count(*) FILTER (WHERE a.attended) AS attended,
+       count(*) FILTER (WHERE NOT a.attended) AS absent,
+       count(*) FILTER (WHERE a.meeting_id IS NOT NULL AND a.attended IS NULL) AS unknown
+FROM meeting m LEFT JOIN attendance a ON a.meeting_id = m.id
+GROUP BY m.id, m.topic, m.time
+"""

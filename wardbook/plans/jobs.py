@@ -129,6 +129,10 @@ def empty_households(spark, data_dir):
     return reads.empty_households(register(spark, data_dir))
 
 
+def meeting_attendance_summary(spark, data_dir):
+    return reads.meeting_attendance_summary(register(spark, data_dir))
+
+
 # ----------------------------------------------------------- request log
 
 

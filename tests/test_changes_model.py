@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from model import load_tables, run
 from wardbook.operators.changes import apply_judged, judge, outcomes
-from wardbook.schema import TABLES, WRITE_OPS
+from wardbook.schema import OUTCOME_ORDER, TABLES, WRITE_OPS
 from wardbook.sources.tables import load_register
 
 AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0)
@@ -42,6 +42,7 @@ def test_outcomes_and_tables_match_model(dataset, op):
     judged = judge(reg, op, as_of=AS_OF)
     got = {r["seq"]: (r["outcome"], r["id"]) for r in outcomes(judged).collect()}
     assert got == expected
+    assert {o for o, _ in got.values()} <= set(OUTCOME_ORDER)
 
     new = apply_judged(reg, op, judged)
     touched = {WRITE_OPS[op].table, "attendance", "household", "resident_log", "stay_leave"}

@@ -7,6 +7,7 @@ import pytest
 from conftest import data_dir
 from model import ABSENT, convert, load_tables, parse_body, requests_of, run, state
 from wardbook.operators import checks, integrity, reads
+from wardbook.functions.values import STATES
 from wardbook.schema import WRITE_OPS
 from wardbook.sources.requests import ingest_json_requests
 from wardbook.sources.tables import load_register
@@ -50,6 +51,7 @@ def test_ingest_states(dataset):
                 expected.append((r["seq"], op_name, f, state(body.get(f, ABSENT), op.column(f).dtype)))
     got = _bag(ingest_json_requests(reg.requests))
     assert got == sorted(expected, key=lambda t: (t[0], t[1], t[2] or "", t[3]))
+    assert {state for *_, state in got} <= {*STATES, "malformed"}
 
 
 def test_check_required_and_types(dataset):

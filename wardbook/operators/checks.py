@@ -21,9 +21,6 @@ from wardbook.schema import FOREIGN_KEYS, TABLES, WRITE_OPS
 from wardbook.sources.requests import STATE_PREFIX, ingest_json_requests, parse_requests, requests_of
 from wardbook.sources.tables import Register
 
-VIOLATION_COLUMNS = ["table_name", "row_key", "column_name", "outcome"]
-
-
 def row_key(table: str) -> Column:
     if table == "attendance":
         return F.concat(
@@ -101,11 +98,6 @@ def check_domain(reg: Register) -> DataFrame:
     return row_violations(reg, ("check_violation",))
 
 
-def check_roles(reg: Register) -> DataFrame:
-    """Account roles that are not exactly one of the declared roles (invalid_value)."""
-    return row_violations(reg, ("invalid_value",))
-
-
 def _unique_sets(name: str) -> list[tuple[str, ...]]:
     table = TABLES[name]
     if name == "attendance":

@@ -19,7 +19,6 @@ from wardbook.sources.requests import parse_requests, requests_of
 from wardbook.sources.tables import Register
 
 HOUSEHOLD_COLUMNS = TABLES["household"].column_names
-RESIDENT_COLUMNS = TABLES["resident"].column_names
 
 
 # ------------------------------------------------------------------ listings

@@ -200,14 +200,6 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("attendance", "household_id", "household", "household_code", "cascade"),
 )
 
-# Columns filled in by a bulk load when the request omits them.
-BULK_DEFAULTED = {"resident_log": "change_date", "stay_leave": "approval_date"}
-
-
-def row_key_columns(table: str) -> tuple[str, ...]:
-    return TABLES[table].key
-
-
 # ---------------------------------------------------------------- write ops
 
 # Outcomes in the order they are tested: the first that applies wins.

@@ -102,7 +102,11 @@ def meeting_by_id(reg: Register, keys: DataFrame | None = None) -> DataFrame:
 def household_exists(reg: Register, ids: DataFrame | None = None) -> DataFrame:
     """For each household id named by an update request: (id, found)."""
     ids = ids if ids is not None else write_ids(reg, "update_households")
-    known = reg["household"].select(F.col("id").alias("_known")).distinct()
+    known = (
+        reg["household"].select(F.col("id").alias("_known"))
+        .join(ids.select(F.col("id").alias("_known")), "_known", "left_semi")
+        .distinct()
+    )
     out = ids.join(known, ids["id"] == known["_known"], "left")
     return out.select("id", out["_known"].isNotNull().alias("found"))
 
@@ -222,8 +226,10 @@ def household_resident_count(reg: Register, ids: DataFrame | None = None) -> Dat
     """
     ids = ids if ids is not None else write_ids(reg, "delete_households")
     hh = reg["household"].select(F.col("id").alias("_hid"), "household_code")
-    counts = resident_counts(reg["resident"])
     codes = ids.join(hh, ids["id"] == hh["_hid"], "left")
+    # Only residents of the requested households are counted.
+    wanted = codes.select(F.col("household_code").alias("household_id")).where("household_id IS NOT NULL").distinct()
+    counts = resident_counts(reg["resident"].join(wanted, "household_id", "left_semi"))
     out = codes.join(counts, codes["household_code"] == counts["household_id"], "left")
     return out.groupBy("id").agg(F.coalesce(F.sum("resident_count"), F.lit(0)).cast("bigint").alias("resident_count"))
 

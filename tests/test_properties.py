@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from fixtures import EDGE_ROWS, T0, _full, edge_register
 from model import run
 from wardbook.operators.changes import apply_judged, judge, outcomes
+from wardbook.operators.checks import register_integrity_audit
 from wardbook.schema import TABLES
 
 AS_OF = dt.datetime(2026, 12, 1)
@@ -77,3 +78,7 @@ def test_random_batches_match_the_model(spark, data):
     new = apply_judged(reg, op, judged)
     for name in ("household", "resident", "attendance"):
         assert _rows(name, [r.asDict() for r in new[name].collect()]) == _rows(name, model_tables[name])
+    # A batch never leaves a violation of the declared rules that was not there before.
+    before = {tuple(r) for r in register_integrity_audit(reg).collect()}
+    after = {tuple(r) for r in register_integrity_audit(new).collect()}
+    assert after <= before

@@ -1,0 +1 @@
+"""Entry points and multi-step jobs built from the operators."""

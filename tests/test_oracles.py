@@ -39,6 +39,7 @@ CASES = {
     "check_unique": (checks.check_unique, checks.CHECK_UNIQUE_SQL),
     "check_foreign_keys": (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),
     "register_integrity_audit": (checks.register_integrity_audit, checks.REGISTER_INTEGRITY_AUDIT_SQL),
+    "late_log_entries": (checks.late_log_entries, checks.LATE_LOG_ENTRIES_SQL),
     "answer_read_requests": (workflows.answer_read_requests, workflows.ANSWER_READ_REQUESTS_SQL),
 }
 

@@ -127,6 +127,25 @@ def sum_before(
     sums within each (partition, group) piece, and per-piece totals of earlier
     partitions are added as offsets. The order must be total.
     """
+    return _fold_before(df, weight, order, partition_by, name, num_partitions, "sum")
+
+
+def max_before(
+    df: DataFrame,
+    value: str,
+    order: Sequence,
+    partition_by: Sequence[str] = (),
+    name: str = "before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the rows before each row (NULL when none), like ``sum_before``."""
+    return _fold_before(df, value, order, partition_by, name, num_partitions, "max")
+
+
+def _fold_before(df, weight, order, partition_by, name, num_partitions, how):
+    fold = F.sum if how == "sum" else F.max
+    empty = F.lit(0) if how == "sum" else F.lit(None)
+    combine = (lambda a, b: a + b) if how == "sum" else (lambda a, b: F.greatest(a, b))
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
@@ -135,16 +154,16 @@ def sum_before(
     local = Window.partitionBy("_sum_part", *groups).orderBy(*[_as_sort(c) for c in order]).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranged_local = ranged.withColumn("_sum_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    ranged_local = ranged.withColumn("_sum_local", F.coalesce(fold(weight).over(local), empty))
     renamed = [f"_sum_g{i}" for i in range(len(groups))]
     spans = (
         ranged.groupBy("_sum_part", *groups)
-        .agg(F.sum(weight).alias("_sum_total"))
+        .agg(fold(weight).alias("_sum_total"))
         .toDF("_sum_span", *renamed, "_sum_total")
     )
     earlier = Window.partitionBy(*renamed).orderBy("_sum_span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_sum_offset", F.coalesce(F.sum("_sum_total").over(earlier), F.lit(0))).drop("_sum_total")
+    spans = spans.withColumn("_sum_offset", F.coalesce(fold("_sum_total").over(earlier), empty)).drop("_sum_total")
     cond = [F.col("_sum_part") == F.col("_sum_span")] + [F.col(g).eqNullSafe(F.col(r)) for g, r in zip(groups, renamed)]
     return ranged_local.join(spans, cond, "inner").select(
-        *[F.col(c) for c in df.columns], (F.col("_sum_offset") + F.col("_sum_local")).alias(name)
+        *[F.col(c) for c in df.columns], combine(F.col("_sum_offset"), F.col("_sum_local")).alias(name)
     )

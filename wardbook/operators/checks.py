@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.ranking import max_before
 from wardbook.schema import FOREIGN_KEYS, TABLES, WRITE_OPS
 from wardbook.sources.requests import STATE_PREFIX, ingest_json_requests, parse_requests, requests_of
 from wardbook.sources.tables import Register
@@ -145,6 +146,20 @@ def register_integrity_audit(reg: Register) -> DataFrame:
     return _union([one_row, check_unique(reg), check_foreign_keys(reg)])
 
 
+def late_log_entries(reg: Register) -> DataFrame:
+    """Change-log rows recorded late: change_date earlier than that of some row with a smaller id.
+
+    Output (id, resident_id, change_date, latest_before), latest_before being
+    the latest change_date among rows with smaller ids. Copies of a row count
+    once; rows without a change_date are never late. The running latest date
+    is computed over range partitions of the id order (functions.ranking), so
+    no task holds the whole log.
+    """
+    log = reg["resident_log"].select("id", "resident_id", "change_date").distinct()
+    ranked = max_before(log, "change_date", [F.col("id").asc(), F.col("resident_id").asc_nulls_last()], name="latest_before")
+    return ranked.where(F.col("change_date") < F.col("latest_before"))
+
+
 def audit_summary(violations: DataFrame) -> DataFrame:
     """Violations per table and outcome: (table_name, outcome, rows)."""
     return violations.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))
@@ -339,3 +354,12 @@ REGISTER_INTEGRITY_AUDIT_SQL = (
     )
     + ")"
 )
+
+LATE_LOG_ENTRIES_SQL = """
+SELECT id, resident_id, change_date, latest_before FROM (
+  SELECT id, resident_id, change_date,
+         max(change_date) OVER (ORDER BY id, resident_id NULLS LAST
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM (SELECT DISTINCT id, resident_id, change_date FROM resident_log))
+WHERE change_date < latest_before
+"""

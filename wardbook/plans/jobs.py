@@ -183,6 +183,10 @@ def register_integrity_audit(spark, data_dir):
     return checks.register_integrity_audit(register(spark, data_dir))
 
 
+def late_log_entries(spark, data_dir):
+    return checks.late_log_entries(register(spark, data_dir))
+
+
 # ------------------------------------------------ referential actions
 
 

@@ -286,3 +286,24 @@ def test_field_states_of_a_boolean(spark, value, state):
     reg = edge_register(spark, [("update_attendance", f'{{"meeting_id": 1, "household_id": "HK001", "attended": {value}}}')])
     got = {r["field"]: r["state"] for r in ingest_json_requests(reg.requests).collect()}
     assert got["attended"] == state
+
+
+def test_stay_leave_overlaps(spark):
+    from wardbook.operators.checks import stay_leave_overlaps
+    from wardbook.schema import TABLES
+
+    d = dt.date
+    rows = [
+        (1, 5, None, "Temporary stay", d(2025, 1, 1), d(2025, 3, 1), None, None),
+        (2, 5, None, "Temporary stay", d(2025, 2, 1), d(2025, 2, 10), None, None),   # inside 1
+        (3, 5, None, "Temporary stay", d(2025, 3, 2), None, None, None),             # after 1, open
+        (4, 5, None, "Temporary stay", d(2026, 1, 1), d(2025, 12, 1), None, None),   # after an open end, backwards
+        (4, 5, None, "Temporary stay", d(2026, 1, 1), d(2025, 12, 1), None, None),   # a copy
+        (5, 4, None, "Temporary leave", d(2025, 1, 1), d(2025, 1, 1), None, None),
+        (6, 4, None, "Temporary leave", d(2025, 1, 2), None, None, None),
+        (7, 4, None, "Temporary leave", None, None, None, None),
+    ]
+    reg = edge_register(spark)
+    reg = reg.replace(stay_leave=spark.createDataFrame(rows, TABLES["stay_leave"].schema))
+    got = sorted((r["id"], r["problem"]) for r in stay_leave_overlaps(reg).collect())
+    assert got == [(2, "overlap"), (4, "ends_before_start"), (4, "overlap")]

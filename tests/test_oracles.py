@@ -40,6 +40,7 @@ CASES = {
     "check_foreign_keys": (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),
     "register_integrity_audit": (checks.register_integrity_audit, checks.REGISTER_INTEGRITY_AUDIT_SQL),
     "late_log_entries": (checks.late_log_entries, checks.LATE_LOG_ENTRIES_SQL),
+    "stay_leave_overlaps": (checks.stay_leave_overlaps, checks.STAY_LEAVE_OVERLAPS_SQL),
     "answer_read_requests": (workflows.answer_read_requests, workflows.ANSWER_READ_REQUESTS_SQL),
 }
 

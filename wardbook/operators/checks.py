@@ -160,6 +160,35 @@ def late_log_entries(reg: Register) -> DataFrame:
     return ranked.where(F.col("change_date") < F.col("latest_before"))
 
 
+# The end of an open-ended declaration, for comparisons.
+OPEN_END = "9999-12-31"
+
+
+def stay_leave_overlaps(reg: Register) -> DataFrame:
+    """Stay and leave declarations the load rules accept but a clerk should see.
+
+    Output (id, resident_id, start_date, end_date, problem): ``overlap`` when a
+    declaration starts on or before the latest end of the resident's earlier
+    declarations (ordered by start date, then id; an open end never ends), and
+    ``ends_before_start`` when its end date precedes its start date. Copies of
+    a row count once; rows without a start date are not compared. The running
+    latest end is computed over range partitions (functions.ranking), so a
+    resident with very many declarations is still split across tasks.
+    """
+    rows = reg["stay_leave"].select("id", "resident_id", "start_date", "end_date").distinct()
+    dated = rows.where(F.col("start_date").isNotNull()).withColumn(
+        "_end", F.coalesce(F.col("end_date"), F.lit(OPEN_END).cast("date"))
+    )
+    ranked = max_before(dated, "_end", ["start_date", "id"], partition_by=["resident_id"], name="_latest_end")
+    overlaps = ranked.where(F.col("start_date") <= F.col("_latest_end")).select(
+        "id", "resident_id", "start_date", "end_date", F.lit("overlap").alias("problem")
+    )
+    backwards = rows.where(F.col("end_date") < F.col("start_date")).select(
+        "id", "resident_id", "start_date", "end_date", F.lit("ends_before_start").alias("problem")
+    )
+    return overlaps.unionByName(backwards)
+
+
 def audit_summary(violations: DataFrame) -> DataFrame:
     """Violations per table and outcome: (table_name, outcome, rows)."""
     return violations.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))
@@ -363,3 +392,15 @@ SELECT id, resident_id, change_date, latest_before FROM (
   FROM (SELECT DISTINCT id, resident_id, change_date FROM resident_log))
 WHERE change_date < latest_before
 """
+
+STAY_LEAVE_OVERLAPS_SQL = """
+WITH rows AS (SELECT DISTINCT id, resident_id, start_date, end_date FROM stay_leave),
+ranked AS (
+  SELECT *, max(coalesce(end_date, DATE '9999-12-31')) OVER (
+           PARTITION BY resident_id ORDER BY start_date, id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_end
+  FROM rows WHERE start_date IS NOT NULL)
+SELECT id, resident_id, start_date, end_date, 'overlap' AS problem FROM ranked WHERE start_date <= latest_end
+UNION ALL
+SELECT id, resident_id, start_date, end_date, 'ends_before_start' FROM rows WHERE end_date < start_date
+"""

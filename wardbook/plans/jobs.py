@@ -187,6 +187,10 @@ def late_log_entries(spark, data_dir):
     return checks.late_log_entries(register(spark, data_dir))
 
 
+def stay_leave_overlaps(spark, data_dir):
+    return checks.stay_leave_overlaps(register(spark, data_dir))
+
+
 # ------------------------------------------------ referential actions
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import data_dir
 from wardbook.operators.changes import apply_judged, judge, outcomes
@@ -10,7 +11,6 @@ from wardbook.sources import snapshot
 from wardbook.sources.tables import load_register
 from wardbook.streaming import changes as streaming
 
-OP = "insert_residents"
 
 
 def _write_chunks(folder, target, parts, which):
@@ -27,15 +27,16 @@ def _write_chunks(folder, target, parts, which):
     return paths
 
 
-def _run(spark, source, root):
+def _run(spark, source, root, op):
     query = streaming.start_stream(
-        spark, source, OP, os.path.join(root, "register"), os.path.join(root, "outcomes"),
+        spark, source, op, os.path.join(root, "register"), os.path.join(root, "outcomes"),
         os.path.join(root, "checkpoint"), max_files_per_trigger=1,
     )
     query.awaitTermination()
 
 
-def test_stream_matches_batch_and_survives_restart(spark, scratch):
+@pytest.mark.parametrize("op,table", [("insert_residents", "resident"), ("update_attendance", "attendance")])
+def test_stream_matches_batch_and_survives_restart(spark, scratch, op, table):
     folder = data_dir("sf0.001")
     reg = load_register(spark, folder)
     root = os.path.join(scratch, "stream")
@@ -45,23 +46,23 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     os.makedirs(source)
     # The first run sees one file; the second run (same checkpoint) sees the rest.
     first = _write_chunks(folder, source, 3, [0])
-    _run(spark, source, root)
+    _run(spark, source, root, op)
     _write_chunks(folder, source, 3, [1, 2])
-    _run(spark, source, root)
+    _run(spark, source, root, op)
 
     got = {tuple(r) for r in streaming.stream_outcomes(spark, os.path.join(root, "outcomes")).collect()}
-    judged = judge(reg, OP)
+    judged = judge(reg, op)
     expected = {tuple(r) for r in outcomes(judged).collect()}
     assert got == expected
-    assert len(got) == reg.requests.where(f"op = '{OP}'").select("seq").distinct().count()
+    assert len(got) == reg.requests.where(f"op = '{op}'").select("seq").distinct().count()
 
     final = snapshot.load_current(spark, os.path.join(root, "register"))
-    batch_final = apply_judged(reg, OP, judged)
-    assert sorted(map(tuple, final["resident"].collect())) == sorted(map(tuple, batch_final["resident"].collect()))
+    batch_final = apply_judged(reg, op, judged)
+    assert sorted(map(tuple, final[table].collect()), key=repr) == sorted(map(tuple, batch_final[table].collect()), key=repr)
 
     # Replaying a batch whose snapshot is committed changes nothing.
     version = snapshot.current_commit(spark, os.path.join(root, "register"))["version"]
-    writer = streaming.micro_batch_writer(OP, os.path.join(root, "register"), os.path.join(root, "outcomes"))
+    writer = streaming.micro_batch_writer(op, os.path.join(root, "register"), os.path.join(root, "outcomes"))
     writer(spark.read.parquet(first[0]), 0)
     assert snapshot.current_commit(spark, os.path.join(root, "register"))["version"] == version
     again = {tuple(r) for r in streaming.stream_outcomes(spark, os.path.join(root, "outcomes")).collect()}

@@ -295,7 +295,7 @@ def judge(
     """Judge a batch of ``op_name`` requests against ``reg``.
 
     Returns one row per distinct seq: seq, outcome, new_id (the new id of an
-    applied insert; NULL throughout when ``with_ids`` is false), body, then the
+    applied insert; left out for inserts when ``with_ids`` is false), body, then the
     values the operation would store (strings cut to their limits where only
     trailing spaces overflow, defaults filled) and the field states.
     """
@@ -344,6 +344,9 @@ def finish(reg: Register, op_name: str, df: DataFrame, *, as_of=None, with_ids:
             F.col("seq").alias("_r_seq"), (base_id(reg, op.table) + F.col("_rank")).alias("new_id")
         )
         out = out.join(ranks, out["seq"] == ranks["_r_seq"], "left").drop("_r_seq")
+    elif op.kind == "insert" and "id" in table.column_names:
+        # No ids were asked for: the column is left out, so these rows cannot be applied.
+        return out.select("seq", "outcome", *[c for c in out.columns if c not in ("seq", "outcome")])
     else:
         out = out.withColumn("new_id", F.lit(None).cast("bigint"))
     return out.select("seq", "outcome", "new_id", *[c for c in out.columns if c not in ("seq", "outcome", "new_id")])
@@ -351,7 +354,8 @@ def finish(reg: Register, op_name: str, df: DataFrame, *, as_of=None, with_ids:
 
 def outcomes(judged: DataFrame) -> DataFrame:
     """The public outcome rows: (seq, outcome, id)."""
-    return judged.select("seq", "outcome", F.col("new_id").alias("id"))
+    new_id = F.col("new_id") if "new_id" in judged.columns else F.lit(None).cast("bigint")
+    return judged.select("seq", "outcome", new_id.alias("id"))
 
 
 def request_outcomes(reg: Register, op_name: str, requests: DataFrame | None = None, *, as_of=None) -> DataFrame:
@@ -370,13 +374,19 @@ def _winners(applied: DataFrame, keys: list[str], fields: list[str]) -> DataFram
 
 
 def apply_judged(reg: Register, op_name: str, judged: DataFrame) -> Register:
-    """The register after the applied requests of ``judged`` take effect."""
+    """The register after the applied requests of ``judged`` take effect.
+
+    For inserts, ``judged`` must carry new ids, that is come from
+    ``judge(..., with_ids=True)`` (the default).
+    """
     op = WRITE_OPS[op_name]
     table = TABLES[op.table]
     current = reg[op.table]
     applied = judged.where(F.col("outcome") == "applied")
 
     if op.kind == "insert":
+        if "id" in table.column_names and "new_id" not in judged.columns:
+            raise ValueError("judged inserts carry no new ids; judge them with with_ids=True")
         new_rows = applied.select(
             *[
                 (

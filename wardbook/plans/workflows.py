@@ -104,9 +104,9 @@ def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_i
     Returns (seq, op, outcome, id, body).
     """
     def one(name):
-        return judge(reg, name, requests, as_of=as_of, with_ids=with_ids).select(
-            "seq", F.lit(name).alias("op"), "outcome", F.col("new_id").alias("id"), "body"
-        )
+        judged = judge(reg, name, requests, as_of=as_of, with_ids=with_ids)
+        new_id = F.col("new_id") if "new_id" in judged.columns else F.lit(None).cast("bigint")
+        return judged.select("seq", F.lit(name).alias("op"), "outcome", new_id.alias("id"), "body")
 
     # The operations are independent batches; building them side by side lets
     # the small jobs each one starts (storing its parsed batch) run together.

@@ -7,9 +7,10 @@
    by bit counts, corrected for minima that agree by chance, and each document
    is confirmed on the full sets with the likest ones it met. That links most
    of a group with a few comparisons each.
-3. What is still apart although it shares a band is compared again: in every
-   band, the documents outside the largest component meet all others there, in
-   slices of bounded size. So no link is left out because a group is large.
+3. What is still apart although it shares a band is compared again. The bands
+   with the same largest component form a hub; the documents outside that
+   component meet all others of the hub, in slices of bounded size, and are
+   confirmed there. So no link is left out because a group is large.
 """
 
 from __future__ import annotations
@@ -125,34 +126,60 @@ def _words_of(column: pd.Series) -> np.ndarray:
 
 
 def _likest(least: float):
-    """For every row of a slice, the likest row before it and the likest of all, if like enough."""
+    """For every row of a slice, the likest row before it, if like enough."""
 
     def likest(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("key")
+        rows = rows.sort_values(["band", "slice", "key"])
         keys, packed, out = rows["key"].to_numpy(), _words_of(rows["signature"]), []
-        for i in range(1, len(rows)):
-            near = estimate(packed[:i], packed[i])
-            best = int(near.argmax())
-            if near[best] >= least:
-                out.append((keys[best], keys[i], near[best]))
+        bands, slices = rows["band"].to_numpy(), rows["slice"].to_numpy()
+        opens = np.flatnonzero(np.concatenate(([True], (bands[1:] != bands[:-1]) | (slices[1:] != slices[:-1]), [True])))
+        # Second rows have one row before them; they are compared all at once.
+        second = opens[:-1][np.diff(opens) > 1] + 1
+        near = estimate(packed[second - 1], packed[second])
+        out = [*zip(keys[second - 1][near >= least], keys[second][near >= least], near[near >= least], strict=True)]
+        for begin, end in zip(opens[:-1].tolist(), opens[1:].tolist(), strict=True):
+            for i in range(begin + 2, end):
+                near = estimate(packed[begin:i], packed[i])
+                best = int(near.argmax())
+                if near[best] >= least:
+                    out.append((keys[begin + best], keys[i], near[best]))
         return pd.DataFrame(out, columns=["a", "b", "near"])
 
     return likest
 
 
-def _apart(least: float):
-    """Pairs of a slice that are like enough but in different components; one of each is a ``query``."""
-
-    def apart(rows: pd.DataFrame) -> pd.DataFrame:
-        queries, members = rows[rows["query"]], rows[~rows["query"]]
-        keys, component, packed, out = members["key"].to_numpy(), members["component"].to_numpy(), _words_of(members["signature"]), []
-        if len(members):
-            for key, own, signature in zip(queries["key"], queries["component"], _words_of(queries["signature"]), strict=True):
-                for other in keys[(estimate(packed, signature) >= least) & (component != own)]:
-                    out.append((min(key, other), max(key, other)))
+def _still_linked(least: float, percent: int):
+    """Confirmed links between the queries and the members of each slice, one for each other component."""
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        rows["set"] = [x.view(np.uint64) for x in rows["set"]]  # sorted as unsigned numbers
+        for _, part in rows.groupby(["hub", "member_slice", "query_slice"], sort=False):
+            queries, members = part[part["query"]], part[~part["query"]]
+            if not len(queries) or not len(members):
+                continue
+            keys, component, sets = members["key"].to_numpy(), members["component"].to_numpy(), members["set"].to_numpy()
+            packed, sizes = _words_of(members["signature"]), np.array([len(x) for x in sets])
+            for key, own, mine, signature in zip(queries["key"], queries["component"], queries["set"], _words_of(queries["signature"]), strict=True):
+                near = estimate(packed, signature)
+                short, long = np.minimum(sizes, len(mine)), np.maximum(sizes, len(mine))
+                found = {own}
+                maybe = np.flatnonzero((near >= least) & (component != own) & (100 * short >= percent * long))
+                for i in maybe[np.argsort(-near[maybe])].tolist():
+                    if component[i] not in found:
+                        at = np.searchsorted(mine, sets[i])
+                        both = int((mine[np.minimum(at, len(mine) - 1)] == sets[i]).sum())
+                        if 100 * both >= percent * (len(mine) + sizes[i] - both):
+                            found.add(component[i])
+                            out.append((key, keys[i]))
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    return apart
+    return linked
+
+
+def _in_parts(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Add ``part``: many small groups of equal ``columns`` for one call, about ``rows`` rows of stored ``df``."""
+    return df.withColumn("part", F.pmod(F.xxhash64(*columns), F.lit(df.count() // rows + 1)))
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -197,7 +224,7 @@ def near_copies(df: DataFrame, key: str, text: str, *, words: int = 5, percent:
     met = banded.join(shared, "band").withColumn("slices", slices).withColumn("slice", F.pmod(F.xxhash64("key", "band"), F.col("slices")).cast("int"))
     met = met.join(first.select(F.col("node").alias("key"), "signature"), "key").select("band", "slice", "slices", "key", "signature").checkpoint()
 
-    pairs = met.groupBy("band", "slice").applyInPandas(_likest(least), "a long, b long, near double")
+    pairs = _in_parts(met, 20_000, "band", "slice").groupBy("part").applyInPandas(_likest(least), "a long, b long, near double")
     best = pairs.groupBy("b").agg(F.max_by("a", "near").alias("a")).checkpoint()
 
     # Full sets, only of documents that share a band.
@@ -207,15 +234,22 @@ def near_copies(df: DataFrame, key: str, text: str, *, words: int = 5, percent:
     nodes = met.select("key").distinct()
     known = components(nodes, links).checkpoint()
 
-    labelled = met.join(known, "key")
+    labelled = met.join(known, "key").select("band", "key", "component")
     sizes = labelled.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    open_ = labelled.join(mixed.select("band", "main"), "band")
-    asked = open_.filter("component != main").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    columns = ["band", "slice", "key", "signature", "component"]
-    rest = open_.select(*columns, F.lit(False).alias("query")).union(asked.select(*columns, F.lit(True).alias("query")))
-    again = rest.groupBy("band", "slice").applyInPandas(_apart(least), "a long, b long").distinct()
-    more = _confirmed(again, sets, percent)
+    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("hub"), F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    around = labelled.join(mixed.select("band", "hub"), "band").select("hub", "key", "component").distinct().checkpoint()
+    outside = F.col("component") != F.col("hub")
+    sliced = around.join(
+        around.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("members"), F.ceil(F.count_if(outside) / SLICE).cast("int").alias("queries")), "hub"
+    )
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("key"), F.col(count)).cast("int")
+    columns = ["hub", "key", "component"]
+    members = sliced.select(*columns, F.lit(False).alias("query"), own("members").alias("member_slice"), every("queries").alias("query_slice"))
+    queries = sliced.filter(outside).select(*columns, F.lit(True).alias("query"), every("members").alias("member_slice"), own("queries").alias("query_slice"))
+    asked = _in_parts(members.union(queries).checkpoint(), 4_000, "hub", "member_slice", "query_slice")
+    full = asked.join(sets, "key").join(first.select(F.col("node").alias("key"), "signature"), "key")
+    more = full.groupBy("part").applyInPandas(_still_linked(least, percent), "a long, b long")
     final = components(nodes, links.union(more))
 
     named = signed.join(first.select("name", "size", "node"), ["name", "size"], "left")

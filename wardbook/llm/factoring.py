@@ -93,7 +93,7 @@ def _read_answers(table: pa.Table, block: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def factor_documents(df: DataFrame, key: str, text: str, *, phrase_words: int = 13, block_bytes: int = 16 << 20) -> DataFrame:
+def factor_documents(df: DataFrame, key: str, text: str, *, phrase_words: int = 13, block_bytes: int = 8 << 20) -> DataFrame:
     """Per row: ``n_words``, its ``factors`` and the text ``kept`` without them.
 
     A word goes if some phrase over it also begins in a row with a smaller key.

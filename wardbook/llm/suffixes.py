@@ -225,7 +225,7 @@ def _removed(chunks: Chunks, answers: pa.Table, size: int, length: int) -> np.nd
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = 100, block_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = 100, block_bytes: int = 8 << 20) -> DataFrame:
     """Per row: ``n_bytes``, the removed ``spans`` (start, end) and the ``kept`` bytes.
 
     A byte goes if some string of ``length`` bytes over it also starts earlier,

@@ -168,6 +168,13 @@ def words_of(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def first_words(text: str, count: str) -> Column:
+    """The text up to the word after its first ``count`` ones, white space as it was."""
+    starts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    leading = F.col(text).rlike(r"^[\x20\x09-\x0D]").cast("int")  # white space before the first word is a part of its own
+    return F.array_join(F.slice(starts, F.lit(1), F.col(count).cast("int") + leading), "")
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, with each source's size and target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", words_of("text").alias("size"))

@@ -59,11 +59,17 @@ def slabs(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
             size += len(texts[i]) + 1
 
 
+def text_order(table: pa.Table) -> list[int]:
+    """Places of a block's rows in order of key and text, null keys last."""
+    keys, texts = table["key"].to_pylist(), table["text"].cast(pa.binary()).to_pylist()
+    return sorted(range(len(keys)), key=lambda i: (keys[i] is None, keys[i] if keys[i] is not None else 0, texts[i]))
+
+
 def ordered(table: pa.Table) -> tuple[list, list[bytes]]:
-    """Keys and UTF-8 texts of a block's rows in order of key and text, null keys last."""
-    rows = zip(table["key"].to_pylist(), table["text"].cast(pa.binary()).to_pylist(), strict=True)
-    rows = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
-    return [k for k, _ in rows], [t or b"" for _, t in rows]
+    """Keys and UTF-8 texts of a block's rows in that order."""
+    order = text_order(table)
+    keys, texts = table["key"].to_pylist(), table["text"].cast(pa.binary()).to_pylist()
+    return [keys[i] for i in order], [texts[i] or b"" for i in order]
 
 
 def ranks(keys: list) -> np.ndarray:
@@ -77,5 +83,3 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + length, size), -1)
     return np.cumsum(change[:-1]) > 0
-
-

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from wardbook.llm import rolling
 from wardbook.llm.merging import front_code, merge_runs
 from wardbook.llm.ordering import in_blocks, read_table
-from wardbook.llm.runs import bucket_edges, ordered, pack_run, slabs, unpack_run
+from wardbook.llm.runs import bucket_edges, ordered, pack_run, slabs, text_order, unpack_run
 
 SEED = 32
 PLACE = np.uint64(2**24 - 1)
@@ -225,18 +225,29 @@ def _removed(chunks: Chunks, answers: pa.Table, size: int, length: int) -> np.nd
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = 100, block_bytes: int = 8 << 20) -> DataFrame:
+def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Let UTF-8 characters go as a whole if one of their bytes does."""
+    number = np.cumsum((data & 0xC0) != 0x80)
+    return (np.bincount(number, gone) > 0)[number] if len(data) else gone
+
+
+def remove_repeats(
+    df: DataFrame, key: str, text: str, *, length: int = 100, block_bytes: int = 8 << 20, carry: tuple[str, ...] = (), whole_characters: bool = False
+) -> DataFrame:
     """Per row: ``n_bytes``, the removed ``spans`` (start, end) and the ``kept`` bytes.
 
     A byte goes if some string of ``length`` bytes over it also starts earlier,
     in a row before or further left in the same row; overlaps count. ``length``
     is 64 to 140. Rows follow each other by key, then text, null keys last. Null
     texts are empty. Strings are judged on the input, so what is left doesn't
-    depend on the order of removal. Other columns are left out.
+    depend on the order of removal. With ``whole_characters`` a character that
+    loses a byte goes with it, so ``kept`` is text again. The columns named in
+    ``carry`` come along, others are left out.
     """
-    rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    placed, blocks = in_blocks(rows, "key", "text", block_bytes)
-    placed = placed.select("block", "key", "text")
+    carried = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)]
+    rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), *carried)
+    whole, blocks = in_blocks(rows, "key", "text", block_bytes)
+    placed = whole.select("block", "key", "text")
     answer = "block int, bucket int, strings boolean, answer binary"
     names = placed.groupBy("block").applyInArrow(_send_names(length, blocks), "bucket int, block int, seeds binary, names binary")
     states = names.groupBy("bucket").applyInArrow(_judge_names, answer)
@@ -249,17 +260,22 @@ def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = 100, blo
         keys, texts = ordered(table)
         begins = np.cumsum([0, *map(len, texts)])
         gone = _removed(chunks_of(texts, length), answers, int(begins[-1]), length)
+        if whole_characters:
+            gone = _whole_characters(gone, np.frombuffer(b"".join(texts), np.uint8))
         kept, spans = [], []
         for data, a, b in zip(texts, begins[:-1].tolist(), begins[1:].tolist(), strict=True):
             edge = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False)).reshape(-1, 2)
             spans.append([{"start": s, "end": e} for s, e in edge.tolist()])
             kept.append(np.frombuffer(data, np.uint8)[~gone[a:b]].tobytes() if len(edge) else data)
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.table({key: pa.array(keys, table["key"].type), "n_bytes": pa.array(np.diff(begins)), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
+        found = {key: pa.array(keys, table["key"].type), "n_bytes": pa.array(np.diff(begins)), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())}
+        order = text_order(table) if carry else None
+        return pa.table(found | {c: table[f"carried_{i}"].take(order) for i, c in enumerate(carry)})
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    fields = [(key, df.schema[key].dataType), ("n_bytes", T.LongType()), ("spans", span), ("kept", T.BinaryType())]
-    return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, T.StructType([T.StructField(*f) for f in fields]))
+    fields = [(key, df.schema[key].dataType), ("n_bytes", T.LongType()), ("spans", span), ("kept", T.BinaryType()), *((c, df.schema[c].dataType) for c in carry)]
+    rows = whole.select("block", "key", "text", *(f"carried_{i}" for i in range(len(carry))))
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, T.StructType([T.StructField(*f) for f in fields]))
 
 
 def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,14 @@ from wardbook.llm import rolling
 from wardbook.llm.ordering import read_table
 from wardbook.llm.runs import slabs
 
-ORDER, DECAY = 3, 0.8
+ORDER, DECAY, POWER = 3, 0.8, 3
 WIDTH, STEP = 24, 12  # longer words are read in overlapping stretches
-LENGTHS = (4, 5, 6)
-LANDMARKS, COVER = 64, 4
-LEAST = 0.35  # a word less like a landmark than this counts as unlike
+LENGTHS = (5, 6, 7, 8)
+LANDMARKS = 48
+RARE = 0.03  # share of clean texts with a landmark, for its share of toxic ones
+HIT = 0.95
+SLOPE, PRIOR = 4, -1.5  # of the logistic link; insults are rare
+LEAST = 0.2  # a word less like a landmark than this counts as unlike
 SPELLED = re.compile(rb"(?<![^\s])(?:[^\s] ){2,}[^\s](?![^\s])")
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 SENTENCE_END = np.zeros(256, bool)
@@ -56,9 +59,9 @@ def kernel(words: np.ndarray, other: bytes) -> np.ndarray:
 
 
 def likeness(words: np.ndarray, landmark: bytes) -> np.ndarray:
-    """The kernel as a share of the landmark's kernel with itself, 1 at most."""
+    """The kernel as a share of the landmark's kernel with itself, 1 at most; cubed, so that chance likeness fades."""
     own = kernel(np.frombuffer(landmark, np.uint8)[None, :], landmark)[0]
-    return np.minimum(kernel(words, landmark) / own, 1)
+    return np.minimum(kernel(words, landmark) / own, 1) ** POWER
 
 
 def _letters(words: np.ndarray) -> np.ndarray:
@@ -68,15 +71,16 @@ def _letters(words: np.ndarray) -> np.ndarray:
 
 
 def _normal(text: bytes) -> bytes:
-    """Lower case, and words spelled out letter by letter put together."""
+    """Lower case, words spelled out letter by letter put together, and a space before the first word."""
     text = text.translate(LOWER)
-    return SPELLED.sub(lambda m: m[0].replace(b" ", b""), text) if SPELLED.search(text) else text
+    return b" " + (SPELLED.sub(lambda m: m[0].replace(b" ", b""), text) if SPELLED.search(text) else text)
 
 
 def sentence_features(texts: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Text number and likenesses to the landmarks of every sentence that is like any.
 
-    A sentence is as like a landmark as its likest word.
+    A sentence is as like a landmark as its likest word. The space before a
+    word counts as its first letter, so landmarks can stand for beginnings.
     """
     owners, features = [np.empty(0, np.int64)], [np.empty((0, len(landmarks)), np.float32)]
     wanted = [_letters(np.frombuffer(x, np.uint8)[None, :])[0] for x in landmarks]
@@ -85,13 +89,14 @@ def sentence_features(texts: list[bytes], landmarks: list[bytes]) -> tuple[np.nd
         if not len(start):
             continue
         sentence = np.concatenate(([0], np.cumsum(SENTENCE_END[data])))[start] + np.searchsorted(begins, start, "right") - 1
-        word = np.arange(len(start))
+        word, start = np.arange(len(start)), start - 1
         more = np.maximum(0, -(-(end - start - WIDTH) // STEP))
         if more.any():
             word = np.repeat(word, more + 1)
             place = np.arange(len(word)) - np.repeat(np.cumsum(np.append(0, more[:-1] + 1)), more + 1)
             start, end = start[word] + place * STEP, end[word]
             end = np.minimum(end, start + WIDTH)
+        data = np.where(rolling.SPACE[data], np.uint8(32), data)
         sums = rolling.running(data)
         _, one, number = np.unique(rolling.between(sums, start, end), return_index=True, return_inverse=True)
         at = start[one][:, None] + np.arange(WIDTH)
@@ -113,13 +118,14 @@ def sentence_features(texts: list[bytes], landmarks: list[bytes]) -> tuple[np.nd
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct (text, string of ``length`` within a word) pairs: hashes, text numbers, places; and the bytes."""
+    """Distinct (text, string of ``length`` within a word, or with the space before it) pairs: hashes, text numbers, places; and the bytes."""
     for first, _, data, begins in slabs([_normal(t) for t in texts]):
         if len(data) < length:
             continue
+        data = np.where(rolling.SPACE[data], np.uint8(32), data)
         hashes = rolling.windows(rolling.running(data), length)
-        spaces = np.concatenate(([0], np.cumsum(rolling.SPACE[data])))
-        inside = np.flatnonzero(spaces[length:] == spaces[:-length])
+        spaces = np.concatenate(([0], np.cumsum(data == 32)))
+        inside = np.flatnonzero(spaces[length:] == spaces[1 : 1 - length])
         owner = np.searchsorted(begins, inside, "right") - 1
         order = np.lexsort((hashes[inside], owner))
         inside, owner = inside[order], owner[order]
@@ -129,9 +135,12 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> list[bytes]:
-    """Strings in toxic texts but hardly in clean ones, until each toxic text that can be has ``COVER``."""
+    """Strings in many toxic texts but hardly in clean ones; a text counts half as much with each landmark it has.
+
+    No two share four letters in a row, so each stands for a word of its own.
+    """
     names, rows, columns = [], [], []
-    support = max(2, len(toxic) // 200)
+    support = max(3, len(toxic) // 50)
     for length in LENGTHS:
         found = list(_pieces(toxic, length))
         if not found:
@@ -145,7 +154,7 @@ def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> list[bytes]:
         against = np.zeros(len(known), np.int64)
         for h, _, _, _ in _pieces(clean, length):
             against += np.bincount(where(h)[known[where(h)] == h], minlength=len(known))
-        rare = against / max(1, len(clean)) <= 0.02 * counts / len(toxic)
+        rare = against / max(1, len(clean)) <= RARE * counts / len(toxic)
         place = np.where(rare, np.cumsum(rare) - 1 + len(names), -1)
         text_of = {}
         for h, owner, at, data in found:
@@ -159,17 +168,19 @@ def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> list[bytes]:
     if not names:
         return []
     row, column = np.concatenate(rows), np.concatenate(columns)
-    need = np.full(len(toxic), float(COVER))
+    need = np.ones(len(toxic))
     length = np.array([len(n) for n in names])
     chosen: list[int] = []
+    runs = lambda x: {x[i : i + 4] for i in range(len(x) - 3)}
+    free, own = np.ones(len(names), bool), [runs(n) for n in names]
     while len(chosen) < LANDMARKS:
-        gain = np.bincount(column, np.minimum(need[row], 1), minlength=len(names)) * (1 + 0.05 * length)
-        gain[chosen] = 0
+        gain = np.bincount(column, need[row], minlength=len(names)) * (1 + 0.05 * length) * free
         best = int(gain.argmax())
         if gain[best] < support:
             break
         chosen.append(best)
-        need[row[column == best]] = np.maximum(0, need[row[column == best]] - 1)
+        free &= np.array([own[best].isdisjoint(x) for x in own])
+        need[row[column == best]] /= 2
     return [names[i] for i in chosen]
 
 
@@ -191,7 +202,7 @@ class Model:
 
 
 def _machine(x: np.ndarray, y: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize the squared hinge loss, both classes weighing the same."""
+    """Weights and bias that minimize the cubed hinge loss, both classes weighing the same."""
     sign = np.where(y, 1.0, -1.0)
     share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum()))
     x = np.column_stack((x, np.ones(len(x))))
@@ -209,8 +220,9 @@ def _machine(x: np.ndarray, y: np.ndarray, rounds: int = 300) -> tuple[np.ndarra
 def train(toxic: list[bytes], clean: list[bytes]) -> Model:
     """Fit on the texts' sentences.
 
-    Only some sentences of a toxic text are insults, so the machine is fitted
-    on the worst sentence of each text, found by the machine before it.
+    Only some sentences of a toxic text are insults: those that have a landmark
+    almost letter by letter. Of a clean text, the sentences count that look
+    worst to the machine fitted so far.
     """
     prior = Model([], np.empty(0), -3.0)
     landmarks = choose_landmarks(toxic, clean) if toxic else []
@@ -224,15 +236,16 @@ def train(toxic: list[bytes], clean: list[bytes]) -> Model:
     whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     texts, y = toxic + clean, np.arange(len(toxic) + len(clean)) < len(toxic)
     owner, features = sentence_features(texts, landmarks)
-    weights, bias = np.ones(len(landmarks)), 0.0
+    insults = features[y[owner] & (features.max(axis=1, initial=0) > HIT)]
+    clean_owner, clean_features = owner[~y[owner]], features[~y[owner]]
+    against, weights, bias = np.zeros((1, len(landmarks)), np.float32), np.ones(len(landmarks)), 0.0
     for _ in range(4):
-        worst = np.zeros((len(texts), len(landmarks)))
-        order = np.lexsort((features @ weights, owner))
-        worst[owner[order]] = features[order]
-        heard = y & ~worst.any(axis=1)  # nothing in these is like any landmark: nothing to learn from
-        inner, bias = _machine(worst[~heard] @ whiten, y[~heard])
+        order = np.lexsort((clean_features @ weights, clean_owner))
+        last = np.diff(clean_owner[order], append=-1) != 0
+        against = np.unique(np.concatenate((against, clean_features[order[last]])), axis=0)
+        inner, bias = _machine(np.concatenate((insults, against)) @ whiten, np.arange(len(insults) + len(against)) < len(insults))
         weights = whiten @ inner
-    return Model(landmarks, 4 * weights, 4 * bias)
+    return Model(landmarks, SLOPE * weights, SLOPE * bias + PRIOR)
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int = 1500) -> Model:

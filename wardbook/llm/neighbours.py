@@ -8,6 +8,7 @@ graph with a beam, and the shards' answers are merged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,7 +151,7 @@ def _usable(vector: str):
     return F.col(vector).isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_neighbours(df: DataFrame, key: str, vector: str, asked, *, nearest: int = 10, shard_rows: int = 4096) -> DataFrame:
+def nearest_neighbours(df: DataFrame, key: str, vector: str, asked, *, nearest: int = 10, shards: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score) for every row that meets the condition ``asked``.
 
     Candidates are all rows but the query's own; ``score`` is the Euclidean
@@ -158,11 +159,14 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, asked, *, nearest:
     integer. Rows without a key and vectors that are null, all zero or hold null
     or non-finite numbers take no part. Vectors are compared with those of their
     own length. Repeated vectors are points of their own in the result.
+
+    Every query asks every shard, so by default shards grow in number only with
+    the root of the rows: 16 times more rows are in 4 times as many shards.
     """
     rows = df.filter(F.col(key).isNotNull() & _usable(vector)).select(
         F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"), F.size(vector).alias("length")
     )
-    shards = max(1, round(rows.count() / shard_rows))
+    shards = shards or max(1, round(math.sqrt(rows.count()) / 16))
     points = rows.select(F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard"), "length", F.lit(False).alias("query"), "key", "vector")
     queries = rows.filter("asked").select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "length", F.lit(True).alias("query"), "key", "vector")
 

@@ -17,7 +17,7 @@ the end of its last window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from wardbook.llm import rolling
 from wardbook.llm.merging import front_code, merge_runs
 from wardbook.llm.ordering import in_blocks, read_table
-from wardbook.llm.runs import bucket_edges, ordered, pack_run, slabs, text_order, unpack_run
+from wardbook.llm.runs import SLAB_BYTES, bucket_edges, ordered, pack_run, slabs, text_order, unpack_run
 
 SEED = 32
 PLACE = np.uint64(2**24 - 1)
@@ -163,45 +163,68 @@ def _decode(shared: bytes, sizes: bytes, rest: bytes) -> list[bytes]:
     return strings
 
 
+def _window_names(strings: Iterator[tuple[bytes, int, int]], begins: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each window of sorted strings, given as (string, number, bytes shared with the one before).
+
+    Windows inside the shared prefix take the names that the string before has;
+    only the rest is hashed. String i has its names from ``begins[i]`` on.
+    """
+    names = np.empty(begins[-1], np.uint64)
+    before, held, size = 0, [], 0
+
+    def name_held() -> None:
+        nonlocal before
+        for first, last, data, at in slabs([part for part, _, _, _ in held]):
+            values = rolling.windows(rolling.running(data), length)
+            for (_, number, known, windows), own in zip(held[first:last], at.tolist(), strict=False):
+                start = begins[number]
+                names[start : start + known] = names[before : before + known]
+                names[start + known : start + windows] = values[own : own + windows - known]
+                before = start
+
+    for string, number, shared in strings:
+        windows = len(string) - length + 1
+        known = min(max(shared - length + 1, 0), windows)
+        held.append((string[known:], number, known, windows))
+        size += len(string) - known
+        if size > SLAB_BYTES:
+            name_held()
+            held, size = [], 0
+    name_held()
+    return names
+
+
+def _repeated(names: np.ndarray, parts: int = 16) -> np.ndarray:
+    """Which names occur before; one part of their range is sorted at a time."""
+    repeated, part_of = np.zeros(len(names), bool), (names >> np.uint64(60)).astype(np.uint8)
+    for part in range(parts):
+        places = np.flatnonzero(part_of == part)
+        places = places[np.argsort(names[places], kind="stable")]
+        repeated[places[1:]] = names[places[1:]] == names[places[:-1]]
+    return repeated
+
+
 def _judge_strings(length: int) -> Callable[[pa.Table], pa.Table]:
     def judge(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        runs = [(_decode(h, n, r), list(h)) for h, n, r in zip(*(table[c].to_pylist() for c in ("shared", "sizes", "rest")), strict=True)]
-        merged = np.array(list(merge_runs(runs)), np.int64).reshape(-1, 3)
-        run, place, shared = merged.T
-        strings = [runs[r][0][i] for r, i in zip(run.tolist(), place.tolist(), strict=True)]
-        windows = np.array([len(s) for s in strings]) - length + 1
-        known = np.minimum(np.maximum(shared - length + 1, 0), windows)
-        # Name the windows after the known ones by hash; the known ones take the names before them.
-        fresh = [s[k:] for s, k in zip(strings, known.tolist(), strict=True)]
-        hashes = []
-        for first, last, data, at in slabs(fresh):
-            values = rolling.windows(rolling.running(data), length)
-            hashes += [values[a : a + n] for a, n in zip(at[:-1].tolist(), (windows - known)[first:last].tolist(), strict=True)]
-        ends = np.cumsum(np.append(0, windows))
-        names = np.empty(ends[-1], np.uint64)
-        before = 0
-        for at, same, own in zip(ends[:-1].tolist(), known.tolist(), hashes, strict=True):
-            names[at : at + same] = names[before : before + same]
-            names[at + same : at + same + len(own)] = own
-            before = at
-        numbers = [np.frombuffer(x, "<u4").astype(np.int64) for x in table["numbers"].to_pylist()]
+        numbers = [np.frombuffer(x, "<u4") for x in table["numbers"].to_pylist()]
+        runs = [(_decode(h, n, r), h) for h, n, r in zip(*(table[c].to_pylist() for c in ("shared", "sizes", "rest")), strict=True)]
         base = np.cumsum([0, *map(len, numbers)])
-        number = np.concatenate(numbers)[base[run] + place]
-        offset = np.arange(ends[-1]) - np.repeat(ends[:-1], windows)
-        position = np.repeat((run << 40) + (number << 8), windows) + offset
-        order = np.lexsort((position, names))
-        repeated = np.zeros(len(order), bool)
-        repeated[order[1:]] = names[order[1:]] == names[order[:-1]]
+        # In a run strings are sorted; their windows are laid out in text order, so that the first of equal ones stays.
+        in_text = [np.argsort(x) for x in numbers]
+        place_of = np.empty(base[-1], np.int64)
+        for start, order in zip(base[:-1], in_text, strict=True):
+            place_of[start + order] = start + np.arange(len(order))
+        sizes = np.concatenate([np.frombuffer(x, np.uint8)[order] for x, order in zip(table["sizes"].to_pylist(), in_text, strict=True)])
+        windows = sizes.astype(np.int64) - length + 1
+        begins = np.concatenate(([0], np.cumsum(windows)))
+        merged = ((runs[run][0][place], int(place_of[base[run] + place]), shared) for run, place, shared in merge_runs(runs))
+        repeated = _repeated(_window_names(merged, begins, length))
         answers = []
-        by_run = np.argsort(run, kind="stable")
-        bounds = np.searchsorted(run[by_run], np.arange(len(runs) + 1))
-        bits = np.zeros((len(strings), 256), bool)
-        bits[np.repeat(np.arange(len(strings)), windows), offset] = repeated
-        packed = np.packbits(bits, axis=1)[:, : (length + 7) // 8]
-        for i in range(len(runs)):
-            mine = by_run[bounds[i] : bounds[i + 1]]
-            answers.append(len(mine).to_bytes(4, "little") + number[mine].astype("<u4").tobytes() + packed[mine].tobytes())
+        for first, last, order, own in zip(base[:-1].tolist(), base[1:].tolist(), in_text, numbers, strict=True):
+            bits = np.zeros((last - first, 8 * ((length + 7) // 8)), bool)
+            bits[np.arange(bits.shape[1]) < windows[first:last, None]] = repeated[begins[first] : begins[last]]
+            answers.append((last - first).to_bytes(4, "little") + own[order].tobytes() + np.packbits(bits, axis=1).tobytes())
         return pa.table({"block": table["block"], "bucket": table["bucket"], "strings": pa.array([True] * len(table)), "answer": pa.array(answers, pa.binary())})
 
     return judge

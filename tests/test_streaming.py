@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir
 from wardbook.operators.changes import apply_judged, judge, outcomes
+from wardbook.plans import jobs
 from wardbook.sources import snapshot
 from wardbook.sources.tables import load_register
 from wardbook.streaming import changes as streaming
@@ -67,3 +68,36 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch, op, table):
     assert snapshot.current_commit(spark, os.path.join(root, "register"))["version"] == version
     again = {tuple(r) for r in streaming.stream_outcomes(spark, os.path.join(root, "outcomes")).collect()}
     assert again == got
+
+
+def test_a_save_can_follow_an_interrupted_one(spark, scratch, monkeypatch):
+    reg = load_register(spark, data_dir("sf0.001"))
+    root = os.path.join(scratch, "register")
+    snapshot.save_tables(reg, root)
+    with monkeypatch.context() as broken:
+        broken.setattr(snapshot, "load_table", lambda *_: 1 / 0)  # after the tables are written, before the commit
+        with pytest.raises(ZeroDivisionError):
+            snapshot.save_tables(reg, root)
+    assert snapshot.current_commit(spark, root)["version"] == 1
+    snapshot.save_tables(reg, root)
+    assert snapshot.current_commit(spark, root)["version"] == 2
+    assert snapshot.load_current(spark, root)["household"].count() == reg["household"].count()
+
+
+def test_the_log_can_be_a_folder(spark, scratch):
+    source = data_dir("sf0.001")
+    for name in os.listdir(source):
+        if name != "register_requests.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(scratch, name))
+    spark.read.parquet(f"{source}/register_requests.parquet").repartition(3).write.parquet(f"{scratch}/register_requests.parquet")
+    expected = {tuple(r) for r in jobs.stream_changes(spark, source).collect()}
+    assert expected and {tuple(r) for r in jobs.stream_changes(spark, scratch).collect()} == expected
+
+
+@pytest.mark.parametrize("op", ["load_resident_log", "load_stay_leave"])
+def test_a_batch_with_nothing_new(spark, scratch, op):
+    reg = load_register(spark, data_dir("sf0.001"))
+    root = os.path.join(scratch, "register")
+    snapshot.save_tables(reg, root)
+    streaming.micro_batch_writer(op, root, os.path.join(scratch, "outcomes"))(reg.requests.limit(0), 0)
+    assert snapshot.current_commit(spark, root)["stream_batch"] == 0

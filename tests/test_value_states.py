@@ -17,7 +17,8 @@ scalars = st.one_of(
     st.sampled_from([0, -0, 1, 2, 10**18, 2**63, -(2**63), 1.5, -2.25, 0.5, 1e5]),
     st.sampled_from(["", " ", "0", "1", "true", " On ", "no", "YES", "abc", "2026-02-28", "2026-02-30",
                      "2026-11-13T08:12:00Z", "2026-11-13 08:12", "2026-11-13T08:12:00+07:00", "+5", "-0", "007",
-                     "9223372036854775808", "Đức", "1.5", "t", "f"]),
+                     "9223372036854775808", "Đức", "1.5", "t", "f",
+                     "1\n", "1\r\n", "\t1", "1\u2028", "2026-11-13 08:12\n", "2026-02-28\n", "true\n"]),
 )
 values = st.one_of(scalars, st.lists(scalars, max_size=3), st.dictionaries(st.sampled_from(["a", "b"]), scalars, max_size=2))
 # insert_meetings covers string, array, timestamp and integer fields; update_attendance a boolean.

@@ -43,6 +43,7 @@ def main(argv=None) -> None:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+        print(f"At most {args.show} rows are shown; --out writes all of them.")
 
 
 if __name__ == "__main__":

@@ -34,10 +34,12 @@ from pyspark.sql import types as T
 
 from wardbook.schema import BIGINT, BOOLEAN, DATE, JSON_TEXT, STRING, TASKS, TIMESTAMP
 
-INT_PATTERN = "^[+-]?[0-9]+$"
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The very end of a string: "$" would also match before a last line feed.
+END = "(?!(?s:.))"
+INT_PATTERN = "^[+-]?[0-9]+" + END
+DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}" + END
 TIMESTAMP_PATTERN = (
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?" + END
 )
 # Strings accepted as booleans, after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "on", "1")

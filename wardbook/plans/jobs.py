@@ -362,12 +362,11 @@ def stream_changes(spark, data_dir, op=DEFAULT_OP):
     snapshot.save_tables(reg, os.path.join(root, "register"))
     query = streaming.start_stream(
         spark,
-        data_dir,
+        os.path.join(data_dir, "register_requests.parque[t]"),  # as a pattern, it may be a file or a folder
         op,
         os.path.join(root, "register"),
         os.path.join(root, "outcomes"),
         os.path.join(root, "checkpoint"),
-        file_glob="register_requests.parquet",
     )
     query.awaitTermination()
     return streaming.stream_outcomes(spark, os.path.join(root, "outcomes"))

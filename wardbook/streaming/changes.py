@@ -19,6 +19,7 @@ Exactly once:
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,8 @@ def micro_batch_writer(op: str, register_root: str, outcomes_dir: str, as_of=Non
             requests = requests.join(earlier, "seq", "left_anti")
         batch_time = as_of
         if batch_time is None and WRITE_OPS[op].defaulted:
-            batch_time = requests.agg(F.max("received_at")).first()[0]
+            # With nothing new there is no row to fill, and any time will do.
+            batch_time = requests.agg(F.max("received_at")).first()[0] or datetime.now(timezone.utc)
         reg = snapshot.load_current(spark, register_root)
         judged_dir = os.path.join(outcomes_dir, "_judged", f"batch_id={batch_id}")
         with released_after():

@@ -1,0 +1,72 @@
+"""Attendance requests judged in arrival order, whatever their operation.
+
+An insert needs the pair (meeting, household) to be absent; an update or a
+delete needs it to be there. Whether it is there follows from the last earlier
+request that put it in or took it out: after a valid insert the pair exists,
+even if the insert was a duplicate, and after a valid delete it doesn't. So one
+running maximum per pair decides every request at once.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.functions.ranking import max_before
+from wardbook.operators.changes import assess, first_outcome
+from wardbook.schema import WRITE_OPS
+from wardbook.sources.tables import Register
+
+OPS = ("insert_attendance", "update_attendance", "delete_attendance")
+PAIR = ["meeting_id", "household_id"]
+
+
+def _assessed(reg: Register, name: str, requests: DataFrame | None) -> DataFrame:
+    """Requests of one operation with their outcome if the pair is there (``_if_there``) and if not (``_if_absent``)."""
+    op = WRITE_OPS[name]
+    df = assess(reg, name, requests)
+    if op.kind == "insert":
+        there = F.coalesce("_outcome_pre", F.lit("duplicate_key"))
+        absent = F.coalesce("_outcome_pre", "_outcome1")
+        df = df.withColumns({"_there": F.col("_f_taken"), "_if_there": there, "_if_absent": absent})
+        leaves = F.when(absent == "applied", True)
+    else:
+        df = df.withColumn("_there", F.col("_f_found"))
+        df = df.withColumn("_f_found", F.lit(True)).withColumn("_if_there", F.coalesce(first_outcome(op), "_outcome1"))
+        df = df.withColumn("_f_found", F.lit(False)).withColumn("_if_absent", first_outcome(op))
+        leaves = F.when(F.col("_if_there") == "applied", False) if op.kind == "delete" else F.lit(None).cast("boolean")
+    attended = F.col("attended") if "attended" in op.fields else F.lit(None).cast("boolean")
+    return df.select("seq", F.lit(name).alias("op"), *PAIR, attended.alias("attended"), "_there", "_if_there", "_if_absent", leaves.alias("_leaves"))
+
+
+def judge_in_order(reg: Register, requests: DataFrame | None = None) -> DataFrame:
+    """Every attendance request with the outcome it has when all are sent one at a time.
+
+    Returns (seq, op, meeting_id, household_id, attended, outcome).
+    """
+    parts = [_assessed(reg, name, requests) for name in OPS]
+    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    rows = rows.withColumn("_set", F.when(F.col("_leaves").isNotNull(), F.struct("seq", "_leaves")))
+    rows = max_before(rows, "_set", ["seq"], partition_by=PAIR, name="_last")
+    there = F.coalesce(F.col("_last._leaves"), F.col("_there"))
+    return rows.select("seq", "op", *PAIR, "attended", F.when(there, F.col("_if_there")).otherwise(F.col("_if_absent")).alias("outcome"))
+
+
+def apply_in_order(reg: Register, judged: DataFrame) -> Register:
+    """The register after the applied requests of ``judge_in_order`` take effect.
+
+    The last applied request of a pair decides its row. Stored rows that repeat
+    a pair are all updated, or all deleted.
+    """
+    last = judged.where(F.col("outcome") == "applied").groupBy(*PAIR).agg(
+        F.max_by(F.struct("op", "attended"), "seq").alias("_last"),
+        F.bool_or(F.col("op") != "update_attendance").alias("_replaced"),
+    )
+    current = reg["attendance"]
+    kept = current.join(last, PAIR, "left").where(~F.coalesce("_replaced", F.lit(False)))
+    attended = F.when(F.col("_last").isNotNull(), F.col("_last.attended")).otherwise(F.col("attended"))
+    kept = kept.select(*PAIR, attended.alias("attended"))
+    new = last.where(F.col("_replaced") & (F.col("_last.op") != "delete_attendance")).select(*PAIR, "_last.attended")
+    return reg.replace(attendance=kept.unionByName(new).select(*current.columns))

@@ -187,7 +187,7 @@ def _taken_flags(df: DataFrame, reg: Register, op: WriteOp) -> DataFrame:
     return out.withColumn("_f_taken", F.coalesce(other, F.lit(False))).drop("_h_value", "_h_min", "_h_max")
 
 
-def _first_outcome(op: WriteOp) -> Column:
+def first_outcome(op: WriteOp) -> Column:
     """The first outcome among the rules before duplicate_key; NULL when all pass."""
     chain = F.when(F.col("_f_malformed"), F.lit("malformed"))
     if op.no_match_first:
@@ -281,7 +281,7 @@ def assess(reg: Register, op_name: str, requests: DataFrame | None = None) -> Da
     df = _taken_flags(df, reg, op)
     df = _referenced_flags(df, reg, op)
     df = _parent_flags(df, reg, op)
-    return df.withColumn("_outcome_pre", _first_outcome(op)).withColumn("_outcome1", _later_outcome())
+    return df.withColumn("_outcome_pre", first_outcome(op)).withColumn("_outcome1", _later_outcome())
 
 
 def judge(

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from wardbook.functions.ranking import released_after
 from wardbook.operators import changes, checks, integrity, reads, replay
 from wardbook.plans import workflows
-from wardbook.schema import WRITE_OPS
+from wardbook.schema import REGISTER_TABLES, TABLES, WRITE_OPS
 from wardbook.session import configure, ensure_checkpoint_dir
 from wardbook.sources import export, requests as request_log, snapshot
-from wardbook.sources.tables import Register, load_register, load_table
+from wardbook.sources.tables import Register, load_register, load_requests, load_table
 from wardbook.streaming import changes as streaming
 
 DEFAULT_OP = "insert_residents"
@@ -373,16 +373,30 @@ def stream_changes(spark, data_dir, op=DEFAULT_OP):
 
 
 # ------------------------------------------------- jobs that write results
+#
+# Jobs that change the register save it under ``register_root`` (by default a
+# folder of this run). If a register was saved there before, they continue from
+# it and read only the request log from ``data_dir``, so ids are never reused.
 
 
-def run_write_job(spark: SparkSession, data_dir: str, op: str, out_root: str, as_of=None) -> DataFrame:
+def _start(spark: SparkSession, data_dir: str, out_root: str, register_root: str | None) -> tuple[Register, str]:
+    """The register to change, and where to save it."""
+    root = register_root or os.path.join(out_root, "register")
+    configure(spark)
+    ensure_checkpoint_dir(spark)
+    if snapshot.current_commit(spark, root) is None:
+        return load_register(spark, data_dir).remember_ids(*(n for n in REGISTER_TABLES if "id" in TABLES[n].column_names)), root
+    return snapshot.load_current(spark, root).with_requests(load_requests(spark, data_dir)), root
+
+
+def run_write_job(spark: SparkSession, data_dir: str, op: str, out_root: str, as_of=None, register_root: str | None = None) -> DataFrame:
     """Judge the ``op`` requests of the log, write outcomes, and save the new register.
 
     The judged requests are written once (``out_root``/judged) and read back,
     so outcomes and the new tables come from the same stored result and the
     lineage to the request log is cut. Returns the written outcomes.
     """
-    reg = register(spark, data_dir)
+    reg, root = _start(spark, data_dir, out_root, register_root)
     if as_of is None and WRITE_OPS[op].defaulted:
         as_of = batch_time(reg)
     judged_path = os.path.join(out_root, "judged")
@@ -390,7 +404,17 @@ def run_write_job(spark: SparkSession, data_dir: str, op: str, out_root: str, as
         changes.judge(reg, op, as_of=as_of).write.mode("errorifexists").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     changes.outcomes(judged).write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
-    snapshot.save_tables(changes.apply_judged(reg, op, judged), os.path.join(out_root, "register"))
+    snapshot.save_tables(changes.apply_judged(reg, op, judged), root)
+    return spark.read.parquet(os.path.join(out_root, "outcomes"))
+
+
+def run_exact_update_replay(spark: SparkSession, data_dir: str, out_root: str, register_root: str | None = None) -> DataFrame:
+    """Replay the resident updates one at a time, write their outcomes, and save the new register."""
+    reg, root = _start(spark, data_dir, out_root, register_root)
+    with released_after():
+        out, _, final = replay.exact_update_replay(reg)
+        out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
+        snapshot.save_tables(final, root)
     return spark.read.parquet(os.path.join(out_root, "outcomes"))
 
 
@@ -413,21 +437,20 @@ def run_request_quarantine(spark: SparkSession, data_dir: str, folder: str, as_o
     return spark.read.parquet(folder)
 
 
-def run_new_family_registration(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+def run_new_family_registration(spark: SparkSession, data_dir: str, out_root: str, register_root: str | None = None) -> DataFrame:
     """The three-step registration, saving households and residents after the last step."""
-    ensure_checkpoint_dir(spark)
+    reg, root = _start(spark, data_dir, out_root, register_root)
     with released_after():
-        out, final = workflows.new_family_registration(register(spark, data_dir))
+        out, final = workflows.new_family_registration(reg)
         out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
-        snapshot.save_tables(final, os.path.join(out_root, "register"))
+        snapshot.save_tables(final, root)
     return spark.read.parquet(os.path.join(out_root, "outcomes"))
 
 
-def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str, as_of=None) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    reg = register(spark, data_dir)
+def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str, as_of=None, register_root: str | None = None) -> DataFrame:
+    reg, root = _start(spark, data_dir, out_root, register_root)
     with released_after():
         out, final = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))
         out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
-        snapshot.save_tables(final, os.path.join(out_root, "register"))
+        snapshot.save_tables(final, root)
     return spark.read.parquet(os.path.join(out_root, "outcomes"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.values import id_target
-from wardbook.operators.changes import apply_judged, judge, outcomes
+from wardbook.operators import attendance
+from wardbook.operators.changes import apply_judged, judge
 from wardbook.schema import READ_OPS, WRITE_OPS
 from wardbook.session import cut_lineage
 from wardbook.sources.requests import read_requests
@@ -26,7 +27,8 @@ from wardbook.sources.tables import Register
 # meetings, households before residents, residents before heads, logs and
 # stays, meetings before attendance), updates follow inserts, and deletes come
 # last, children before parents, so a household emptied by resident deletes
-# can itself be deleted.
+# can itself be deleted. "attendance" stands for its three operations, which
+# are judged together in arrival order.
 APPLY_ORDER = (
     "insert_accounts",
     "update_accounts",
@@ -39,9 +41,7 @@ APPLY_ORDER = (
     "load_stay_leave",
     "insert_meetings",
     "update_meetings",
-    "insert_attendance",
-    "update_attendance",
-    "delete_attendance",
+    "attendance",
     "delete_meetings",
     "delete_residents",
     "delete_households",
@@ -65,18 +65,36 @@ def _touched(op_name: str) -> list[str]:
     return tables
 
 
+def _step(reg: Register, name: str, requests: DataFrame | None, as_of=None):
+    """Judge and apply one batch: (judged rows, the register after it)."""
+    if name == "attendance":
+        judged = cut_lineage(attendance.judge_in_order(reg, requests))
+        reg = attendance.apply_in_order(reg, judged)
+        return judged, reg.replace(attendance=cut_lineage(reg["attendance"]))
+    judged = cut_lineage(judge(reg, name, requests, as_of=as_of)).withColumn("op", F.lit(name))
+    reg = apply_judged(reg, name, judged)
+    reg = reg.replace(**{t: cut_lineage(reg[t]) for t in _touched(name)})
+    return judged, reg.remember_ids(WRITE_OPS[name].table) if WRITE_OPS[name].kind == "insert" else reg
+
+
 def run_chain(reg: Register, ops, *, as_of=None, requests: DataFrame | None = None):
     """Apply the batches of ``ops`` one after another.
 
-    Returns (outcomes of every stage with their op, the final register).
+    Returns (judged rows of every stage by its name, the final register).
     """
-    results = []
+    stages = {}
     for name in ops:
-        judged = cut_lineage(judge(reg, name, requests, as_of=as_of))
-        results.append(outcomes(judged).withColumn("op", F.lit(name)))
-        reg = apply_judged(reg, name, judged)
-        reg = reg.replace(**{t: cut_lineage(reg[t]) for t in _touched(name)})
-    return reduce(lambda a, b: a.unionByName(b), results), reg
+        stages[name], reg = _step(reg, name, requests, as_of)
+    return stages, reg
+
+
+def _all_outcomes(stages) -> DataFrame:
+    """(seq, op, outcome, id) of the judged rows of all stages."""
+    parts = []
+    for judged in stages:
+        new_id = F.col("new_id") if "new_id" in judged.columns else F.lit(None).cast("bigint")
+        parts.append(judged.select("seq", "op", "outcome", new_id.alias("id")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def new_family_registration(reg: Register, *, requests: DataFrame | None = None):
@@ -85,17 +103,26 @@ def new_family_registration(reg: Register, *, requests: DataFrame | None = None)
     Returns (outcomes (seq, outcome, id), the final register). A resident can
     join a household created in the first step and become its head in the third.
     """
-    out, final = run_chain(reg, FAMILY_STEPS, requests=requests)
-    return out.select("seq", "outcome", "id"), final
+    stages, final = run_chain(reg, FAMILY_STEPS, requests=requests)
+    return _all_outcomes(stages.values()).select("seq", "outcome", "id"), final
 
 
 def apply_change_requests(reg: Register, as_of, *, requests: DataFrame | None = None):
-    """Apply every write request of the log, one batch per operation in APPLY_ORDER.
+    """Apply every write request of the log, one batch per stage in APPLY_ORDER.
 
+    A household code that a delete set free can be used again by an insert that
+    arrived after the delete: such inserts are judged again at the end.
     Returns (outcomes (seq, op, outcome, id), the new register).
     """
-    out, final = run_chain(reg, APPLY_ORDER, as_of=as_of, requests=requests)
-    return out.select("seq", "op", "outcome", "id"), final
+    stages, reg = run_chain(reg, APPLY_ORDER, as_of=as_of, requests=requests)
+    created, deleted = stages["insert_households"], stages["delete_households"]
+    freed = deleted.where(F.col("outcome") == "applied").groupBy(F.col("_cur_code").alias("household_code")).agg(F.min("seq").alias("_freed"))
+    late = created.where(F.col("outcome") == "duplicate_key").join(freed, "household_code").where(F.col("seq") > F.col("_freed"))
+    late = cut_lineage(late.select("seq"))
+    source = requests if requests is not None else reg.requests
+    again, reg = _step(reg, "insert_households", source.join(late, "seq", "left_semi"))
+    stages["insert_households"] = created.join(late, "seq", "left_anti")
+    return _all_outcomes([*stages.values(), again]), reg
 
 
 def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_ids: bool = True) -> DataFrame:

@@ -116,6 +116,11 @@ class Register:
     def with_last_ids(self, **ids: int) -> "Register":
         return Register(dict(self.tables), self.requests, {**self.last_ids, **ids})
 
+    def remember_ids(self, *names: str) -> "Register":
+        """Count the largest ids now in these tables as issued, so that a delete doesn't free them."""
+        largest = {name: self[name].agg(F.max("id")).first()[0] for name in names}
+        return self.with_last_ids(**{n: max(v, self.last_ids.get(n) or 0) for n, v in largest.items() if v is not None})
+
 
 def load_register(spark: SparkSession, folder: str, *, with_requests: bool = True) -> Register:
     """Load the seven register tables from ``folder``, plus the request log if present.

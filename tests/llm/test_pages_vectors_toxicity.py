@@ -57,6 +57,22 @@ def test_toxicity_learns_words(spark, scratch):
     assert found[1000]["score"] == found[1001]["score"] < 0.2 < found[1002]["score"]
 
 
+def test_insults_whose_beginning_clean_texts_have_too():
+    """Invented words: an eighth of the clean texts have one like the insults, toxic ones have several."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("aeiounrst") for _ in range(rng.randint(2, 8)))
+
+    def text(insults: int) -> bytes:
+        words = [word() for _ in range(90)] + ["blockhe" + word() for _ in range(insults)]
+        rng.shuffle(words)
+        return " ".join(words).encode()
+
+    some = lambda: ([text(rng.randint(2, 5)) for _ in range(80)], [text(i % 8 == 0) for i in range(400)])
+    model, (toxic, clean) = toxicity.train(*some()), some()
+    assert (model.score(toxic) >= 0.7).mean() > 0.9
+    assert (model.score(clean) >= 0.7).mean() < 0.02
+
+
 def test_every_document_is_scored(spark):
     rows = read_rows(data_folder("odd"), "documents")
     scored = toxicity.score_documents(spark, data_folder("odd")).collect()

@@ -4,7 +4,9 @@ The kernel counts the three-letter subsequences that two strings share, less for
 each character that a subsequence skips. A gapped or altered insult therefore
 stays close to the plain one. A support vector machine needs the kernel only
 between a text's words and a few landmarks (Nyström approximation). Landmarks are
-strings that training texts marked toxic have and others don't.
+strings clearly more frequent in training texts marked toxic than in others. Some
+also turn up in clean texts now and then, so likenesses are added up over a
+passage, and the machine learns how many of each landmark make an insult.
 """
 
 from __future__ import annotations
@@ -26,14 +28,17 @@ ORDER, DECAY, POWER = 3, 0.8, 3
 WIDTH, STEP = 24, 12  # longer words are read in overlapping stretches
 LENGTHS = (5, 6, 7, 8)
 LANDMARKS = 48
-RARE = 0.03  # share of clean texts with a landmark, for its share of toxic ones
-HIT = 0.95
-SLOPE, PRIOR = 4, -1.5  # of the logistic link; insults are rare
-LEAST = 0.2  # a word less like a landmark than this counts as unlike
+RARE = 0.25  # share of clean texts with a landmark, for its share of toxic ones
+ENOUGH = 2.0  # a landmark's logarithmic odds beyond this don't make it better
+CLEAR = 3.5  # logarithmic odds of landmarks that clean texts hardly have
+HALF = 64  # words of half a passage
+PENALTY = 1e-2  # of weights apart from a landmark's logarithmic odds
+COMMON = 0.5  # share of toxic texts that scores assume
+# A word less like a landmark than this counts as unlike; the second is for landmarks that clean texts have too.
+LEAST, LEAST_COMMON = 0.2, 0.8
+MOST = 3  # more likeness of a passage to one landmark than this adds nothing
 SPELLED = re.compile(rb"(?<![^\s])(?:[^\s] ){2,}[^\s](?![^\s])")
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
-SENTENCE_END = np.zeros(256, bool)
-SENTENCE_END[[10, 33, 46, 63]] = True
 
 
 def kernel(words: np.ndarray, other: bytes) -> np.ndarray:
@@ -76,11 +81,11 @@ def _normal(text: bytes) -> bytes:
     return b" " + (SPELLED.sub(lambda m: m[0].replace(b" ", b""), text) if SPELLED.search(text) else text)
 
 
-def sentence_features(texts: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and likenesses to the landmarks of every sentence that is like any.
+def passage_features(texts: list[bytes], landmarks: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and summed likenesses to the landmarks of every passage that is like any.
 
-    A sentence is as like a landmark as its likest word. The space before a
-    word counts as its first letter, so landmarks can stand for beginnings.
+    Passages are 128 words long and overlap by half. The space before a word
+    counts as its first letter, so landmarks can stand for beginnings.
     """
     owners, features = [np.empty(0, np.int64)], [np.empty((0, len(landmarks)), np.float32)]
     wanted = [_letters(np.frombuffer(x, np.uint8)[None, :])[0] for x in landmarks]
@@ -88,8 +93,10 @@ def sentence_features(texts: list[bytes], landmarks: list[bytes]) -> tuple[np.nd
         start, end = rolling.words(data)
         if not len(start):
             continue
-        sentence = np.concatenate(([0], np.cumsum(SENTENCE_END[data])))[start] + np.searchsorted(begins, start, "right") - 1
-        word, start = np.arange(len(start)), start - 1
+        owner, at = np.searchsorted(begins, start, "right") - 1, np.arange(len(start))
+        opens = np.concatenate(([True], owner[1:] != owner[:-1]))
+        half = (at - np.maximum.accumulate(np.where(opens, at, 0))) // HALF
+        word, start = at, start - 1
         more = np.maximum(0, -(-(end - start - WIDTH) // STEP))
         if more.any():
             word = np.repeat(word, more + 1)
@@ -107,13 +114,20 @@ def sentence_features(texts: list[bytes], landmarks: list[bytes]) -> tuple[np.nd
             maybe = np.flatnonzero(np.bitwise_count(letters & wanted[j]) >= max(ORDER, int(wanted[j]).bit_count() - 1))
             if len(maybe):
                 like[maybe, j] = likeness(table[maybe], landmark)
-        like[like < LEAST] = 0
+        like[like < np.array([*landmarks.values()], np.float32)] = 0
         hit = np.flatnonzero(like.any(axis=1)[number])
         if len(hit):
-            keys = sentence[word[hit]]
-            opens = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            features.append(np.maximum.reduceat(like[number[hit]], opens))
-            owners.append(np.searchsorted(begins, start[hit][opens], "right") - 1 + first)
+            # A long word is as like a landmark as its likest stretch.
+            words, opens = np.unique(word[hit], return_index=True)
+            likest = np.maximum.reduceat(like[number[hit]], opens)
+            owner, half = owner[words], half[words]
+            opens = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (half[1:] != half[:-1]))))
+            halves, owner, half = np.add.reduceat(likest, opens), owner[opens], half[opens]
+            goes_on = np.flatnonzero((owner[1:] == owner[:-1]) & (half[1:] == half[:-1] + 1))
+            passages = halves.copy()
+            passages[goes_on] += halves[goes_on + 1]
+            features.append(np.minimum(passages, MOST))
+            owners.append(owner + first)
     return np.concatenate(owners), np.concatenate(features)
 
 
@@ -134,12 +148,13 @@ def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nd
         yield hashes[inside[new]], owner[new] + first, inside[new], data
 
 
-def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> list[bytes]:
-    """Strings in many toxic texts but hardly in clean ones; a text counts half as much with each landmark it has.
+def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> dict[bytes, float]:
+    """Strings in many more toxic texts than clean ones; a text counts half as much with each landmark it has.
 
     No two share four letters in a row, so each stands for a word of its own.
+    Each comes with the least likeness that counts.
     """
-    names, rows, columns = [], [], []
+    names, rows, columns, clear = [], [], [], []
     support = max(3, len(toxic) // 50)
     for length in LENGTHS:
         found = list(_pieces(toxic, length))
@@ -154,7 +169,9 @@ def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> list[bytes]:
         against = np.zeros(len(known), np.int64)
         for h, _, _, _ in _pieces(clean, length):
             against += np.bincount(where(h)[known[where(h)] == h], minlength=len(known))
-        rare = against / max(1, len(clean)) <= RARE * counts / len(toxic)
+        ratio = (against + 0.5) / (len(clean) + 1) * len(toxic) / counts
+        rare = ratio <= RARE
+        clear.append(-np.log(ratio[rare]))
         place = np.where(rare, np.cumsum(rare) - 1 + len(names), -1)
         text_of = {}
         for h, owner, at, data in found:
@@ -166,51 +183,77 @@ def choose_landmarks(toxic: list[bytes], clean: list[bytes]) -> list[bytes]:
                     text_of[number] = data[begin : begin + length].tobytes()
         names += [text_of[i] for i in range(len(names), len(names) + int(rare.sum()))]
     if not names:
-        return []
+        return {}
     row, column = np.concatenate(rows), np.concatenate(columns)
     need = np.ones(len(toxic))
     length = np.array([len(n) for n in names])
     chosen: list[int] = []
     runs = lambda x: {x[i : i + 4] for i in range(len(x) - 3)}
+    odds = np.concatenate(clear)
+    worth = np.minimum(odds, ENOUGH) * (1 + 0.05 * length)
     free, own = np.ones(len(names), bool), [runs(n) for n in names]
     while len(chosen) < LANDMARKS:
-        gain = np.bincount(column, need[row], minlength=len(names)) * (1 + 0.05 * length) * free
-        best = int(gain.argmax())
-        if gain[best] < support:
+        texts = np.bincount(column, need[row], minlength=len(names)) * free
+        best = int((texts * worth).argmax())
+        if texts[best] < support:
             break
         chosen.append(best)
         free &= np.array([own[best].isdisjoint(x) for x in own])
         need[row[column == best]] /= 2
-    return [names[i] for i in chosen]
+    return {names[i]: LEAST if odds[i] >= CLEAR else LEAST_COMMON for i in chosen}
 
 
 @dataclass
 class Model:
     """A linear machine on the landmarks' whitened kernel values, with a logistic link."""
 
-    landmarks: list[bytes]
+    landmarks: dict[bytes, float]
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """From 0 to 1: how likely each text's worst sentence is an insult."""
+    def worst(self, texts: list[bytes]) -> np.ndarray:
+        """The machine's value of each text's worst passage."""
         worst = np.full(len(texts), self.bias)
         if self.landmarks:
-            owner, features = sentence_features(texts, self.landmarks)
+            owner, features = passage_features(texts, self.landmarks)
             np.maximum.at(worst, owner, features @ self.weights + self.bias)
-        return 1 / (1 + np.exp(-np.clip(worst, -30, 30)))
+        return worst
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """From 0 to 1: how likely each text's worst passage is an insult."""
+        return _logistic(self.worst(texts))
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _link(values: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Slope and middle of the logistic function that turns the machine's values into likelihoods."""
+    x = np.column_stack((np.clip(values, -3, 3), np.ones(len(values))))
+    share = np.where(y, COMMON / max(1, y.sum()), (1 - COMMON) / max(1, (~y).sum()))
+    w = np.array([1.0, 0.0])
+    for _ in range(rounds):
+        p = _logistic(x @ w)
+        step = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (share * (y - p)) - 1e-4 * w)
+        w += np.clip(step, -1, 1)
+        if np.abs(step).max() < 1e-6:
+            break
+    return max(0.0, float(w[0])), float(w[1])
 
 
 def _machine(x: np.ndarray, y: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize the cubed hinge loss, both classes weighing the same."""
+    """Weights and bias that minimize the squared hinge loss, both classes weighing the same; the first column's weight is nearly free."""
     sign = np.where(y, 1.0, -1.0)
     share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum()))
     x = np.column_stack((x, np.ones(len(x))))
-    w, penalty = np.zeros(x.shape[1]), np.append(np.full(x.shape[1] - 1, 1e-3), 0)
+    w, penalty = np.zeros(x.shape[1]), np.concatenate(([1e-4], np.full(x.shape[1] - 2, PENALTY), [0]))
+    loss = lambda w: share @ np.maximum(0, 1 - sign * (x @ w)) ** 2 + penalty @ w**2
     for _ in range(rounds):
-        short = np.maximum(0, 1 - sign * (x @ w))
-        active = (short > 0) * share
+        active = (sign * (x @ w) < 1) * share
         step = np.linalg.solve((x * active[:, None]).T @ x + np.diag(penalty + 1e-9), (x * active[:, None]).T @ sign) - w
+        while loss(w + step) > loss(w) and np.abs(step).max() >= 1e-6:
+            step /= 2
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -218,14 +261,12 @@ def _machine(x: np.ndarray, y: np.ndarray, rounds: int = 300) -> tuple[np.ndarra
 
 
 def train(toxic: list[bytes], clean: list[bytes]) -> Model:
-    """Fit on the texts' sentences.
+    """Fit on the passage of each text that looks worst to the machine fitted so far.
 
-    Only some sentences of a toxic text are insults: those that have a landmark
-    almost letter by letter. Of a clean text, the sentences count that look
-    worst to the machine fitted so far.
+    Toxic texts that are like no landmark teach nothing and are left out.
     """
-    prior = Model([], np.empty(0), -3.0)
-    landmarks = choose_landmarks(toxic, clean) if toxic else []
+    prior = Model({}, np.empty(0), -3.0)
+    landmarks = choose_landmarks(toxic, clean) if toxic else {}
     if not landmarks:
         return prior
     padded = np.zeros((len(landmarks), WIDTH), np.uint8)
@@ -235,17 +276,21 @@ def train(toxic: list[bytes], clean: list[bytes]) -> Model:
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     texts, y = toxic + clean, np.arange(len(toxic) + len(clean)) < len(toxic)
-    owner, features = sentence_features(texts, landmarks)
-    insults = features[y[owner] & (features.max(axis=1, initial=0) > HIT)]
-    clean_owner, clean_features = owner[~y[owner]], features[~y[owner]]
-    against, weights, bias = np.zeros((1, len(landmarks)), np.float32), np.ones(len(landmarks)), 0.0
+    owner, features = passage_features(texts, landmarks)
+    found = np.zeros((len(texts), len(landmarks)), np.float32)
+    np.maximum.at(found, owner, features)
+    odds = np.log((found[y].sum(axis=0) + 0.5) / (len(toxic) + 1)) - np.log((found[~y].sum(axis=0) + 0.5) / (len(clean) + 1))
+    base = np.column_stack((odds / 4, whiten))  # what the odds say, and corrections
+    weights, bias = odds, 0.0
     for _ in range(4):
-        order = np.lexsort((clean_features @ weights, clean_owner))
-        last = np.diff(clean_owner[order], append=-1) != 0
-        against = np.unique(np.concatenate((against, clean_features[order[last]])), axis=0)
-        inner, bias = _machine(np.concatenate((insults, against)) @ whiten, np.arange(len(insults) + len(against)) < len(insults))
-        weights = whiten @ inner
-    return Model(landmarks, SLOPE * weights, SLOPE * bias + PRIOR)
+        order = np.lexsort((features @ weights, owner))
+        worst = order[np.diff(owner[order], append=-1) != 0]
+        insults = features[worst[y[owner[worst]]]]
+        against = np.concatenate((np.zeros((1, features.shape[1]), np.float32), features[worst[~y[owner[worst]]]]))
+        inner, bias = _machine(np.concatenate((insults, against)) @ base, np.arange(len(insults) + len(against)) < len(insults))
+        weights = base @ inner
+    slope, middle = _link(Model(landmarks, weights, bias).worst(texts), y)
+    return Model(landmarks, slope * weights, slope * bias + middle)
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int = 1500) -> Model:

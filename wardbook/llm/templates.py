@@ -6,13 +6,15 @@ with the same occurrence vector over a site's pages form an equivalence class.
 A vector is kept as the exclusive or of hashes of (page, count): one number,
 summed up anywhere in any order, however many pages a site has. The classes that
 span most pages of a site are its template. Its elements nest and divide a page
-into slots; the slots of the article are the text.
+into slots; the slots whose text differs between pages are the article, unless
+they are marked as something else.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -56,57 +58,23 @@ def site_of(url: str):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for site, page, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            counts = Counter(name for kind, name, _ in pieces(text) if kind == "open" and name.partition(".")[0] in CONTAINERS)
-            rows += [(site, page, name, count) for name, count in counts.items()]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["site", "page", "token", "count"])
-
-
-def site_templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
-    """(site, template): the containers of each site's largest valid equivalence classes.
-
-    A class is valid if its tokens occur once on a page, as elements that nest
-    do, and on more than ``share`` of the site's pages.
-    """
-    tokens = pages.select("site", "page", "html").mapInArrow(_count_tokens, "site string, page long, token string, count long")
-    vectors = tokens.groupBy("site", "token").agg(
-        F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count(F.lit(1)).alias("on"), F.max("count").alias("most")
-    )
-    classes = vectors.groupBy("site", "vector").agg(F.collect_set("token").alias("tokens"), F.max("on").alias("on"), F.max("most").alias("most"))
-    sizes = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    valid = classes.join(sizes, "site").filter((F.col("most") == 1) & (F.col("on") > share * F.col("pages")))
-    return valid.groupBy("site").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("template"))
-
-
-def main_text(page: str, template: frozenset[str]) -> str:
-    """The text blocks of the article's slots, two line ends between them.
-
-    A slot belongs to the innermost element of the template around it. Slots in
-    elements for other purposes are left out. Of the others, those in an
-    article or main element count, or else those of the element with most text.
-    """
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, left out, number of the slot's element
-    kinds, sizes = [""], [0]
-    blocks: list[tuple[int, str]] = []
-    open_text: list[str] = []
+def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
+    """The page's containers as (name, parent), the page itself first, and its text blocks as (container, text)."""
+    containers, blocks = [("", -1)], []
+    stack, open_text = [("", 0)], []
 
     def close_block() -> None:
         if open_text:
             text = SPACE.sub(" ", html.unescape("".join(open_text))).strip()
             open_text.clear()
-            if text and not stack[-1][1]:
-                blocks.append((stack[-1][2], text))
-                sizes[stack[-1][2]] += len(text)
+            if text:
+                blocks.append((stack[-1][1], text))
 
     for kind, name, text in pieces(page):
         if kind == "text":
             open_text.append(text)
             continue
-        tag, *marks = name.split(".")
+        tag = name.partition(".")[0]
         if tag in INLINE:
             if tag == "br":
                 open_text.append(" ")
@@ -119,28 +87,100 @@ def main_text(page: str, template: frozenset[str]) -> str:
             if at:
                 del stack[at:]
             continue
-        _, out, element = stack[-1]
-        inside = kinds[element] in MAIN
-        words = {w for m in marks for w in re.split(r"[^a-z]+", m)}
-        out = out or tag in ASIDE and not (inside and tag == "header") or bool(words & ASIDE_WORDS) and tag not in ("html", "body", "article", "main")
-        if not inside and (name in template or tag in MAIN):
-            kinds.append(tag)
-            sizes.append(0)
-            element = len(kinds) - 1
-        stack.append((tag, out, element))
+        containers.append((name, stack[-1][1]))
+        stack.append((tag, len(containers) - 1))
     close_block()
-    articles = {i for i, tag in enumerate(kinds) if tag in MAIN and sizes[i]}
-    chosen = articles or {max(range(len(sizes)), key=sizes.__getitem__)}
-    return "\n\n".join(text for element, text in blocks if element in chosen)
+    return containers, blocks
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for site, page, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            containers, blocks = blocks_of(text)
+            counts = Counter(name for name, _ in containers[1:])
+            own, whole = dict.fromkeys(counts, 0), [0] * len(containers)
+            for at, block in blocks:
+                data = block.encode("utf-8", "surrogatepass")
+                if at:
+                    own[containers[at][0]] = zlib.crc32(data, own[containers[at][0]])
+                whole[at] = zlib.crc32(data, whole[at])
+            for at in range(len(containers) - 1, 0, -1):
+                above = containers[at][1]
+                whole[above] = zlib.crc32(whole[at].to_bytes(4, "little"), whole[above])
+            last = {name: whole[at] for at, (name, _) in enumerate(containers)}
+            rows += [(site, page, name, count, own[name], last[name]) for name, count in counts.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["site", "page", "token", "count", "own", "whole"])
+
+
+def site_templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
+    """(site, template): the containers of each site's largest valid equivalence classes.
+
+    A class is valid if its tokens occur once on a page, as elements that nest
+    do, and on more than ``share`` of the site's pages. Each container comes with
+    whether its own text, and all text in it, differs between pages.
+    """
+    tokens = pages.select("site", "page", "html").mapInArrow(_count_tokens, "site string, page long, token string, count long, own long, whole long")
+    vectors = tokens.groupBy("site", "token").agg(
+        F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count(F.lit(1)).alias("on"), F.max("count").alias("most"),
+        (F.min("own") < F.max("own")).alias("own"), (F.min("whole") < F.max("whole")).alias("whole"),
+    )
+    classes = vectors.groupBy("site", "vector").agg(F.collect_list(F.struct("token", "own", "whole")).alias("tokens"), F.max("on").alias("on"), F.max("most").alias("most"))
+    sizes = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    valid = classes.join(sizes, "site").filter((F.col("most") == 1) & (F.col("on") > share * F.col("pages")))
+    return valid.groupBy("site").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+
+
+def _is_marked(name: str, inside: bool) -> bool:
+    """Whether a container's tag, classes, id or role say that it isn't the article; ``inside`` an article, headers belong to it."""
+    tag, *marks = name.split(".")
+    if tag in ("html", "body", *MAIN):
+        return False
+    if tag in ASIDE:
+        return not (inside and tag == "header")
+    return bool({w for m in marks for w in re.split(r"[^a-z]+", m)} & ASIDE_WORDS)
+
+
+def main_text(page: str, template: dict[str, tuple[bool, bool]]) -> str:
+    """The text blocks of the article's slots, two line ends between them.
+
+    A slot belongs to the innermost element of the template around it. Those
+    whose text differs between the site's pages are the article's; where none
+    does, as on a site's only page, all are. Elements marked as something else
+    are left out.
+    """
+    containers, blocks = blocks_of(page)
+    slot, inside, marked = [0], [False], set()
+    for at, (name, above) in enumerate(containers[1:], 1):
+        slot.append(at if name in template else slot[above])
+        if _is_marked(name, inside[above]):
+            marked.add(at)
+        inside.append(inside[above] or name.partition(".")[0] in MAIN)
+
+    def outermost_mark(at: int) -> int:
+        found = 0
+        while at > 0:
+            found = at if at in marked else found
+            at = containers[at][1]
+        return found
+
+    nested = {slot[at] for at, _ in blocks if at != slot[at]}
+    varies = lambda at: template[containers[at][0]][0] or at in nested and template[containers[at][0]][1] if at else True
+    shown = [(at, text) for at, text in blocks if not outermost_mark(at)]
+    chosen = [text for at, text in shown if varies(slot[at])]
+    return "\n\n".join(chosen or [text for _, text in shown])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates: dict[tuple, frozenset[str]] = {}
+        templates: dict[tuple, dict[str, tuple[bool, bool]]] = {}
         texts = []
         for page, tokens in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            key = tuple(tokens or ())
-            texts.append(main_text(page, templates.setdefault(key, frozenset(key))))
+            key = tuple((t["token"], t["own"], t["whole"]) for t in tokens or ())
+            if key not in templates:
+                templates[key] = {token: (own, whole) for token, own, whole in key}
+            texts.append(main_text(page, templates[key]))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page", "url", "text"])
 
 

@@ -21,13 +21,15 @@ def test_main_text(spark):
     assert sorted((r["id"], r["text"]) for r in found.collect()) == [(1, "One & two\n\nSome bold text.\n\nMore"), (2, "x"), (3, ""), (4, ""), (4, "")]
 
 
-def test_main_text_of_several_slots(spark):
-    """A made-up site with three slots and no article element."""
+def test_main_text_of_several_slots_and_in_wrappers(spark):
+    """Made-up sites: three slots without an article element, and articles inside elements whose names look like something else."""
     slots = "<body><div class=top>Welcome</div><div class=intro>In {0}</div><div class=body><p>Body {0}</div><div class=summary>Sum {0}</div><div class=comments>Me {0}</div></body>"
-    pages = [(10 * i + n, f"http://{i}.example/{n}", page.format(n)) for i, page in enumerate([slots]) for n in range(3)]
+    wrapped = "<div class='content has-sidebar'><article><p>Text {0}<section id=discussion>Talk {0}</section></article><div class=sidebar>Old {0}</div></div>"
+    form = "<form><nav>Home {0}</nav><div class=story>Story {0}</div></form>"
+    pages = [(10 * i + n, f"http://{i}.example/{n}", page.format(n)) for i, page in enumerate([slots, wrapped, form]) for n in range(3)]
     found = templates.extract_main_text(spark.createDataFrame(pages, "id long, link string, body string"), "id", "link", "body")
     texts = {r["id"]: r["text"] for r in found.collect()}
-    assert texts[1] == "In 1\n\nBody 1\n\nSum 1"
+    assert (texts[1], texts[11], texts[21]) == ("In 1\n\nBody 1\n\nSum 1", "Text 1\n\nTalk 1", "Story 1")
 
 
 def test_neighbours(spark, scratch):

@@ -38,6 +38,8 @@ ASIDE = frozenset("head nav header footer aside form menu button dialog fieldset
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus discussion footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Words that, beside one of those, still name a part of a page; "has-sidebar" names a state.
+PART_WORDS = frozenset("area bar block bottom box container content entry global inner left links list main outer page post primary right secondary section site slot the top unit wrap wrapper".split())
 MAIN = ("article", "main")
 
 
@@ -133,13 +135,17 @@ def site_templates(pages: DataFrame, share: float = 0.5) -> DataFrame:
 
 
 def _is_marked(name: str, inside: bool) -> bool:
-    """Whether a container's tag, classes, id or role say that it isn't the article; ``inside`` an article, headers belong to it."""
+    """Whether a container's tag, classes, id or role say that it isn't the article; ``inside`` an article, headers and discussions belong to it."""
     tag, *marks = name.split(".")
     if tag in ("html", "body", *MAIN):
         return False
     if tag in ASIDE:
         return not (inside and tag == "header")
-    return bool({w for m in marks for w in re.split(r"[^a-z]+", m)} & ASIDE_WORDS)
+    for mark in marks:
+        words = {w for w in re.split(r"[^a-z]+", mark) if w}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS and not (inside and tag == "section" and mark == "discussion"):
+            return True
+    return False
 
 
 def main_text(page: str, template: dict[str, tuple[bool, bool]]) -> str:
@@ -148,7 +154,7 @@ def main_text(page: str, template: dict[str, tuple[bool, bool]]) -> str:
     A slot belongs to the innermost element of the template around it. Those
     whose text differs between the site's pages are the article's; where none
     does, as on a site's only page, all are. Elements marked as something else
-    are left out.
+    are left out, but not a wrapper that has the whole article in it.
     """
     containers, blocks = blocks_of(page)
     slot, inside, marked = [0], [False], set()
@@ -167,7 +173,16 @@ def main_text(page: str, template: dict[str, tuple[bool, bool]]) -> str:
 
     nested = {slot[at] for at, _ in blocks if at != slot[at]}
     varies = lambda at: template[containers[at][0]][0] or at in nested and template[containers[at][0]][1] if at else True
-    shown = [(at, text) for at, text in blocks if not outermost_mark(at)]
+    while True:
+        shown = [(at, text) for at, text in blocks if not outermost_mark(at)]
+        if any(inside[at] for at, _ in shown) or shown and not any(inside[at] for at, _ in blocks):
+            break
+        # The article can only be in a wrapper: a marked element around unmarked elements of the template.
+        hidden = [at for at, _ in blocks if slot[at] not in marked and (inside[at] or not any(inside))]
+        wrappers = {m for m in map(outermost_mark, hidden) if m and containers[m][0].partition(".")[0] not in ASIDE - {"form"}}
+        if not wrappers:
+            break
+        marked -= wrappers
     chosen = [text for at, text in shown if varies(slot[at])]
     return "\n\n".join(chosen or [text for _, text in shown])
 

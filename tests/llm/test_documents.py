@@ -132,6 +132,18 @@ def test_packing(spark, documents):
         assert at <= 2048
 
 
+def test_names_of_added_tokens():
+    """Made-up texts that contain the vocabulary's end-of-text mark."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    with open(path, "rb") as file:
+        encode = packing.ByteTokenizer(file.read())
+    mark = "<|endoftext|>"
+    assert encode(f"see {mark} here") == [3826, 220, 50256, 994]
+    for text in (mark, mark * 2, f"a  {mark}  b\n\n{mark}", f"{mark[:-1]} {mark.upper()}", f" {mark}\n x"):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_fingerprints(spark, documents):
     rows = sorted(read_rows(documents, "documents"), key=lambda r: r["doc_id"])
     found = by_id(fingerprints.fingerprint_documents(spark, documents))

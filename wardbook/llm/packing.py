@@ -54,9 +54,12 @@ def byte_ranks(tokenizer_json: bytes) -> dict[bytes, int]:
 
 
 class ByteTokenizer:
-    """Token ids of a byte-level vocabulary; special tokens' names are ordinary text.
+    """Token ids of a byte-level vocabulary.
 
-    Only texts with runs of white space need the slower split with look-ahead.
+    The names of its added tokens, such as an end-of-text mark, stand for these
+    tokens wherever a text has them; the parts between are encoded each for
+    itself. Only parts with runs of white space need the slower split with
+    look-ahead.
     """
 
     def __init__(self, tokenizer_json: bytes):
@@ -65,8 +68,16 @@ class ByteTokenizer:
         ranks = byte_ranks(tokenizer_json)
         self.plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.runs = tiktoken.Encoding("runs", pat_str=SPLIT_RUNS, mergeable_ranks=ranks, special_tokens={})
+        self.added = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+        names = sorted(self.added, key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
 
     def __call__(self, text: str) -> list[int]:
+        if self.names is None or not self.names.search(text):
+            return self._ordinary(text)
+        return [i for part in self.names.split(text) for i in ([self.added[part]] if part in self.added else self._ordinary(part))]
+
+    def _ordinary(self, text: str) -> list[int]:
         return (self.runs if RUN_OF_SPACE.search(text) else self.plain).encode_ordinary(text)
 
 

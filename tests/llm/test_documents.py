@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -161,6 +162,16 @@ def test_fingerprints(spark, documents):
     assert better >= 0.75 * len(rows)
 
 
+def test_edits_of_text_without_white_space():
+    """Made-up paragraphs of Chinese characters and of an encoded string: three quarters stay alike after an edit."""
+    rng = random.Random(5)
+    for letters in ([chr(i) for i in range(0x4E00, 0x5200)], "ABCDEFGHabcdefgh0123456789+/"):
+        text, other = ("".join(rng.choices(letters, k=3000)) for _ in range(2))
+        a, b, c = (fingerprints.passage_digests([t]) for t in (text, fingerprints.edited(text, other), other))
+        assert 0.45 < fingerprints.likeness(a, b, 1)[0] < 0.75
+        assert fingerprints.likeness(a, c, 1)[0] == 0
+
+
 def test_near_copies(spark, documents):
     found = by_id(nearcopies.group_near_copies(spark, documents))
     lower = {i: i + 32 for i in range(65, 91)}

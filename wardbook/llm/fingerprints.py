@@ -25,13 +25,27 @@ HASHES = 3
 CELLS = 24
 FINE_WORDS = 16
 MEAN_WORDS = 8
+REACH, MEAN_PIECE = 24, 16  # bytes that decide on a cut without white space, and between such cuts
+
+
+def _pieces(data: np.ndarray, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, with long runs without white space cut where the hash of the bytes just before says so."""
+    long = np.flatnonzero(end - start > REACH)
+    if not len(long):
+        return start, end
+    many = end[long] - start[long] - REACH
+    at = np.arange(many.sum()) + np.repeat(start[long] + REACH - np.cumsum(many) + many, many)
+    at = at[data[at] & 0xC0 != 0x80]  # only between characters
+    cuts = at[rolling.mix(rolling.between(sums, at - REACH, at)) % np.uint64(MEAN_PIECE) == 0]
+    return np.sort(np.concatenate((start, cuts))), np.sort(np.concatenate((end, cuts)))
 
 
 def passage_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For every passage of the texts, the text's number and a 64-bit digest.
 
     Passages end at line ends and after every eighth word or so, chosen by the
-    word's own hash, so an edit moves no other passage's ends. The first words
+    word's own hash, so an edit moves no other passage's ends. Pieces of long
+    runs without white space, as in Chinese or Thai, count as words. The first words
     are passages of their own; short texts have enough passages that way. The
     second, third, ... of equal passages in a text get digests of their own.
     The top 16 bits of a digest check the others.
@@ -43,6 +57,7 @@ def passage_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if not len(start):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     sums = rolling.running(data)
+    start, end = _pieces(data, sums, start, end)
     owner = np.searchsorted(begins, start, "right") - 1
     at = np.arange(len(start))
     opens = np.concatenate(([True], owner[1:] != owner[:-1]))

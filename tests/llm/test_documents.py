@@ -6,8 +6,9 @@ import random
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
-from samples import by_id, data_folder, read_rows, words
+from samples import DOCUMENTS, by_id, data_folder, read_rows, words, write_table
 from tokenizers import Tokenizer
 
 from wardbook.llm import factoring, fingerprints, mixing, nearcopies, packing, sharding, suffixes
@@ -30,7 +31,7 @@ def test_empty_table(spark, no_documents, job):
 
 @pytest.mark.parametrize("job", JOBS)
 def test_repeated_rows_and_nulls(spark, job):
-    """Every row has its result, also where ids repeat or are null (near copies leave those out)."""
+    """Every row has its result, also where ids repeat or are null."""
     ids = [r["doc_id"] for r in read_rows(data_folder("odd"), "documents")]
     found = {r["doc_id"] for r in job(spark, data_folder("odd")).collect()}
     assert found - {None} == set(ids) - {None}
@@ -201,3 +202,19 @@ def test_near_copies(spark, documents):
     for key, mine in sets.items():
         got = found[key]
         assert (got["n_shingles"], got["component_id"], got["kept"]) == (len(mine), root(key), root(key) == key)
+
+
+def test_near_copies_without_id(spark, scratch):
+    rows = [(None, "a b c d e", None, None, 9), (None, None, None, None, None), (3, "a b c d e", None, None, 9)]
+    found = nearcopies.group_near_copies(spark, write_table(spark, scratch, "documents", rows, DOCUMENTS)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, 2, None, True), (None, 0, None, True), (3, 2, 3, True)], key=str)
+
+
+def test_signatures_rule_out_no_link():
+    """Of 20,000 pairs of random sets that share 8 of 10 shingles, none looks too unlike to be compared."""
+    rng, pairs = np.random.default_rng(6), 20_000
+    shingles = rng.integers(0, 2**64, (pairs, 10), np.uint64)
+    sets = np.stack((shingles[:, :9], shingles[:, 1:]), axis=1).reshape(2 * pairs, 9)
+    packed, _ = nearcopies.signatures(np.repeat(np.arange(2 * pairs), 9), sets.ravel())
+    packed = np.ascontiguousarray(packed).view(np.uint64)
+    assert nearcopies.estimate(packed[::2], packed[1::2]).min() >= 0.8 - nearcopies.MARGIN > 0.5

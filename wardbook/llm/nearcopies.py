@@ -32,8 +32,8 @@ from wardbook.session import ensure_checkpoint_dir
 HASHES, BITS = 256, 4
 BANDS, BAND_ROWS = 20, 4
 SLICE = 2048
-# A link may look this much less alike by signature than it is: 3.5 standard deviations.
-MARGIN = 0.09
+# A link may look this much less alike by signature than it is: over 5 standard deviations.
+MARGIN = 0.15
 FACTORS = (np.random.default_rng(11).integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)).astype(np.uint32)
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 
@@ -206,14 +206,17 @@ def near_copies(df: DataFrame, key: str, text: str, *, words: int = 5, percent:
 
     Two rows are linked if their sets of ``words``-word shingles share at least
     ``percent`` of their union; a group is all that can be reached over links.
-    ``key`` is an integer and names a row; rows without one are left out, and
-    rows that repeat a key count as one node. Texts that are null or without
-    words are linked with nothing. Other columns are left out.
+    ``key`` is an integer and names a row; rows without one are linked with
+    nothing and have no component, and rows that repeat a key count as one node.
+    Texts that are null or without words are linked with nothing. Other columns
+    are left out.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = df.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    signed = docs.mapInArrow(_sign(words), "key long, size long, name long, signature binary, bands array<long>").checkpoint()
+    rows = df.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs, signature = rows.filter("key is not null"), "key long, size long, name long, signature binary, bands array<long>"
+    signed = docs.mapInArrow(_sign(words), signature).checkpoint()
+    nameless = rows.filter("key is null").mapInArrow(_sign(words), signature)
     least = percent / 100 - MARGIN
 
     # Equal sets are one node from here on.
@@ -255,7 +258,8 @@ def near_copies(df: DataFrame, key: str, text: str, *, words: int = 5, percent:
     named = signed.join(first.select("name", "size", "node"), ["name", "size"], "left")
     placed = named.join(final.withColumnRenamed("key", "node"), "node", "left")
     component = F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(F.col("key"))
-    return placed.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), component.alias("component"))
+    found = placed.select("key", "size", component.alias("component")).union(nameless.select("key", "size", F.col("key").alias("component")))
+    return found.withColumnsRenamed({"key": key, "size": "n_shingles"})
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -267,6 +271,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with their group of near copies by four-word shingles; the least id of a group is kept."""
+    """All documents with their group of near copies by four-word shingles; the least id of a group is kept, and so is every row without an id."""
     found = near_copies(read_table(spark, data_dir, "documents"), "doc_id", "text", words=4)
-    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))

@@ -2,10 +2,9 @@
 
 Documents lie in blocks ordered by key. The blocks are the references: each is
 indexed by the fingerprints of all its phrases (windows of ``phrase_words``
-words). A document is factored greedily: a factor copies words from one
-reference block for as long as that block continues the text; where it ends, the
-next phrase is looked up in all blocks again. Every factor is at least a phrase
-long, and the words in between are new.
+words). Every phrase of a document is looked up in all blocks. A factor copies
+words for as long as the same block is the first to have the next phrase. Every
+factor is at least a phrase long, and the words in between are new.
 """
 
 from __future__ import annotations

@@ -12,15 +12,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="wardbook-tests-")

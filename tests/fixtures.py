@@ -7,10 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from wardbook.schema import REQUESTS_SCHEMA, TABLES
 from wardbook.sources.tables import Register
 
+
+def data_dir(name: str) -> str:
+    """One of the data folders: sf0.001, sf0.01, sf0.1 or odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 T0 = dt.datetime(2026, 11, 1, 8, 0, 0)
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from fixtures import data_dir
 from model import load_tables, run
 from wardbook.operators.changes import apply_judged, judge, outcomes
 from wardbook.schema import OUTCOME_ORDER, TABLES, WRITE_OPS

@@ -4,8 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from fixtures import edge_register
+from fixtures import data_dir, edge_register
 from wardbook.operators.changes import judge, outcomes
 from wardbook.plans import jobs, workflows
 from wardbook.schema import WRITE_OPS

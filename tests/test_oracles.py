@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from conftest import data_dir
+from fixtures import data_dir
 from wardbook.operators import checks, reads
 from wardbook.plans import workflows
 from wardbook.schema import REGISTER_TABLES

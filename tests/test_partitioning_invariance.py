@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from fixtures import data_dir
 from wardbook.operators.changes import judge, outcomes
 from wardbook.sources.tables import load_register
 

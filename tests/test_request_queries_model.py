@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from fixtures import data_dir
 from model import ABSENT, convert, load_tables, parse_body, requests_of, run, state
 from wardbook.operators import checks, integrity, reads
 from wardbook.functions.values import STATES

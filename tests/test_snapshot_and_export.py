@@ -6,8 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from fixtures import edge_register
+from fixtures import data_dir, edge_register
 from wardbook.schema import REGISTER_TABLES
 from wardbook.sources import export, snapshot
 from wardbook.sources.tables import SchemaMismatch, load_register, load_table

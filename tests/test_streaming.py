@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from fixtures import data_dir
 from wardbook.operators.changes import apply_judged, judge, outcomes
 from wardbook.plans import jobs
 from wardbook.sources import snapshot

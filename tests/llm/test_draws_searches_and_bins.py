@@ -109,6 +109,16 @@ def test_whole_documents_in_few_sequences(spark, documents):
     assert len(places) == best_fit(lengths, 4096)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet=st.one_of(st.sampled_from("aB'stllre|<>endoftx ,.9"), st.characters(max_codepoint=0x350), st.characters(exclude_categories=["Cs"])), max_size=30))
+def test_parts_are_encoded_as_the_library_encodes_texts(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, "rb") as file:
+        ours = bestfit.tokenizer_of(file.read())
+    shown = [text, f"{text}<|endoftext|>", "made up"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode(shown)] == [ours.tokenizer.encode(x, add_special_tokens=False).ids for x in shown]
+
+
 def test_odd_texts_and_ids_of_pieces(spark):
     """Invented texts: names of added tokens, rare white space, combining marks, and a column name that clashes."""
     texts = ["see<|endoftext|> here", "a b c\x1cd\x0be", "é ́x", "ΣΣ I'LL can't 42", "", None, "İ\t\r\n"] * 2

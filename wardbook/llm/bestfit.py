@@ -10,13 +10,18 @@ on the length of a sequence, not on the number of documents.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,37 +30,65 @@ from pyspark.sql import types as T
 from wardbook.llm.ordering import read_table
 from wardbook.session import ensure_checkpoint_dir
 
-# Known words are forgotten when they take this much.
-CACHE_BYTES = 64 << 20
+# Printable Latin characters, none of which combine: normalizing only lower-cases them.
+LATIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]*")
+LATIN_TEXT = re.compile("[\t\n\r -~\u00a1-\u00ac\u00ae-\u024f]*")
+# Byte-level vocabularies write printable bytes as themselves and the others, in order, as the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
+# Remembered parts of texts are forgotten when they take this much.
+CACHE_BYTES = 384 << 20
 
 
 class WordTokenizer:
     """Token ids of a vocabulary that drops white space, as little-endian 32-bit numbers.
 
     Such a vocabulary never joins characters across white space, so a text's
-    ids are those of its parts between ASCII white space. Each such part is
-    encoded once and remembered.
+    ids are those of its parts between ASCII white space. Parts are encoded
+    together when they are first met, and remembered.
     """
 
     def __init__(self, tokenizer_json: bytes):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_buffer(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        self.bpe = self.tokenizer.model
+        described = json.loads(tokenizer_json)
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or "(?!)")
+        self.words_of = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.held = 0
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [text.replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ") for text in texts]
-        new = list({part for text in parts for part in text} - self.known.keys())
-        for i in range(0, len(new), 4096):
-            for part, found in zip(new[i : i + 4096], self.model.encode_batch(new[i : i + 4096], add_special_tokens=False), strict=True):
-                ids = np.array(found.ids, "<u4").tobytes()
-                self.known[part] = ids
-                self.held += 100 + len(part) + len(ids)
-        encoded = [b"".join(map(self.known.__getitem__, text)) for text in parts]
+    def encode(self, texts: list[str]) -> list[bytes]:
         if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
-        return encoded
+            self.parts, self.words, self.held = {}, {}, 0
+        lowered = (t.lower() if LATIN_TEXT.fullmatch(t) and not self.added.search(t) else t for t in texts)
+        split = [t.replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ") for t in lowered]
+        self._learn_parts(set().union(*split).difference(self.parts))
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
+
+    def _learn_parts(self, new: set[str]) -> None:
+        plain = {part: self.words_of(part.lower()) for part in new if LATIN.fullmatch(part) and not self.added.search(part)}
+        self._learn_words(set().union(*plain.values()).difference(self.words))
+        for part, words in plain.items():
+            self.parts[part] = b"".join(map(self.words.__getitem__, words))
+        for part in new.difference(plain):
+            self.parts[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        self.held += sum(150 + 5 * len(part) for part in new)
+
+    def _learn_words(self, new: set[str]) -> None:
+        tokenize = self.bpe.tokenize
+        for word in new:
+            named = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+            self.words[word] = array("I", [token.id for token in tokenize(named)]).tobytes()
+        self.held += sum(150 + 5 * len(word) for word in new)
+
+
+@functools.lru_cache(1)
+def tokenizer_of(tokenizer_json: bytes) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so that they share the parts it knows."""
+    return WordTokenizer(tokenizer_json)
 
 
 class Capacities:
@@ -151,7 +184,7 @@ def pack_whole(df: DataFrame, key: str, text: str, tokenizer: str, *, size: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = WordTokenizer(vocabulary.value), TaskContext.get().partitionId(), [0] * (size + 1)
+        encode, part, seen = tokenizer_of(vocabulary.value).encode, TaskContext.get().partitionId(), [0] * (size + 1)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)

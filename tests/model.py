@@ -247,8 +247,9 @@ def judge_one(op, table, body, t, before, claims, parent_sets, exact=False):
             return False
         return any(tuple(r[k] for k in op.key) == key for r in rows)
 
+    unusable = {f for f in op.fields if st[f] in ("falsy", "invalid") and val[f] is None}
     if op.no_match_first:
-        if any(st[k] == "invalid" for k in op.key):
+        if unusable & set(op.key):
             return "invalid_value"
         if not found():
             return "no_match"
@@ -257,7 +258,7 @@ def judge_one(op, table, body, t, before, claims, parent_sets, exact=False):
     ):
         return "missing_field"
     checked = [f for f in op.fields if not (op.no_match_first and f in op.key)]
-    if any(st[f] == "invalid" for f in checked):
+    if unusable & set(checked):
         return "invalid_value"
     for f in op.checks_enum:
         if st[f] in ("present", "falsy") and val[f] not in op.column(f).allowed:
@@ -348,3 +349,31 @@ def apply_one(op, t, vals, next_id, claims):
             if r["head_id"] == vals["id"]:
                 r["head_id"] = None
     return None
+
+
+def run_log(tables: dict, ops=WRITE_OPS):
+    """Handle the requests of all ``ops`` one at a time in seq order.
+
+    Returns (outcomes {seq: (op, outcome, id)}, tables afterwards, last ids issued).
+    """
+    t = {name: copy.deepcopy(rows) for name, rows in tables.items() if name != "register_requests"}
+    last = {name: max((r["id"] for r in rows), default=0) for name, rows in t.items() if name != "attendance"}
+    results = {}
+    log = {r["seq"]: r for r in tables["register_requests"] if r["op"] in ops}
+    for seq in sorted(log):
+        req, op = log[seq], WRITE_OPS[log[seq]["op"]]
+        body = parse_body(req["body"])
+        parents = {(p, c): {r[c] for r in t[p] if r[c] is not None} for _, p, c in op.parents}
+        outcome, new_id = judge_one(op, TABLES[op.table], body, t, t, {}, parents, exact=True), None
+        if outcome == "applied":
+            values = {}
+            for f in op.fields:
+                given, column = body.get(f, ABSENT), op.column(f)
+                values[f] = _stored(convert(given, column.dtype), column.max_chars) if f in op.written else convert(given, column.dtype)
+            if op.defaulted and body.get(op.defaulted, ABSENT) is ABSENT:
+                values[op.defaulted] = req["received_at"]
+            new_id = apply_one(op, t, values, last.get(op.table), {})
+            if new_id is not None:
+                last[op.table] = new_id
+        results[seq] = (op.name, outcome, new_id)
+    return results, t, last

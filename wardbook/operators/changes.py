@@ -50,6 +50,11 @@ def _state(name: str) -> Column:
     return F.col(STATE_PREFIX + name)
 
 
+def _unusable(name: str) -> Column:
+    """A value was given, but it can't become the column's type: ``""`` is no date, number or boolean."""
+    return (_state(name) == "invalid") | ((_state(name) == "falsy") & F.col(name).isNull())
+
+
 def wanted_keys(df: DataFrame, cols: list[str], names: list[str]) -> DataFrame:
     """The distinct non-null values of ``cols`` that the batch mentions, renamed to ``names``."""
     return (
@@ -99,7 +104,7 @@ def _row_flags(df: DataFrame, op: WriteOp) -> DataFrame:
         _state(f) == "absent" for f in op.required_present
     ]
     invalid_fields = [f for f in op.fields if not (op.no_match_first and f in op.key)]
-    invalid = [_state(f) == "invalid" for f in invalid_fields] + [
+    invalid = [_unusable(f) for f in invalid_fields] + [
         (_state(f).isin("present", "falsy") & ~F.col(f).isin(*op.column(f).allowed)) for f in op.checks_enum
     ]
     too_long = [over_limit(F.col(f), op.column(f).max_chars) for f in written if op.column(f).max_chars]
@@ -109,7 +114,7 @@ def _row_flags(df: DataFrame, op: WriteOp) -> DataFrame:
         for f in written
         if op.column(f).allowed and f not in op.checks_enum
     ]
-    key_invalid = [_state(f) == "invalid" for f in op.key] if op.no_match_first else []
+    key_invalid = [_unusable(f) for f in op.key] if op.no_match_first else []
     return df.select(
         "*",
         F.col("_malformed").alias("_f_malformed"),

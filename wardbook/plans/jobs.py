@@ -229,8 +229,11 @@ def _outcomes(spark, data_dir, op, as_of=None) -> DataFrame:
     return changes.request_outcomes(reg, op, as_of=as_of)
 
 
-def request_outcomes(spark, data_dir, op=DEFAULT_OP, as_of=None):
-    return _outcomes(spark, data_dir, op, as_of)
+def request_outcomes(spark, data_dir, as_of=None):
+    """One outcome for every write request; each operation's requests are one batch."""
+    reg = register(spark, data_dir)
+    judged = workflows.judge_all(reg, as_of if as_of is not None else batch_time(reg))
+    return judged.select("seq", "outcome", "id")
 
 
 def insert_accounts(spark, data_dir):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -118,8 +119,11 @@ class Register:
 
     def remember_ids(self, *names: str) -> "Register":
         """Count the largest ids now in these tables as issued, so that a delete doesn't free them."""
-        largest = {name: self[name].agg(F.max("id")).first()[0] for name in names}
-        return self.with_last_ids(**{n: max(v, self.last_ids.get(n) or 0) for n, v in largest.items() if v is not None})
+        if not names:
+            return self
+        tables = [self[name].agg(F.lit(name).alias("name"), F.max("id").alias("id")) for name in names]
+        largest = {r["name"]: r["id"] or 0 for r in reduce(DataFrame.union, tables).collect()}
+        return self.with_last_ids(**{n: max(v, self.last_ids.get(n) or 0) for n, v in largest.items()})
 
 
 def load_register(spark: SparkSession, folder: str, *, with_requests: bool = True) -> Register:

@@ -4,8 +4,7 @@ import json
 import os
 import random
 
-from fixtures import EDGE_ROWS, T0, edge_register, requests
-from wardbook.operators import attendance
+from fixtures import EDGE_ROWS, edge_register, requests
 from wardbook.plans import jobs, workflows
 from wardbook.schema import REGISTER_TABLES
 from wardbook.sources import snapshot
@@ -38,14 +37,14 @@ def test_attendance_matches_sending_one_at_a_time(spark):
     pick = random.Random(5)
     items = []
     for _ in range(120):
-        op = pick.choice(attendance.OPS)
+        op = pick.choice(["insert_attendance", "update_attendance", "delete_attendance"])
         more = {} if op == "delete_attendance" else {"attended": pick.choice([True, False])}
         items.append((op, _pair(pick.choice([1, 2, 9]), pick.choice(["HK001", "HK002", "HK003"]), **more)))
     reg = edge_register(spark, items)
-    judged = attendance.judge_in_order(reg)
+    judged, final = workflows.apply_change_requests(reg)
     want, rows = _one_at_a_time(items)
     assert [r["outcome"] for r in judged.orderBy("seq").collect()] == want
-    left = attendance.apply_in_order(reg, judged)["attendance"].collect()
+    left = final["attendance"].collect()
     assert len(left) == len(rows) and {(r["meeting_id"], r["household_id"]): r["attended"] for r in left} == rows
 
 
@@ -58,7 +57,7 @@ def test_deleted_rows_can_be_added_again(spark):
         ("insert_households", {"household_code": "HK004", "street": "New"}),
         ("insert_households", {"household_code": "HK004"}),
     ])
-    out, final = workflows.apply_change_requests(reg, T0)
+    out, final = workflows.apply_change_requests(reg)
     got = [(r["outcome"], r["id"]) for r in out.orderBy("seq").collect()]
     assert got == [("applied", None), ("applied", None), ("duplicate_key", None), ("applied", None), ("applied", 5), ("duplicate_key", None)]
     assert final["attendance"].where("meeting_id = 1 AND household_id = 'HK001'").first()["attended"] is False

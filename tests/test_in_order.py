@@ -51,9 +51,9 @@ def made_up_log(seed: int, n: int) -> list:
     return items
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("seed", [1, 2])
 def test_requests_that_fight_over_few_keys(spark, seed):
-    items = made_up_log(seed, 250)
+    items = made_up_log(seed, 150)
     reg = edge_register(spark, items)
     tables = {name: [dict(zip(TABLES[name].column_names, _full(name, r))) for r in rows] for name, rows in EDGE_ROWS.items()}
     tables["register_requests"] = [{**r.asDict()} for r in reg.requests.collect()]

@@ -290,11 +290,11 @@ def _typed(table: str, name: str, value: Column) -> Column:
 
 
 def _new_rows(done: DataFrame, table: str) -> DataFrame:
-    """The rows that applied inserts add to ``table``, with the place of their request."""
+    """The rows that applied inserts add to ``table``."""
     (op,) = [name for name, o in WRITE_OPS.items() if o.table == table and o.kind == "insert"]
     rows = done.where((F.col("op") == op) & (F.col("outcome") == "applied"))
     columns = [F.col("new_id").alias("id") if c == "id" else _typed(table, c, F.col("v")[c]).alias(c) for c in TABLES[table].column_names]
-    return rows.select(*columns, "at")
+    return rows.select(*columns)
 
 
 def _overwritten(rows: DataFrame, done: DataFrame, table: str, op: str) -> DataFrame:
@@ -330,26 +330,44 @@ def _attendance(reg: Register, done: DataFrame) -> DataFrame:
     return rows.select(*reg["attendance"].columns)
 
 
+# The tables that a delete changes besides its own.
+ALONG = {"delete_households": ["attendance"], "delete_meetings": ["attendance"], "delete_residents": ["resident_log", "stay_leave", "household"]}
+
+
 def apply_settled(reg: Register, done: DataFrame) -> Register:
-    """The register after the applied requests of ``settle`` took effect, with the last id issued for each table."""
+    """The register after the applied requests of ``settle`` took effect, with the last id issued for each table.
+
+    Tables that no applied request touches stay as they are.
+    """
     reg = reg.remember_ids(*[n for n in REGISTER_TABLES if "id" in TABLES[n].column_names and n not in reg.last_ids])
-    issued = done.where(F.col("new_id").isNotNull()).groupBy("op").agg(F.max("new_id").alias("id")).collect()  # one row per operation at most
-    tables = {name: reg[name].unionByName(_new_rows(done, name).drop("at")) for name in REGISTER_TABLES if name != "attendance"}
+    applied = done.where(F.col("outcome") == "applied").groupBy("op").agg(F.max("new_id").alias("id")).collect()  # one row per operation at most
+    touched = {t for r in applied for t in [WRITE_OPS[r["op"]].table, *ALONG.get(r["op"], [])]}
     people = _keys(done, "delete_residents", "id", "long", "_gone")
 
-    accounts = _overwritten(tables["staff_account"], done, "staff_account", "update_accounts")
-    status = done.where(F.col("op").isin("update_accounts", "deactivate_accounts") & (F.col("outcome") == "applied")).groupBy(F.col("v")["email"].alias("_email"))
-    off = status.agg(F.max_by("op", "at").alias("_op")).where("_op = 'deactivate_accounts'")
-    accounts = accounts.join(off, accounts["email"] == off["_email"], "left")
-    tables["staff_account"] = accounts.withColumn("status", F.when(F.col("_op").isNotNull(), False).otherwise(F.col("status"))).drop("_email", "_op")
-
-    homes = _overwritten(tables["household"], done, "household", "update_households")
-    homes = homes.join(_keys(done, "delete_households", "id", "long", "id"), "id", "left_anti").join(people, F.col("head_id") == F.col("_gone"), "left")
-    tables["household"] = homes.withColumn("head_id", F.when(F.col("_gone").isNull(), F.col("head_id"))).drop("_gone")
-    tables["resident"] = _overwritten(tables["resident"], done, "resident", "update_residents").join(people, F.col("id") == F.col("_gone"), "left_anti")
-    for name in ("resident_log", "stay_leave"):
-        tables[name] = tables[name].join(people, F.col("resident_id") == F.col("_gone"), "left_anti")
-    tables["meeting"] = _overwritten(tables["meeting"], done, "meeting", "update_meetings").join(_keys(done, "delete_meetings", "id", "long", "id"), "id", "left_anti")
-    tables["attendance"] = _attendance(reg, done)
-    ordered = {name: df.select(*TABLES[name].column_names) for name, df in tables.items()}
-    return reg.replace(**ordered).with_last_ids(**{WRITE_OPS[r["op"]].table: r["id"] for r in issued})
+    def grown(name: str) -> DataFrame:
+        return reg[name].unionByName(_new_rows(done, name))
+
+    def accounts() -> DataFrame:
+        rows = _overwritten(grown("staff_account"), done, "staff_account", "update_accounts")
+        last = done.where(F.col("op").isin("update_accounts", "deactivate_accounts") & (F.col("outcome") == "applied")).groupBy(F.col("v")["email"].alias("_email"))
+        off = last.agg(F.max_by("op", "at").alias("_op")).where("_op = 'deactivate_accounts'")
+        return rows.join(off, rows["email"] == off["_email"], "left").withColumn("status", F.when(F.col("_op").isNotNull(), False).otherwise(F.col("status")))
+
+    def households() -> DataFrame:
+        rows = _overwritten(grown("household"), done, "household", "update_households").join(_keys(done, "delete_households", "id", "long", "id"), "id", "left_anti")
+        return rows.join(people, F.col("head_id") == F.col("_gone"), "left").withColumn("head_id", F.when(F.col("_gone").isNull(), F.col("head_id")))
+
+    def meetings() -> DataFrame:
+        return _overwritten(grown("meeting"), done, "meeting", "update_meetings").join(_keys(done, "delete_meetings", "id", "long", "id"), "id", "left_anti")
+
+    new = {
+        "staff_account": accounts,
+        "household": households,
+        "resident": lambda: _overwritten(grown("resident"), done, "resident", "update_residents").join(people, F.col("id") == F.col("_gone"), "left_anti"),
+        "resident_log": lambda: grown("resident_log").join(people, F.col("resident_id") == F.col("_gone"), "left_anti"),
+        "stay_leave": lambda: grown("stay_leave").join(people, F.col("resident_id") == F.col("_gone"), "left_anti"),
+        "meeting": meetings,
+        "attendance": lambda: _attendance(reg, done),
+    }
+    tables = {name: new[name]().select(*TABLES[name].column_names) for name in REGISTER_TABLES if name in touched}
+    return reg.replace(**tables).with_last_ids(**{WRITE_OPS[r["op"]].table: r["id"] for r in applied if r["id"] is not None})

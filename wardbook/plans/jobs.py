@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.ranking import released_after
 from wardbook.operators import changes, checks, integrity, reads, replay
-from wardbook.plans import workflows
+from wardbook.plans import weekly, workflows
 from wardbook.schema import REGISTER_TABLES, TABLES, WRITE_OPS
 from wardbook.session import configure, ensure_checkpoint_dir
 from wardbook.sources import export, requests as request_log, snapshot
 from wardbook.sources.tables import Register, load_register, load_requests, load_table
 from wardbook.streaming import changes as streaming
 
-DEFAULT_OP = "insert_residents"
-
 
 def register(spark: SparkSession, data_dir: str) -> Register:
     configure(spark)
@@ -329,13 +327,27 @@ def outcome_summary(spark, data_dir, as_of=None):
     return workflows.outcome_summary(reg, as_of if as_of is not None else batch_time(reg))
 
 
-def apply_change_requests(spark, data_dir, as_of=None):
-    ensure_checkpoint_dir(spark)
-    reg = register(spark, data_dir)
-    out, _ = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))
+def apply_change_requests(spark, data_dir):
+    out, _ = workflows.apply_change_requests(register(spark, data_dir))
     return out
 
 
+def exact_household_replay(spark, data_dir):
+    """Household updates one at a time: a code that one of them releases can be taken by a later one."""
+    out, _ = workflows.apply_change_requests(register(spark, data_dir), ops=["update_households"])
+    return out.select("seq", "outcome", "id")
+
+
+def weekly_register_runs(spark, data_dir, root=None):
+    """Every week's growth of each table, after running the weeks that ``root`` lacks (a fresh folder if none)."""
+    reg = register(spark, data_dir)
+    root = root or scratch_folder(spark, "weekly")
+    if snapshot.current_commit(spark, root) is None:
+        snapshot.save_tables(reg, root)
+    weekly.run_weeks(spark, reg.requests, root)
+    return weekly.growth(spark, root)
+
+
 # ---------------------------------------------------------------- exports
 
 
@@ -353,8 +365,8 @@ def save_tables(spark, data_dir, root=None):
     return snapshot.save_tables(reg, root or scratch_folder(spark, "snapshot"))
 
 
-def stream_changes(spark, data_dir, op=DEFAULT_OP):
-    """Stream the request log of ``data_dir`` through the change job of ``op``.
+def stream_changes(spark, data_dir, op=None):
+    """Stream the ``op`` requests of ``data_dir``, by default all writes, through the change job.
 
     The register of ``data_dir`` is saved as the first snapshot of a fresh
     folder, the log is read as a stream and applied micro-batch by
@@ -450,10 +462,11 @@ def run_new_family_registration(spark: SparkSession, data_dir: str, out_root: st
     return spark.read.parquet(os.path.join(out_root, "outcomes"))
 
 
-def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str, as_of=None, register_root: str | None = None) -> DataFrame:
+def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str, register_root: str | None = None, ops=WRITE_OPS) -> DataFrame:
+    """Apply the requests of ``ops`` one at a time in effect, write their outcomes, and save the new register."""
     reg, root = _start(spark, data_dir, out_root, register_root)
     with released_after():
-        out, final = workflows.apply_change_requests(reg, as_of if as_of is not None else batch_time(reg))
+        out, final = workflows.apply_change_requests(reg, ops=ops)
         out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
         snapshot.save_tables(final, root)
     return spark.read.parquet(os.path.join(out_root, "outcomes"))

@@ -15,65 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.values import id_target
-from wardbook.operators import attendance
 from wardbook.operators.changes import apply_judged, judge
+from wardbook.operators.in_order import ALONG, apply_settled, settle
 from wardbook.schema import READ_OPS, WRITE_OPS
 from wardbook.session import cut_lineage
 from wardbook.sources.requests import read_requests
 from wardbook.sources.tables import Register
 
-# The order in which apply_change_requests applies the operations of a mixed
-# log: rows are created before anything refers to them (accounts before
-# meetings, households before residents, residents before heads, logs and
-# stays, meetings before attendance), updates follow inserts, and deletes come
-# last, children before parents, so a household emptied by resident deletes
-# can itself be deleted. "attendance" stands for its three operations, which
-# are judged together in arrival order.
-APPLY_ORDER = (
-    "insert_accounts",
-    "update_accounts",
-    "deactivate_accounts",
-    "insert_households",
-    "insert_residents",
-    "update_households",
-    "update_residents",
-    "load_resident_log",
-    "load_stay_leave",
-    "insert_meetings",
-    "update_meetings",
-    "attendance",
-    "delete_meetings",
-    "delete_residents",
-    "delete_households",
-)
-
 FAMILY_STEPS = ("insert_households", "insert_residents", "update_households")
 
 # How many operations judge_all prepares at once.
 JUDGE_THREADS = 4
 
 
-def _touched(op_name: str) -> list[str]:
-    op = WRITE_OPS[op_name]
-    tables = [op.table]
-    if op_name == "delete_households":
-        tables.append("attendance")
-    elif op_name == "delete_meetings":
-        tables.append("attendance")
-    elif op_name == "delete_residents":
-        tables += ["resident_log", "stay_leave", "household"]
-    return tables
-
-
 def _step(reg: Register, name: str, requests: DataFrame | None, as_of=None):
     """Judge and apply one batch: (judged rows, the register after it)."""
-    if name == "attendance":
-        judged = cut_lineage(attendance.judge_in_order(reg, requests))
-        reg = attendance.apply_in_order(reg, judged)
-        return judged, reg.replace(attendance=cut_lineage(reg["attendance"]))
     judged = cut_lineage(judge(reg, name, requests, as_of=as_of)).withColumn("op", F.lit(name))
     reg = apply_judged(reg, name, judged)
-    reg = reg.replace(**{t: cut_lineage(reg[t]) for t in _touched(name)})
+    reg = reg.replace(**{t: cut_lineage(reg[t]) for t in [WRITE_OPS[name].table, *ALONG.get(name, [])]})
     return judged, reg.remember_ids(WRITE_OPS[name].table) if WRITE_OPS[name].kind == "insert" else reg
 
 
@@ -107,22 +66,13 @@ def new_family_registration(reg: Register, *, requests: DataFrame | None = None)
     return _all_outcomes(stages.values()).select("seq", "outcome", "id"), final
 
 
-def apply_change_requests(reg: Register, as_of, *, requests: DataFrame | None = None):
-    """Apply every write request of the log, one batch per stage in APPLY_ORDER.
+def apply_change_requests(reg: Register, *, requests: DataFrame | None = None, ops=WRITE_OPS):
+    """Apply the write requests of ``ops`` as if sent one at a time.
 
-    A household code that a delete set free can be used again by an insert that
-    arrived after the delete: such inserts are judged again at the end.
     Returns (outcomes (seq, op, outcome, id), the new register).
     """
-    stages, reg = run_chain(reg, APPLY_ORDER, as_of=as_of, requests=requests)
-    created, deleted = stages["insert_households"], stages["delete_households"]
-    freed = deleted.where(F.col("outcome") == "applied").groupBy(F.col("_cur_code").alias("household_code")).agg(F.min("seq").alias("_freed"))
-    late = created.where(F.col("outcome") == "duplicate_key").join(freed, "household_code").where(F.col("seq") > F.col("_freed"))
-    late = cut_lineage(late.select("seq"))
-    source = requests if requests is not None else reg.requests
-    again, reg = _step(reg, "insert_households", source.join(late, "seq", "left_semi"))
-    stages["insert_households"] = created.join(late, "seq", "left_anti")
-    return _all_outcomes([*stages.values(), again]), reg
+    done = cut_lineage(settle(reg, requests, ops))
+    return done.select("seq", "op", "outcome", F.col("new_id").alias("id")), apply_settled(reg, done)
 
 
 def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_ids: bool = True) -> DataFrame:

@@ -94,12 +94,14 @@ class Register:
     """The seven register tables (and optionally the request log) as DataFrames.
 
     A Register is an immutable value: change jobs return a new one.
-    ``last_ids`` holds the last id issued per table when a snapshot saved it.
+    ``last_ids`` holds the last id issued per table when a snapshot saved it,
+    ``stored`` where the tables lie that are still as a snapshot holds them.
     """
 
     tables: dict[str, DataFrame]
     requests: DataFrame | None = None
     last_ids: dict[str, int] = field(default_factory=dict)
+    stored: dict[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -109,13 +111,14 @@ class Register:
         return next(iter(self.tables.values())).sparkSession
 
     def replace(self, **tables: DataFrame) -> "Register":
-        return Register({**self.tables, **tables}, self.requests, dict(self.last_ids))
+        stored = {name: path for name, path in self.stored.items() if name not in tables}
+        return Register({**self.tables, **tables}, self.requests, dict(self.last_ids), stored)
 
     def with_requests(self, requests: DataFrame) -> "Register":
-        return Register(dict(self.tables), requests, dict(self.last_ids))
+        return Register(dict(self.tables), requests, dict(self.last_ids), dict(self.stored))
 
     def with_last_ids(self, **ids: int) -> "Register":
-        return Register(dict(self.tables), self.requests, {**self.last_ids, **ids})
+        return Register(dict(self.tables), self.requests, {**self.last_ids, **ids}, dict(self.stored))
 
     def remember_ids(self, *names: str) -> "Register":
         """Count the largest ids now in these tables as issued, so that a delete doesn't free them."""

@@ -1,11 +1,11 @@
 """Apply a stream of change requests to the register, micro-batch by micro-batch.
 
-The request log is read as a Structured Streaming file source. Each
-micro-batch holds the arriving requests of one write operation; it is judged
-against the current snapshot with the batch rules, its outcomes are written
-under their batch id, and the changed register is saved as the next
-snapshot. The register itself is the only state, so no state store or
-watermark is needed; a request is applied when it arrives.
+The request log is read as a Structured Streaming file source. The requests of
+a micro-batch are handled one after another in effect, starting from the current
+snapshot; their outcomes are written under their batch id, and the changed
+register is saved as the next snapshot. The register itself is the only state,
+so no state store or watermark is needed, and where micro-batches begin and end
+changes nothing as long as requests arrive in ``seq`` order.
 
 Exactly once:
 - a seq already judged in an earlier micro-batch is skipped (redelivery);
@@ -19,7 +19,6 @@ Exactly once:
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.ranking import released_after
-from wardbook.operators.changes import apply_judged, judge, outcomes
+from wardbook.operators.in_order import apply_settled, settle
 from wardbook.schema import REQUESTS_SCHEMA, WRITE_OPS
 from wardbook.session import configure
 from wardbook.sources import snapshot
@@ -43,29 +42,27 @@ def _earlier_outcomes(spark: SparkSession, outcomes_dir: str, batch_id: int) ->
     return done.where(F.col("batch_id") < batch_id).select("seq")
 
 
-def micro_batch_writer(op: str, register_root: str, outcomes_dir: str, as_of=None):
-    """The foreachBatch function that judges and applies one micro-batch."""
+def micro_batch_writer(op: str | None, register_root: str, outcomes_dir: str):
+    """The foreachBatch function that judges and applies one micro-batch of ``op`` requests, or of all writes."""
+    ops = [op] if op else list(WRITE_OPS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commit = snapshot.current_commit(spark, register_root)
         if commit is not None and commit["stream_batch"] is not None and commit["stream_batch"] >= batch_id:
             return
-        requests = batch.where(F.col("op") == op).dropDuplicates(["seq"])
+        requests = batch.where(F.col("op").isin(ops)).dropDuplicates(["seq"])
         earlier = _earlier_outcomes(spark, outcomes_dir, batch_id)
         if earlier is not None:
             requests = requests.join(earlier, "seq", "left_anti")
-        batch_time = as_of
-        if batch_time is None and WRITE_OPS[op].defaulted:
-            # With nothing new there is no row to fill, and any time will do.
-            batch_time = requests.agg(F.max("received_at")).first()[0] or datetime.now(timezone.utc)
         reg = snapshot.load_current(spark, register_root)
         judged_dir = os.path.join(outcomes_dir, "_judged", f"batch_id={batch_id}")
         with released_after():
-            judge(reg, op, requests, as_of=batch_time).write.mode("overwrite").parquet(judged_dir)
-        judged = spark.read.parquet(judged_dir)
-        outcomes(judged).write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
-        snapshot.save_tables(apply_judged(reg, op, judged), register_root, stream_batch=batch_id)
+            settle(reg, requests, ops).write.mode("overwrite").parquet(judged_dir)
+        done = spark.read.parquet(judged_dir)
+        outcomes = done.select("seq", "outcome", F.col("new_id").alias("id"))
+        outcomes.write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch_id={batch_id}"))
+        snapshot.save_tables(apply_settled(reg, done), register_root, stream_batch=batch_id)
 
     return apply_batch
 
@@ -73,18 +70,17 @@ def micro_batch_writer(op: str, register_root: str, outcomes_dir: str, as_of=Non
 def start_stream(
     spark: SparkSession,
     source: str,
-    op: str,
+    op: str | None,
     register_root: str,
     outcomes_dir: str,
     checkpoint_location: str,
     *,
-    as_of=None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start applying the ``op`` requests arriving as Parquet files under ``source``.
+    """Start applying the ``op`` requests, or all writes, that arrive as Parquet files under ``source``.
 
     ``register_root`` must hold a committed snapshot (see sources.snapshot).
     ``file_glob`` keeps only matching file names of the ``source`` folder.
@@ -97,11 +93,11 @@ def start_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).where(F.col("op") == op)
+    stream = reader.parquet(source).where(F.col("op").isin([op] if op else list(WRITE_OPS)))
     writer = (
-        stream.writeStream.foreachBatch(micro_batch_writer(op, register_root, outcomes_dir, as_of))
+        stream.writeStream.foreachBatch(micro_batch_writer(op, register_root, outcomes_dir))
         .option("checkpointLocation", checkpoint_location)
-        .queryName(f"stream_changes_{op}")
+        .queryName(f"stream_changes_{op or 'all'}")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

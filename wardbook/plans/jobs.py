@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.ranking import released_after
-from wardbook.operators import changes, checks, integrity, reads, replay
+from wardbook.operators import changes, checks, history, intake, integrity, people, reads, replay
 from wardbook.plans import weekly, workflows
 from wardbook.schema import REGISTER_TABLES, TABLES, WRITE_OPS
 from wardbook.session import configure, ensure_checkpoint_dir
@@ -348,6 +348,58 @@ def weekly_register_runs(spark, data_dir, root=None):
     return weekly.growth(spark, root)
 
 
+# --------------------------------------------- people, intake and history
+
+
+def duplicate_residents(spark, data_dir):
+    return people.duplicate_residents(register(spark, data_dir))
+
+
+def merge_duplicate_residents(spark, data_dir):
+    return people.merge_duplicate_residents(register(spark, data_dir))
+
+
+def import_register(spark, data_dir):
+    out, _ = intake.import_register(register(spark, data_dir))
+    return out
+
+
+def repair_register(spark, data_dir):
+    out, _ = intake.repair_register(register(spark, data_dir))
+    return out
+
+
+def resident_change_log(spark, data_dir):
+    return history.resident_change_log(register(spark, data_dir))
+
+
+def household_move_history(spark, data_dir):
+    return history.household_move_history(register(spark, data_dir))
+
+
+def resident_history(spark, data_dir):
+    return history.resident_history(register(spark, data_dir))
+
+
+def stay_leave_calendar(spark, data_dir):
+    return history.stay_leave_calendar(register(spark, data_dir))
+
+
+def stale_overwrites(spark, data_dir):
+    return history.stale_overwrites(register(spark, data_dir))
+
+
+def population_report(spark, data_dir, as_of="2026-12-01"):
+    return history.population_report(register(spark, data_dir), as_of)
+
+
+def register_change_feed(spark, data_dir):
+    """What the request log changes in the register, row by row."""
+    reg = register(spark, data_dir)
+    _, new = workflows.apply_change_requests(reg)
+    return history.change_feed(reg, new)
+
+
 # ---------------------------------------------------------------- exports
 
 
@@ -470,3 +522,44 @@ def run_apply_change_requests(spark: SparkSession, data_dir: str, out_root: str,
         out.write.mode("errorifexists").parquet(os.path.join(out_root, "outcomes"))
         snapshot.save_tables(final, root)
     return spark.read.parquet(os.path.join(out_root, "outcomes"))
+
+
+def run_import_register(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Load a raw register: write the rejected rows with their outcome, and save what was loaded."""
+    out, loaded = intake.import_register(register(spark, data_dir))
+    out.where("outcome NOT IN ('loaded', 'head_cleared')").write.mode("errorifexists").parquet(os.path.join(out_root, "rejected"))
+    return snapshot.save_tables(loaded, os.path.join(out_root, "register"))
+
+
+def run_repair_register(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Save the register with mistyped values corrected, and write what was found."""
+    out, fixed = intake.repair_register(register(spark, data_dir))
+    out.write.mode("errorifexists").parquet(os.path.join(out_root, "corrections"))
+    return snapshot.save_tables(fixed, os.path.join(out_root, "register"))
+
+
+def run_merge_duplicate_residents(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Save the register with one entry per person, and write into which entry each removed one was merged."""
+    merged, kept = people.merge_residents(register(spark, data_dir))
+    kept.where("id <> kept_id").write.mode("errorifexists").parquet(os.path.join(out_root, "merged"))
+    return snapshot.save_tables(merged, os.path.join(out_root, "register"))
+
+
+def run_resident_change_log(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Save the register with a log entry for every field that the resident updates change."""
+    reg = register(spark, data_dir)
+    return snapshot.save_tables(history.log_changes(reg, history.resident_change_log(reg)), os.path.join(out_root, "register"))
+
+
+def run_register_change_feed(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Write the changed rows' keys, and per table the new content of those inserted or updated."""
+    reg = register(spark, data_dir)
+    _, new = workflows.apply_change_requests(reg)
+    folder = os.path.join(out_root, "changes")
+    history.change_feed(reg, new).write.mode("errorifexists").parquet(folder)
+    feed = spark.read.parquet(folder)
+    for table in REGISTER_TABLES:
+        keys = feed.where((F.col("table_name") == table) & (F.col("change") != "deleted")).select("row_key")
+        rows = new[table].withColumn("row_key", checks.row_key(table)).join(keys, "row_key", "left_semi").distinct()
+        rows.drop("row_key").write.mode("errorifexists").parquet(os.path.join(out_root, table))
+    return feed

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import data_dir, edge_register
 from wardbook.operators.changes import judge, outcomes
+from wardbook.operators import reads
 from wardbook.plans import jobs, workflows
 from wardbook.schema import WRITE_OPS
 from wardbook.sources import snapshot
@@ -64,3 +65,17 @@ def test_audit_and_quarantine_are_written(spark, scratch):
     summary = jobs.outcome_summary(spark, folder)
     rejected = summary.where("outcome <> 'applied'").agg(F.sum("requests")).first()[0]
     assert rejected == quarantined.count()
+
+
+def test_few_keys_never_make_a_large_table_shuffle(spark):
+    """Requested keys are stored first, so that their size is known when the lookup is planned."""
+    reg = load_register(spark, data_dir("sf0.01"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # less than any table
+    try:
+        for look_up in (reads.resident_by_id, reads.residents_by_household, reads.household_by_id, reads.household_by_code):
+            plan = look_up(reg)._jdf.queryExecution().sparkPlan().toString()
+            semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+            assert semi and all("BroadcastHashJoin" in line for line in semi)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

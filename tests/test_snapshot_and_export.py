@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import data_dir, edge_register
+from wardbook.plans import workflows
 from wardbook.schema import REGISTER_TABLES
 from wardbook.sources import export, snapshot
 from wardbook.sources.tables import SchemaMismatch, load_register, load_table
@@ -42,6 +43,18 @@ def test_new_snapshot_leaves_previous_readable(spark, scratch):
     assert snapshot.load_current(spark, root).last_ids["resident"] == 5
 
 
+def test_versions_share_tables_that_did_not_change(spark, scratch):
+    """Requests made up for the test: only attendance is written again."""
+    root = os.path.join(scratch, "register")
+    snapshot.save_tables(edge_register(spark), root)
+    reg = edge_register(spark, [("insert_attendance", {"meeting_id": 2, "household_id": "HK003", "attended": True})])
+    _, new = workflows.apply_change_requests(snapshot.load_current(spark, root).with_requests(reg.requests))
+    counts = {r["table_name"]: r["rows"] for r in snapshot.save_tables(new, root).collect()}
+    assert os.listdir(snapshot.current_commit(spark, root)["folder"]) == ["attendance.parquet"]
+    assert (counts["attendance"], counts["resident"]) == (4, 5)
+    assert snapshot.load_current(spark, root)["resident"].count() == 5
+
+
 def test_missing_or_mistyped_column_fails_the_load(spark, scratch):
     reg = edge_register(spark)
     bad = os.path.join(scratch, "bad")

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from fixtures import data_dir
-from wardbook.operators.changes import apply_judged, judge, outcomes
-from wardbook.plans import jobs
+from wardbook.plans import jobs, workflows
+from wardbook.schema import TABLES, WRITE_OPS
 from wardbook.sources import snapshot
 from wardbook.sources.tables import load_register
 from wardbook.streaming import changes as streaming
@@ -36,8 +36,8 @@ def _run(spark, source, root, op):
     query.awaitTermination()
 
 
-@pytest.mark.parametrize("op,table", [("insert_residents", "resident"), ("update_attendance", "attendance")])
-def test_stream_matches_batch_and_survives_restart(spark, scratch, op, table):
+@pytest.mark.parametrize("op", ["insert_residents", "load_resident_log", None])
+def test_stream_matches_batch_and_survives_restart(spark, scratch, op):
     folder = data_dir("sf0.001")
     reg = load_register(spark, folder)
     root = os.path.join(scratch, "stream")
@@ -52,14 +52,14 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch, op, table):
     _run(spark, source, root, op)
 
     got = {tuple(r) for r in streaming.stream_outcomes(spark, os.path.join(root, "outcomes")).collect()}
-    judged = judge(reg, op)
-    expected = {tuple(r) for r in outcomes(judged).collect()}
-    assert got == expected
-    assert len(got) == reg.requests.where(f"op = '{op}'").select("seq").distinct().count()
+    ops = [op] if op else list(WRITE_OPS)
+    outcomes, batch_final = workflows.apply_change_requests(reg, ops=ops)
+    assert got == {tuple(r) for r in outcomes.select("seq", "outcome", "id").collect()}
+    assert len(got) == reg.requests.where(reg.requests["op"].isin(ops)).select("seq").distinct().count()
 
     final = snapshot.load_current(spark, os.path.join(root, "register"))
-    batch_final = apply_judged(reg, op, judged)
-    assert sorted(map(tuple, final[table].collect()), key=repr) == sorted(map(tuple, batch_final[table].collect()), key=repr)
+    for table in TABLES:
+        assert sorted(map(tuple, final[table].collect()), key=repr) == sorted(map(tuple, batch_final[table].collect()), key=repr)
 
     # Replaying a batch whose snapshot is committed changes nothing.
     version = snapshot.current_commit(spark, os.path.join(root, "register"))["version"]
@@ -90,8 +90,8 @@ def test_the_log_can_be_a_folder(spark, scratch):
         if name != "register_requests.parquet":
             os.symlink(os.path.join(source, name), os.path.join(scratch, name))
     spark.read.parquet(f"{source}/register_requests.parquet").repartition(3).write.parquet(f"{scratch}/register_requests.parquet")
-    expected = {tuple(r) for r in jobs.stream_changes(spark, source).collect()}
-    assert expected and {tuple(r) for r in jobs.stream_changes(spark, scratch).collect()} == expected
+    expected = {tuple(r) for r in jobs.stream_changes(spark, source, "insert_attendance").collect()}
+    assert expected and {tuple(r) for r in jobs.stream_changes(spark, scratch, "insert_attendance").collect()} == expected
 
 
 @pytest.mark.parametrize("op", ["load_resident_log", "load_stay_leave"])

@@ -16,6 +16,7 @@ plans, so they are computed once and stored (see ``materialize``). The order mus
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -54,6 +55,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def stored(df: DataFrame, by: str | None = None) -> DataFrame:
+    """Write ``df`` as a table of its own below the checkpoint folder, and read it back.
+
+    Plans made from it know its true size, so a small one is broadcast to a
+    large table instead of shuffling both. ``by`` names a column whose values
+    get folders of their own, so that filters on it read nothing else. Without a
+    checkpoint folder ``df`` is returned unchanged.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return df
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def released_after():
     """Unpersist, on leaving the block, what ``materialize`` kept inside it.

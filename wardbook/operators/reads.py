@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.ranking import ordinal
+from wardbook.functions.ranking import ordinal, stored
 from wardbook.functions.values import JsonValue, body_map, id_target
 from wardbook.schema import TABLES, WRITE_OPS
 from wardbook.sources.requests import parse_requests, requests_of
@@ -69,6 +69,8 @@ def write_ids(reg: Register, op: str) -> DataFrame:
 
 
 def _semi(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``table`` with one of the keys, which are stored first: few keys never make the table shuffle."""
+    keys = stored(keys)
     return table.join(keys, table[column] == keys["key"], "left_semi")
 
 
@@ -135,6 +137,13 @@ def with_head_name(households: DataFrame, residents: DataFrame) -> DataFrame:
     return joined.select(*[households[c] for c in HOUSEHOLD_COLUMNS], "head_name")
 
 
+def _named(households: DataFrame, residents: DataFrame) -> DataFrame:
+    """Some households with their heads' names, from those residents alone that head one."""
+    households = stored(households)
+    heads = households.select(F.col("head_id").alias("id")).where("id IS NOT NULL").distinct()
+    return with_head_name(households, residents.join(heads, "id", "left_semi"))
+
+
 def households_with_head(reg: Register) -> DataFrame:
     """Every household with its head's name and its position in household-code order.
 
@@ -148,13 +157,13 @@ def households_with_head(reg: Register) -> DataFrame:
 def household_by_id(reg: Register, keys: DataFrame | None = None) -> DataFrame:
     """Requested households by id, with their head's name."""
     keys = keys if keys is not None else read_id_targets(reg, "household_by_id")
-    return with_head_name(_semi(reg["household"], "id", keys), reg["resident"])
+    return _named(_semi(reg["household"], "id", keys), reg["resident"])
 
 
 def household_by_code(reg: Register, keys: DataFrame | None = None) -> DataFrame:
     """Requested households by exact code, with their head's name."""
     keys = keys if keys is not None else read_targets(reg, "household_by_code")
-    return with_head_name(_semi(reg["household"], "household_code", keys), reg["resident"])
+    return _named(_semi(reg["household"], "household_code", keys), reg["resident"])
 
 
 # ----------------------------------------------------------------- rosters

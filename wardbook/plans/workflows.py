@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.ranking import stored
 from wardbook.functions.values import id_target
 from wardbook.operators.changes import apply_judged, judge
 from wardbook.operators.in_order import ALONG, apply_settled, settle
 from wardbook.schema import READ_OPS, WRITE_OPS
 from wardbook.session import cut_lineage
-from wardbook.sources.requests import read_requests
+from wardbook.sources.requests import read_requests, write_requests
 from wardbook.sources.tables import Register
 
 FAMILY_STEPS = ("insert_households", "insert_residents", "update_households")
@@ -78,10 +79,13 @@ def apply_change_requests(reg: Register, *, requests: DataFrame | None = None, o
 def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_ids: bool = True) -> DataFrame:
     """Every write request judged by its operation's rules against ``reg``, each op as one batch.
 
+    The log is read and freed of repeated requests once, and stored by operation.
     Returns (seq, op, outcome, id, body).
     """
+    log = stored(write_requests(requests if requests is not None else reg.requests), by="op")
+
     def one(name):
-        judged = judge(reg, name, requests, as_of=as_of, with_ids=with_ids)
+        judged = judge(reg, name, log, as_of=as_of, with_ids=with_ids)
         new_id = F.col("new_id") if "new_id" in judged.columns else F.lit(None).cast("bigint")
         return judged.select("seq", F.lit(name).alias("op"), "outcome", new_id.alias("id"), "body")
 

@@ -65,23 +65,16 @@ def load_table(
     folder: str | None = None,
     *,
     path: str | None = None,
-    jdbc_url: str | None = None,
-    jdbc_table: str | None = None,
-    jdbc_properties: dict | None = None,
 ) -> DataFrame:
     """Read one register table with its declared column names and types.
 
     The source is a Parquet file or folder (``folder``/<name>.parquet, or an
-    explicit ``path``), or a database table over JDBC. The stored schema is
-    checked against the declaration; nothing is inferred, trimmed or dropped.
+    explicit ``path``). The stored schema is checked against the declaration;
+    nothing is inferred, trimmed or dropped. For database tables see
+    ``sources.database``.
     """
     schema = REQUESTS_SCHEMA if name == "register_requests" else TABLES[name].schema
-    if jdbc_url:
-        raw = spark.read.jdbc(jdbc_url, jdbc_table or name, properties=jdbc_properties or {})
-    else:
-        source = path or table_path(folder, name)
-        raw = spark.read.parquet(source)
-    return conform(raw, schema, name)
+    return conform(spark.read.parquet(path or table_path(folder, name)), schema, name)
 
 
 def load_requests(spark: SparkSession, folder: str, *, path: str | None = None) -> DataFrame:

@@ -51,13 +51,17 @@ def made_up_log(seed: int, n: int) -> list:
     return items
 
 
+def made_up_register(spark, seed: int, n: int):
+    """A small register with such a log, and the same rows for the model."""
+    reg = edge_register(spark, made_up_log(seed, n))
+    tables = {name: [dict(zip(TABLES[name].column_names, _full(name, r))) for r in rows] for name, rows in EDGE_ROWS.items()}
+    tables["register_requests"] = [r.asDict() for r in reg.requests.collect()]
+    return reg, tables
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_requests_that_fight_over_few_keys(spark, seed):
-    items = made_up_log(seed, 150)
-    reg = edge_register(spark, items)
-    tables = {name: [dict(zip(TABLES[name].column_names, _full(name, r))) for r in rows] for name, rows in EDGE_ROWS.items()}
-    tables["register_requests"] = [{**r.asDict()} for r in reg.requests.collect()]
-    check(reg, tables)
+    check(*made_up_register(spark, seed, 150))
 
 
 def test_stretches_of_the_log_are_joined(spark, monkeypatch):

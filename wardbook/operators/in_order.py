@@ -115,7 +115,7 @@ def _before(rows: DataFrame) -> DataFrame:
     return found.select("at", "asks", "cell", n.alias("n"), F.coalesce("_last", "_state").alias("state"))
 
 
-def _facts(reg: Register, requests: DataFrame) -> DataFrame:
+def first_facts(reg: Register, requests: DataFrame) -> DataFrame:
     """What the cells that requests ask hold at first: (cell, n, state)."""
 
     def holds(table: str, *effects: str) -> DataFrame:
@@ -129,20 +129,20 @@ def _facts(reg: Register, requests: DataFrame) -> DataFrame:
         holds("meeting", _leave(MEETING, "id", True)),
         holds("attendance", _leave(PAIR, pair, True)),
     ]
-    asked = requests.select(F.explode(F.array(*[F.expr(_asked_cell(name)) for name in ASKED[:-1]])).alias("cell"))
+    asked = requests.select(F.explode(F.array(*[F.expr(asked_cell(name)) for name in ASKED[:-1]])).alias("cell"))
     written = requests.select(F.expr(_cell(MEMBERS, "v['household_code']")).alias("cell"))  # a household's later codes
     wanted = asked.union(written).where(F.col("cell").isNotNull()).distinct()
     rows = reduce(DataFrame.union, found).join(wanted, "cell", "left_semi")
     return rows.groupBy("cell").agg(F.sum("n").alias("n"), F.max("state").alias("state"))
 
 
-def _asked_cell(name: str) -> str:
+def asked_cell(name: str) -> str:
     if name == "rank":  # how many rows were added to the table before
         return _by_op({op: f"'#{WRITE_OPS[op].table}'" for op in WITH_ID})
     return _by_op({op: cells[name] for op, cells in QUESTIONS.items() if name in cells})
 
 
-def _outcome() -> Column:
+def outcome_by_answers() -> Column:
     """The outcome of a request from the answers to its questions."""
     there = F.coalesce("own.state.there", F.lit(False))
     since = F.coalesce("own.state.at", F.lit(START))
@@ -209,10 +209,10 @@ def _round(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """New outcomes of all requests, given those of the last round."""
     columns = requests.columns
     effects = F.expr(_by_op({op: f"array({', '.join(left)})" for op, left in EFFECTS.items()}))
-    added = F.expr(f"struct({_asked_cell('rank')} AS cell, 1 AS n, CAST(NULL AS {STATE}) AS state)")
+    added = F.expr(f"struct({asked_cell('rank')} AS cell, 1 AS n, CAST(NULL AS {STATE}) AS state)")
     applied = requests.where(F.col("outcome") == "applied")
     left = applied.select("at", F.explode(F.concat(F.coalesce(effects, F.array().cast(f"array<struct<cell:string,n:int,state:{STATE}>>")), F.array(added))).alias("e"))
-    asked = F.array(*[F.struct(F.lit(name).alias("asks"), F.expr(_asked_cell(name)).alias("cell")) for name in ASKED])
+    asked = F.array(*[F.struct(F.lit(name).alias("asks"), F.expr(asked_cell(name)).alias("cell")) for name in ASKED])
     questions = requests.select("at", F.explode(asked).alias("q"))
     none = F.lit(None).cast("string").alias("asks")
     rows = (
@@ -222,7 +222,7 @@ def _round(requests: DataFrame, facts: DataFrame) -> DataFrame:
         .where(F.col("cell").isNotNull())
     )
     answers = _before(rows).groupBy("at").agg(*[F.max(F.when(F.col("asks") == name, F.struct("n", "state"))).alias(name) for name in ASKED])
-    found = requests.join(answers, "at", "left").withColumn("_outcome", _outcome())
+    found = requests.join(answers, "at", "left").withColumn("_outcome", outcome_by_answers())
     is_home = F.col("op").isin("update_households")
     new = {
         "outcome": F.col("_outcome"),
@@ -239,6 +239,15 @@ def _round(requests: DataFrame, facts: DataFrame) -> DataFrame:
     return found
 
 
+def with_codes(reg: Register, requests: DataFrame) -> DataFrame:
+    """Requests with ``code``: what the household that they name by id is called in the register."""
+    target = F.when(F.col("op").isin("update_households", "delete_households"), F.col("v")["id"])
+    requests = requests.withColumn("_target", target)
+    homes = reg["household"].select(F.col("id").cast("string").alias("_id"), "household_code")
+    homes = homes.join(requests.select(F.col("_target").alias("_id")).distinct(), "_id", "left_semi").groupBy("_id").agg(F.max("household_code").alias("code"))
+    return requests.join(homes, F.col("_target") == homes["_id"], "left").drop("_target", "_id")
+
+
 def settle(reg: Register, requests: DataFrame | None = None, ops: Iterable[str] = WRITE_OPS) -> DataFrame:
     """Every write request of ``ops`` with its outcome, as if all were sent one at a time in ``seq`` order.
 
@@ -250,18 +259,14 @@ def settle(reg: Register, requests: DataFrame | None = None, ops: Iterable[str]
     read = ordinal(read_bodies(requests if requests is not None else reg.requests, ops), ["seq"], name="at")
     read = materialize(read)
     first_id = F.element_at(F.create_map(*[x for op in WITH_ID for x in (F.lit(op), F.lit(reg.last_ids.get(WRITE_OPS[op].table, 0)).cast("long"))]), F.col("op"))
-    homes = reg["household"].select(F.col("id").cast("string").alias("_id"), "household_code")
-    asked = read.where(F.col("early").isNull() & F.col("op").isin("update_households", "delete_households")).select(F.col("v")["id"].alias("_id")).distinct()
-    homes = homes.join(asked, "_id", "left_semi").groupBy("_id").agg(F.max("household_code").alias("code"))
-    target = F.when(F.col("op").isin("update_households", "delete_households"), F.col("v")["id"])
     state = (
-        read.where(F.col("early").isNull()).withColumn("_target", target).join(homes, F.col("_target") == homes["_id"], "left")
+        with_codes(reg, read.where(F.col("early").isNull()))
         .select("at", "op", "v", "late", first_id.alias("first_id"), F.when(F.col("late").isNull(), "applied").otherwise(F.col("late")).alias("outcome"),
                 F.lit(None).cast("long").alias("new_id"), "code", F.lit(None).cast("string").alias("number"), F.lit(START).cast("long").alias("since"),
                 F.lit(False).alias("attended"), F.lit(False).alias("asks_attendance"), F.lit(True).alias("changed"))
     )
     state = materialize(state)
-    facts = materialize(_facts(reg, state))
+    facts = materialize(first_facts(reg, state))
     while True:
         state = materialize(_round(state, facts))
         changed, asking, attended = state.agg(F.max("changed"), F.max("asks_attendance"), F.max("attended")).first()

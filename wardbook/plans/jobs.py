@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.ranking import released_after
-from wardbook.operators import changes, checks, history, intake, integrity, people, reads, replay
+from wardbook.operators import batches, changes, checks, history, intake, integrity, people, reads, replay
 from wardbook.plans import weekly, workflows
 from wardbook.schema import REGISTER_TABLES, TABLES, WRITE_OPS
 from wardbook.session import configure, ensure_checkpoint_dir
@@ -227,11 +227,9 @@ def _outcomes(spark, data_dir, op, as_of=None) -> DataFrame:
     return changes.request_outcomes(reg, op, as_of=as_of)
 
 
-def request_outcomes(spark, data_dir, as_of=None):
+def request_outcomes(spark, data_dir):
     """One outcome for every write request; each operation's requests are one batch."""
-    reg = register(spark, data_dir)
-    judged = workflows.judge_all(reg, as_of if as_of is not None else batch_time(reg))
-    return judged.select("seq", "outcome", "id")
+    return batches.judge_all(register(spark, data_dir)).select("seq", "outcome", "id")
 
 
 def insert_accounts(spark, data_dir):
@@ -317,14 +315,12 @@ def new_family_registration(spark, data_dir):
     return out
 
 
-def request_quarantine(spark, data_dir, as_of=None):
-    reg = register(spark, data_dir)
-    return workflows.request_quarantine(reg, as_of if as_of is not None else batch_time(reg))
+def request_quarantine(spark, data_dir):
+    return workflows.request_quarantine(register(spark, data_dir))
 
 
-def outcome_summary(spark, data_dir, as_of=None):
-    reg = register(spark, data_dir)
-    return workflows.outcome_summary(reg, as_of if as_of is not None else batch_time(reg))
+def outcome_summary(spark, data_dir):
+    return workflows.outcome_summary(register(spark, data_dir))
 
 
 def apply_change_requests(spark, data_dir):
@@ -499,8 +495,8 @@ def run_integrity_audit(spark: SparkSession, data_dir: str, folder: str) -> Data
     return checks.audit_summary(spark.read.parquet(folder))
 
 
-def run_request_quarantine(spark: SparkSession, data_dir: str, folder: str, as_of=None) -> DataFrame:
-    request_quarantine(spark, data_dir, as_of).write.mode("errorifexists").parquet(folder)
+def run_request_quarantine(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    request_quarantine(spark, data_dir).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -8,26 +8,22 @@ never recomputes earlier stages and its plan stays small.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.ranking import stored
 from wardbook.functions.values import id_target
+from wardbook.operators.batches import judge_all
 from wardbook.operators.changes import apply_judged, judge
 from wardbook.operators.in_order import ALONG, apply_settled, settle
 from wardbook.schema import READ_OPS, WRITE_OPS
 from wardbook.session import cut_lineage
-from wardbook.sources.requests import read_requests, write_requests
+from wardbook.sources.requests import read_requests
 from wardbook.sources.tables import Register
 
 FAMILY_STEPS = ("insert_households", "insert_residents", "update_households")
 
-# How many operations judge_all prepares at once.
-JUDGE_THREADS = 4
-
 
 def _step(reg: Register, name: str, requests: DataFrame | None, as_of=None):
     """Judge and apply one batch: (judged rows, the register after it)."""
@@ -76,35 +72,15 @@ def apply_change_requests(reg: Register, *, requests: DataFrame | None = None, o
     return done.select("seq", "op", "outcome", F.col("new_id").alias("id")), apply_settled(reg, done)
 
 
-def judge_all(reg: Register, as_of, *, requests: DataFrame | None = None, with_ids: bool = True) -> DataFrame:
-    """Every write request judged by its operation's rules against ``reg``, each op as one batch.
-
-    The log is read and freed of repeated requests once, and stored by operation.
-    Returns (seq, op, outcome, id, body).
-    """
-    log = stored(write_requests(requests if requests is not None else reg.requests), by="op")
-
-    def one(name):
-        judged = judge(reg, name, log, as_of=as_of, with_ids=with_ids)
-        new_id = F.col("new_id") if "new_id" in judged.columns else F.lit(None).cast("bigint")
-        return judged.select("seq", F.lit(name).alias("op"), "outcome", new_id.alias("id"), "body")
-
-    # The operations are independent batches; building them side by side lets
-    # the small jobs each one starts (storing its parsed batch) run together.
-    with ThreadPoolExecutor(max_workers=JUDGE_THREADS) as pool:
-        parts = list(pool.map(one, WRITE_OPS))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def request_quarantine(reg: Register, as_of, *, requests: DataFrame | None = None) -> DataFrame:
+def request_quarantine(reg: Register, *, requests: DataFrame | None = None) -> DataFrame:
     """Every rejected write request with its reason: (seq, op, outcome, body)."""
-    judged = judge_all(reg, as_of, requests=requests, with_ids=False)
+    judged = judge_all(reg, requests, with_ids=False)
     return judged.where(F.col("outcome") != "applied").select("seq", "op", "outcome", "body")
 
 
-def outcome_summary(reg: Register, as_of, *, requests: DataFrame | None = None) -> DataFrame:
+def outcome_summary(reg: Register, *, requests: DataFrame | None = None) -> DataFrame:
     """Write requests per operation and outcome: (op, outcome, requests)."""
-    judged = judge_all(reg, as_of, requests=requests, with_ids=False)
+    judged = judge_all(reg, requests, with_ids=False)
     return judged.groupBy("op", "outcome").agg(F.count(F.lit(1)).alias("requests"))
 
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardbook.schema import REGISTER_TABLES, REQUESTS_SCHEMA, TABLES
+from wardbook.schema import REQUESTS_SCHEMA, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -82,7 +81,20 @@ def load_requests(spark: SparkSession, folder: str, *, path: str | None = None)
     return load_table(spark, "register_requests", folder, path=path)
 
 
-@dataclass
+class Tables(dict):
+    """Tables by name; those not yet known are loaded when they are first asked for."""
+
+    def __init__(self, known: dict[str, DataFrame], load: Callable[[str], DataFrame] | None = None):
+        super().__init__(known)
+        self.load = load or getattr(known, "load", None)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if self.load is None:
+            raise KeyError(name)
+        self[name] = self.load(name)
+        return self[name]
+
+
 class Register:
     """The seven register tables (and optionally the request log) as DataFrames.
 
@@ -91,27 +103,34 @@ class Register:
     ``stored`` where the tables lie that are still as a snapshot holds them.
     """
 
-    tables: dict[str, DataFrame]
-    requests: DataFrame | None = None
-    last_ids: dict[str, int] = field(default_factory=dict)
-    stored: dict[str, str] = field(default_factory=dict)
+    def __init__(self, tables: dict[str, DataFrame], requests: DataFrame | None = None, last_ids: dict[str, int] | None = None, stored: dict[str, str] | None = None):
+        self.tables = Tables(tables)
+        if requests is not None:
+            self.tables["register_requests"] = requests
+        self.last_ids = dict(last_ids or {})
+        self.stored = dict(stored or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    @property
+    def requests(self) -> DataFrame:
+        return self.tables["register_requests"]
+
     @property
     def spark(self) -> SparkSession:
-        return next(iter(self.tables.values())).sparkSession
+        return next((df.sparkSession for df in self.tables.values()), None) or SparkSession.active()
 
     def replace(self, **tables: DataFrame) -> "Register":
-        stored = {name: path for name, path in self.stored.items() if name not in tables}
-        return Register({**self.tables, **tables}, self.requests, dict(self.last_ids), stored)
+        new = Register(self.tables, None, self.last_ids, {name: path for name, path in self.stored.items() if name not in tables})
+        new.tables.update(tables)
+        return new
 
     def with_requests(self, requests: DataFrame) -> "Register":
-        return Register(dict(self.tables), requests, dict(self.last_ids), dict(self.stored))
+        return Register(self.tables, requests, self.last_ids, self.stored)
 
     def with_last_ids(self, **ids: int) -> "Register":
-        return Register(dict(self.tables), self.requests, {**self.last_ids, **ids}, dict(self.stored))
+        return Register(self.tables, None, {**self.last_ids, **ids}, self.stored)
 
     def remember_ids(self, *names: str) -> "Register":
         """Count the largest ids now in these tables as issued, so that a delete doesn't free them."""
@@ -122,18 +141,10 @@ class Register:
         return self.with_last_ids(**{n: max(v, self.last_ids.get(n) or 0) for n, v in largest.items()})
 
 
-def load_register(spark: SparkSession, folder: str, *, with_requests: bool = True) -> Register:
-    """Load the seven register tables from ``folder``, plus the request log if present.
+def load_register(spark: SparkSession, folder: str) -> Register:
+    """The register and the request log in ``folder``, which holds one <table>.parquet for each.
 
-    ``folder`` holds one <table>.parquet per table. A saved snapshot root (see
+    Every table is opened when it is first used. A saved snapshot root (see
     sources.snapshot) can be read with snapshot.load_current instead.
     """
-    tables = {name: load_table(spark, name, folder) for name in REGISTER_TABLES}
-    requests = None
-    if with_requests:
-        try:
-            requests = load_requests(spark, folder)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-    return Register(tables, requests)
+    return Register(Tables({}, lambda name: load_table(spark, name, folder)))

@@ -66,7 +66,7 @@ def test_requests_that_fight_over_few_keys(spark, seed):
 
 def test_stretches_of_the_log_are_joined(spark, monkeypatch):
     monkeypatch.setattr(in_order, "STRETCH", 7)
-    test_requests_that_fight_over_few_keys(spark, 4)
+    check(*made_up_register(spark, 1, 80))
 
 
 def test_no_requests(spark):

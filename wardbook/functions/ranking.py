@@ -60,12 +60,12 @@ def stored(df: DataFrame, by: str | None = None) -> DataFrame:
 
     Plans made from it know its true size, so a small one is broadcast to a
     large table instead of shuffling both. ``by`` names a column whose values
-    get folders of their own, so that filters on it read nothing else. Without a
-    checkpoint folder ``df`` is returned unchanged.
+    get folders of their own, so that filters on it read nothing else. The files stay
+    until that folder is cleaned. Without one, this is ``materialize``.
     """
     folder = checkpoint_dir(df.sparkSession)
     if not folder:
-        return df
+        return materialize(df)
     path = f"{folder}/table-{uuid.uuid4().hex}"
     (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

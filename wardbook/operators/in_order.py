@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.ranking import materialize, ordinal
+from wardbook.functions.ranking import materialize, ordinal, stored
 from wardbook.schema import REGISTER_TABLES, TABLES, WRITE_OPS
 from wardbook.sources.bodies import read_bodies
 from wardbook.sources.tables import Register
@@ -267,8 +268,10 @@ def settle(reg: Register, requests: DataFrame | None = None, ops: Iterable[str]
     )
     state = materialize(state)
     facts = materialize(first_facts(reg, state))
-    while True:
-        state = materialize(_round(state, facts))
+    for number in count(1):
+        # Checkpoints keep size estimates, which multiply with every round; reading a stored table starts anew.
+        keep = materialize if number % 4 else stored
+        state = keep(_round(state, facts))
         changed, asking, attended = state.agg(F.max("changed"), F.max("asks_attendance"), F.max("attended")).first()
         if asking or attended:
             used = _attended_codes(reg, state).withColumn("_used", F.lit(True)) if asking else None

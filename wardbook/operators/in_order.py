@@ -7,11 +7,16 @@ some cells what they hold just before it, and leaves something in others if it
 is applied.
 
 The outcomes are found in rounds. Each round takes the outcomes of the last one
-for granted, answers all questions of all requests with running totals per
-cell, and derives new outcomes. A request depends only on earlier ones, so after
-each round at least one more request is right for good, and all are right when a
-round changes nothing. Usually few requests touch the same cells in a way that
-matters, and a handful of rounds suffices.
+for granted, answers the questions of requests with running totals per cell, and
+derives new outcomes. A request depends only on earlier ones, so after each
+round at least one more request is right for good, and all are right when a
+round changes nothing.
+
+Only the first round judges the whole log. Later ones judge the requests that
+the last round changed, and those that ask a cell after a changed request left
+something else in it. All others would get the same answers again. A long chain
+of requests that decide about each other therefore takes many rounds, but small
+ones.
 
 No cell's rows have to meet in one task: running totals are taken over short
 stretches of the log, and totals of whole stretches are added.
@@ -206,24 +211,39 @@ def _attended_codes(reg: Register, requests: DataFrame) -> DataFrame:
     return _before(both).where(F.col("n") > 0).select("at")
 
 
-def _round(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """New outcomes of all requests, given those of the last round."""
-    columns = requests.columns
-    effects = F.expr(_by_op({op: f"array({', '.join(left)})" for op, left in EFFECTS.items()}))
+def _effects() -> Column:
+    """What a request leaves in cells if it is applied; null otherwise."""
+    known = F.expr(_by_op({op: f"array({', '.join(left)})" for op, left in EFFECTS.items()}))
     added = F.expr(f"struct({asked_cell('rank')} AS cell, 1 AS n, CAST(NULL AS {STATE}) AS state)")
-    applied = requests.where(F.col("outcome") == "applied")
-    left = applied.select("at", F.explode(F.concat(F.coalesce(effects, F.array().cast(f"array<struct<cell:string,n:int,state:{STATE}>>")), F.array(added))).alias("e"))
+    none = F.array().cast(f"array<struct<cell:string,n:int,state:{STATE}>>")
+    return F.when(F.col("outcome") == "applied", F.concat(F.coalesce(known, none), F.array(added)))
+
+
+def _touched() -> Column:
+    return F.coalesce(F.transform(_effects(), lambda e: e["cell"]), F.array().cast("array<string>"))
+
+
+def _questions(requests: DataFrame) -> DataFrame:
+    """(at, asks, cell) for every cell that the requests ask."""
     asked = F.array(*[F.struct(F.lit(name).alias("asks"), F.expr(asked_cell(name)).alias("cell")) for name in ASKED])
-    questions = requests.select("at", F.explode(asked).alias("q"))
+    return requests.select("at", F.explode(asked).alias("q")).select("at", "q.asks", "q.cell").where(F.col("cell").isNotNull())
+
+
+def _judge(some: DataFrame, requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """New outcomes of ``some`` requests, given the present ones of all ``requests``.
+
+    ``changed`` tells which differ from before, and ``touched`` lists the cells
+    in which those leave something else now.
+    """
+    questions = _questions(some)
+    left = requests.select("at", F.explode(_effects()).alias("e"))
     none = F.lit(None).cast("string").alias("asks")
-    rows = (
-        facts.select("cell", "n", "state", F.lit(START).cast("long").alias("at"), none)
-        .union(left.select("e.cell", "e.n", "e.state", "at", none))
-        .union(questions.select("q.cell", F.lit(0), F.lit(None).cast(STATE), "at", "q.asks"))
-        .where(F.col("cell").isNotNull())
-    )
+    known = facts.select("cell", "n", "state", F.lit(START).cast("long").alias("at"), none).union(left.select("e.cell", "e.n", "e.state", "at", none))
+    if some is not requests:
+        known = known.join(questions.select("cell").distinct(), "cell", "left_semi")
+    rows = known.where(F.col("cell").isNotNull()).union(questions.select("cell", F.lit(0), F.lit(None).cast(STATE), "at", "asks"))
     answers = _before(rows).groupBy("at").agg(*[F.max(F.when(F.col("asks") == name, F.struct("n", "state"))).alias(name) for name in ASKED])
-    found = requests.join(answers, "at", "left").withColumn("_outcome", outcome_by_answers())
+    found = some.withColumn("touched", _touched()).join(answers, "at", "left").withColumn("_outcome", outcome_by_answers())
     is_home = F.col("op").isin("update_households")
     new = {
         "outcome": F.col("_outcome"),
@@ -236,8 +256,30 @@ def _round(requests: DataFrame, facts: DataFrame) -> DataFrame:
     # Only an update that could otherwise change its household's code needs to know of attendance.
     asks = is_home & F.col("_outcome").isin("applied", "still_referenced", "missing_parent") & (F.col("own.state.code") != F.col("v")["household_code"])
     asks = F.coalesce(asks & (F.coalesce("users.n", F.lit(0)) == 0), F.lit(False))
-    found = found.select(*[new[c].alias(c) if c in new else asks.alias(c) if c == "asks_attendance" else changed.alias(c) if c == "changed" else c for c in columns])
-    return found
+    new |= {"asks_attendance": asks, "changed": changed}
+    found = found.select(*[new[c].alias(c) if c in new else c for c in some.columns])
+    return found.withColumn("touched", F.when(F.col("changed"), F.array_union("touched", _touched())))
+
+
+def _affected(requests: DataFrame) -> DataFrame:
+    """The requests that changed in the last round, and later ones that ask a cell which those touched."""
+    changed = requests.where("changed")
+    cells = changed.select("at", F.explode("touched").alias("_cell")).groupBy("_cell").agg(F.min("at").alias("_first"))
+    asks = _questions(requests)
+    later = asks.join(cells, (asks["cell"] == cells["_cell"]) & (asks["at"] > cells["_first"]), "left_semi")
+    return requests.join(later.select("at").union(changed.select("at")).distinct(), "at", "left_semi")
+
+
+def _replaced(requests: DataFrame, new: DataFrame) -> DataFrame:
+    return requests.join(new.select("at"), "at", "left_anti").unionByName(new)
+
+
+def _flipped(reg: Register, requests: DataFrame) -> DataFrame:
+    """Household updates for which it changed whether attendance rows name their household's code."""
+    used = _attended_codes(reg, requests).withColumn("_used", F.lit(True))
+    asked = requests.where(F.col("asks_attendance") | F.col("attended")).join(used, "at", "left")
+    other = asked.where(F.col("attended") != F.coalesce("_used", F.lit(False))).drop("_used")
+    return other.withColumn("attended", ~F.col("attended")).withColumn("changed", F.lit(True))
 
 
 def with_codes(reg: Register, requests: DataFrame) -> DataFrame:
@@ -264,23 +306,25 @@ def settle(reg: Register, requests: DataFrame | None = None, ops: Iterable[str]
         with_codes(reg, read.where(F.col("early").isNull()))
         .select("at", "op", "v", "late", first_id.alias("first_id"), F.when(F.col("late").isNull(), "applied").otherwise(F.col("late")).alias("outcome"),
                 F.lit(None).cast("long").alias("new_id"), "code", F.lit(None).cast("string").alias("number"), F.lit(START).cast("long").alias("since"),
-                F.lit(False).alias("attended"), F.lit(False).alias("asks_attendance"), F.lit(True).alias("changed"))
+                F.lit(False).alias("attended"), F.lit(False).alias("asks_attendance"), F.lit(True).alias("changed"),
+                F.array().cast("array<string>").alias("touched"))
     )
     state = materialize(state)
     facts = materialize(first_facts(reg, state))
+    some = state
     for number in count(1):
-        # Checkpoints keep size estimates, which multiply with every round; reading a stored table starts anew.
-        keep = materialize if number % 4 else stored
-        state = keep(_round(state, facts))
-        changed, asking, attended = state.agg(F.max("changed"), F.max("asks_attendance"), F.max("attended")).first()
-        if asking or attended:
-            used = _attended_codes(reg, state).withColumn("_used", F.lit(True)) if asking else None
-            seen = F.coalesce("_used", F.lit(False)) if asking else F.lit(False)
-            state = state.join(used, "at", "left") if asking else state
-            state = materialize(state.withColumn("changed", F.col("attended") != seen).withColumn("attended", seen).drop("_used"))
-            changed = changed or state.agg(F.max("changed")).first()[0]
+        new = materialize(_judge(some, state, facts))
+        state = new if some is state else _replaced(state, new)
+        changed, asking = state.agg(F.max("changed"), F.max(F.col("asks_attendance") | F.col("attended"))).first()
+        if asking:
+            flipped = materialize(_flipped(reg, state))
+            if not flipped.isEmpty():
+                state, changed = _replaced(state, flipped), True
         if not changed:
             break
+        # Each round puts its requests over the older ones; storing them all now and then keeps plans short.
+        state = state if number % 4 else stored(state)
+        some = materialize(_affected(state))
     settled = state.select("at", F.col("outcome").alias("_outcome"), "new_id", "code", "since")
     new_id = F.when(F.col("outcome") == "applied", F.col("new_id"))
     done = read.join(settled, "at", "left").withColumn("outcome", F.coalesce("early", "_outcome"))

@@ -218,3 +218,23 @@ def test_signatures_rule_out_no_link():
     packed, _ = nearcopies.signatures(np.repeat(np.arange(2 * pairs), 9), sets.ravel())
     packed = np.ascontiguousarray(packed).view(np.uint64)
     assert nearcopies.estimate(packed[::2], packed[1::2]).min() >= 0.8 - nearcopies.MARGIN > 0.5
+
+
+# Names that the operators might use for columns of their own.
+CLASHING = ["_part", "_order", "_one", "_size", "_start", "_g", "_total", "_source", "_row", "_name", "quota", "bounds", "block_words", "rank", "weight"]
+
+
+@pytest.mark.parametrize("operator", ["shards", "mix"])
+def test_columns_of_any_name_come_back(spark, operator):
+    plain = spark.range(40).selectExpr("id AS key", "IF(id % 7 = 0, NULL, concat('s', id % 3)) AS source", "id % 9 AS size")
+    rows = plain.selectExpr("*", *[f"concat('{name}', key) AS {name}" for name in CLASHING])
+
+    def apply(df):
+        if operator == "shards":
+            return sharding.assign_shards(df, "key", [1.0, 2.0, 1.0], [1.0, 2.0, 1.0, 1.0])
+        return mixing.mix_sources(df, "key", "source", "size", mixing.rotating_weight())
+
+    found, want = apply(rows), apply(plain)
+    assert found.columns == [*rows.columns, *want.columns[3:]]
+    assert sorted(found.select(*want.columns).collect(), key=lambda r: r["key"]) == sorted(want.collect(), key=lambda r: r["key"])
+    assert all(r[name] == f"{name}{r['key']}" for r in found.collect() for name in CLASHING)

@@ -127,14 +127,19 @@ def mix_sources(
     position shuffles it. Documents stay whole but for the last of a source,
     which is cut so that the source meets its target to the word. Rows of size
     0 are never drawn. Null sources count as one source, null sizes as 0.
-    Repeated rows are rows of their own. Columns of the added names are replaced.
+    Repeated rows are rows of their own. Columns of the added names are replaced,
+    all others come back whatever their names.
     """
-    names = {"source": source, "key": key, "size": size}
-    given = rows.drop("source_size", "target", "draws").withColumn("_size", F.coalesce(F.col(names["size"]), F.lit(0)).cast("long"))
-    given = given.withColumn("_order", F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(seed)))
+    # The given columns travel as one, so that none clashes with those added on the way.
+    given = rows.drop("source_size", "target", "draws").select(
+        F.struct("*").alias("_row"),
+        F.col(source).alias("_name"),
+        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_size"),
+        F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(seed)).alias("_order"),
+    )
     by_name = Window.partitionBy(F.lit(0)).orderBy(F.col("source").isNull(), "source")
     sizes = (
-        given.groupBy(F.col(source).alias("source")).agg(F.sum("_size").alias("source_size"))
+        given.groupBy(F.col("_name").alias("source")).agg(F.sum("_size").alias("source_size"))
         .withColumn("rank", F.row_number().over(by_name) - 1).withColumn("weight", weight.cast("double")).drop("rank")
     )
     targets = source_targets(sizes, share, float(most))
@@ -144,8 +149,8 @@ def mix_sources(
     plan = targets.join(bounds.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).select(
         F.col("source").alias("_source"), "source_size", "target", "block_words", "quota", "bounds"
     )
-    placed = start_positions(given, source, "_order", "_size", "_start")
-    joined = placed.join(plan, placed[source].eqNullSafe(plan["_source"]))
+    placed = start_positions(given, "_name", "_order", "_size", "_start")
+    joined = placed.join(plan, placed["_name"].eqNullSafe(plan["_source"]))
 
     def draw(epoch: Column) -> Column:
         at = epoch * F.col("source_size") + F.col("_start")
@@ -156,7 +161,7 @@ def mix_sources(
         return F.struct(shard.alias("shard"), F.xxhash64(F.col("_order"), epoch, F.lit(seed)).alias("position"), words.cast("long").alias("words"))
 
     draws = F.filter(F.array(*[draw(F.lit(i).cast("long")) for i in range(most)]), lambda d: d["words"] > 0)
-    return joined.withColumn("draws", draws).drop("_size", "_order", "_start", "_source", "block_words", "quota", "bounds")
+    return joined.withColumn("draws", draws).select("_row.*", "source_size", "target", "draws")
 
 
 def rotating_weight(weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> Column:

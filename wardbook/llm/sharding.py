@@ -30,17 +30,20 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(df: DataFrame, key: str, weights: Sequence[float], grown: Sequence[float] | None = None) -> DataFrame:
     """Add ``shard``, ``slot`` (0, 1, 2, ... within the shard) and, with ``grown`` weights, ``grown_shard``.
 
-    Columns of these names in the input are replaced. A null key counts as an
+    Columns of these names in the input are replaced, all others come back
+    whatever their names. A null key counts as an
     empty one; rows with equal keys share a shard. Every row of the input
     comes back once, and an empty input gives an empty result.
     """
-    rows = df.drop("shard", "slot", "grown_shard").withColumn("shard", rendezvous_shard(F.col(key), weights))
+    rows = df.drop("shard", "slot", "grown_shard")
+    shard = {"shard": rendezvous_shard(F.col(key), weights)}
     if grown is not None:
-        rows = rows.withColumn("grown_shard", rendezvous_shard(F.col(key), grown))
-    others = [c for c in rows.columns if c not in ("shard", "grown_shard") and not c.startswith("_")]
-    hashed = F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("")), *[F.col(c) for c in others if c != key and dict(rows.dtypes)[c] in ("bigint", "int")])
-    numbered = rows.withColumn("_order", hashed).withColumn("_one", F.lit(1))
-    return start_positions(numbered, "shard", "_order", "_one", "slot").drop("_order", "_one")
+        shard["grown_shard"] = rendezvous_shard(F.col(key), grown)
+    numbers = [F.col(c) for c, kind in rows.dtypes if c != key and kind in ("bigint", "int")]
+    hashed = F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("")), *numbers)
+    # The given columns travel as one, so that none clashes with those added on the way.
+    numbered = rows.select(F.struct("*").alias("_row"), *[c.alias(name) for name, c in shard.items()], hashed.alias("_order"), F.lit(1).alias("_one"))
+    return start_positions(numbered, "shard", "_order", "_one", "slot").select("_row.*", *shard, "slot")
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

@@ -75,7 +75,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of a data folder; what they keep is stored in the shared checkpoint folder."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
+    shared = ensure_checkpoint_dir(spark)
+    if shared is None:
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share: the stages store their results there.")
+    folder = f"{shared}/corpus-{uuid.uuid4()}"
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

@@ -74,3 +74,16 @@ def test_no_requests(spark):
     done = in_order.settle(reg)
     assert done.collect() == []
     assert in_order.apply_settled(reg, done)["resident"].count() == len(EDGE_ROWS["resident"])
+
+
+def test_a_chain_of_failures_takes_few_rounds(spark, monkeypatch):
+    # Made up: the first new household can't be renamed, so no other can take its code, and so on.
+    links, last = 10, max(r["id"] for r in EDGE_ROWS["household"])
+    rename = [{"id": last + i, "household_code": f"L{i - 1}", "head_id": 999_999 if i == 1 else None, "address": "t"} for i in range(1, links + 1)]
+    log = [("insert_households", json.dumps({"household_code": f"L{i}", "address": "t"})) for i in range(1, links + 1)]
+    reg = edge_register(spark, log + [("update_households", json.dumps(body)) for body in rename])
+    rounds, judge = [], in_order._judge
+    monkeypatch.setattr(in_order, "_judge", lambda *given: rounds.append(1) or judge(*given))
+    outcomes = [r["outcome"] for r in in_order.settle(reg).orderBy("seq").collect()]
+    assert outcomes == ["applied"] * links + ["missing_parent"] + ["duplicate_key"] * (links - 1)
+    assert len(rounds) <= 2

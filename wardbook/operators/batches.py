@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.joins import join_found
 from wardbook.functions.ranking import materialize, ordinal
 from wardbook.operators.changes import base_id
 from wardbook.operators.in_order import ASKED, QUESTIONS, WITH_ID, asked_cell, first_facts, outcome_by_answers, with_codes
@@ -35,12 +36,12 @@ def judge_all(reg: Register, requests: DataFrame | None = None, *, with_ids: boo
     answers = answers.groupBy("seq").agg(*[F.max(F.when(F.col("asks") == name, F.struct("n", "state"))).alias(name) for name in ASKED[:-1]])
     codes = rows.where("op = 'update_households' AND code IS NOT NULL").select(F.col("code").alias("household_id")).distinct()
     used = reg["attendance"].join(codes, "household_id", "left_semi").select(F.col("household_id").alias("_used")).distinct()
-    found = rows.join(answers, "seq", "left").join(used, F.col("code") == F.col("_used"), "left").withColumn("attended", F.col("_used").isNotNull())
+    found = join_found(rows.join(answers, "seq", "left"), used, {"code": "_used"}, "seq").withColumn("attended", F.col("_used").isNotNull())
     claim = F.expr("CASE op " + " ".join(f"WHEN '{op}' THEN {cell}" for op, cell in CLAIMS.items()) + " END")
     found = materialize(found.select("seq", "op", outcome_by_answers().alias("_outcome"), claim.alias("claim"), F.col("v")["id"].alias("_target")))
 
-    first = found.where("_outcome = 'applied' AND claim IS NOT NULL").groupBy("op", "claim").agg(F.min("seq").alias("_first"), F.min_by("_target", "seq").alias("_owner"))
-    found = found.join(first, ["op", "claim"], "left")
+    first = found.where("_outcome = 'applied' AND claim IS NOT NULL").groupBy(F.col("op").alias("_op"), F.col("claim").alias("_claim")).agg(F.min("seq").alias("_first"), F.min_by("_target", "seq").alias("_owner"))
+    found = join_found(found, first, {"op": "_op", "claim": "_claim"}, "seq")
     late = F.col("seq") > F.col("_first")
     deletes = F.col("op").isin(DELETES)
     lost = late & ~deletes & F.col("_outcome").isin("applied", "still_referenced", "missing_parent") & ~F.coalesce(F.col("_target") == F.col("_owner"), F.lit(False))

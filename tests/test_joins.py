@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.joins import join_found
 from wardbook.operators.in_order import with_codes
+from wardbook.operators.intake import _load
 
 ROWS = 400
 
@@ -37,3 +38,12 @@ def test_rows_without_a_key_find_nothing(spark):
 def test_requests_without_a_household_are_dealt_out(shuffled):
     requests = shuffled.range(ROWS).select(F.col("id").alias("seq"), F.lit("insert_meetings").alias("op"), F.create_map(F.lit("topic"), F.lit("t")).alias("v"))
     assert largest_share(with_codes(edge_register(shuffled), requests)) < 0.9
+
+
+def test_residents_without_an_id_number_are_dealt_out(shuffled):
+    reg = edge_register(shuffled)
+    number = F.when(F.col("id") % 20 == 0, F.col("id").cast("string"))
+    people = shuffled.range(ROWS).crossJoin(reg["resident"].limit(1).drop("id", "id_number")).withColumn("id_number", number).select(*reg["resident"].columns)
+    loaded = _load("resident", people, {"household": reg["household"]})
+    assert loaded.count() == ROWS
+    assert largest_share(loaded) < 0.9

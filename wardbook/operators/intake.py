@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.joins import join_found
 from wardbook.functions.ranking import materialize
 from wardbook.functions.texts import plain_text
 from wardbook.operators.changes import over_limit, stored_text
@@ -51,7 +52,7 @@ def _load(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFram
     orphan = F.lit(False)
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child_table == table and fk.child_column != "head_id"):
         parents = loaded[fk.parent_table].select(F.col(fk.parent_column).alias(f"_p{i}")).distinct()
-        rows = rows.join(parents, rows[fk.child_column] == parents[f"_p{i}"], "left")
+        rows = join_found(rows, parents, {fk.child_column: f"_p{i}"}, "row_key")
         orphan = orphan | (F.col(fk.child_column).isNotNull() & F.col(f"_p{i}").isNull())
     rows = rows.withColumn("_orphan", orphan)
     taken = F.lit(False)
@@ -59,8 +60,7 @@ def _load(table: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFram
     for i, columns in enumerate(unique):
         sound = rows.where(F.col("_fault").isNull() & ~F.col("_orphan"))
         first = sound.groupBy(*[F.col(c).alias(f"_u{i}{c}") for c in columns]).agg(F.min("_order").alias(f"_first{i}"))
-        same = reduce(lambda a, b: a & b, [rows[c] == first[f"_u{i}{c}"] for c in columns])
-        rows = rows.join(first, same, "left")
+        rows = join_found(rows, first, {c: f"_u{i}{c}" for c in columns}, "row_key")
         taken = taken | F.coalesce(F.col("_order") > F.col(f"_first{i}"), F.lit(False))
     outcome = F.coalesce(F.col("_fault"), F.when(taken, "duplicate_key"), F.when(F.col("_orphan"), "missing_parent"), F.lit("loaded"))
     return materialize(rows.select(*declared.column_names, "row_key", outcome.alias("outcome")))

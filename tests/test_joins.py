@@ -1,12 +1,13 @@
-"""Rows that lack a join's key must not all meet in one task."""
+"""Rows that lack a join's key must not all meet in one task, and tables are looked through only for what is asked."""
 
 import pytest
 from fixtures import edge_register
 from pyspark.sql import functions as F
 
 from wardbook.functions.joins import join_found
-from wardbook.operators.in_order import with_codes
+from wardbook.operators.in_order import first_facts, with_codes
 from wardbook.operators.intake import _load
+from wardbook.sources.tables import Register
 
 ROWS = 400
 
@@ -47,3 +48,11 @@ def test_residents_without_an_id_number_are_dealt_out(shuffled):
     loaded = _load("resident", people, {"household": reg["household"]})
     assert loaded.count() == ROWS
     assert largest_share(loaded) < 0.9
+
+
+def test_tables_that_no_request_asks_about_are_left_alone(spark):
+    reg = edge_register(spark)
+    some = Register({"household": reg["household"], "resident": reg["resident"]})
+    requests = spark.createDataFrame([("update_households", {"id": "1", "household_code": "HK001"}, "HK001")], "op string, v map<string,string>, code string")
+    cells = {r["cell"] for r in first_facts(some, requests, ops=["update_households"]).collect()}
+    assert {"H1", "CHK001"} & cells

@@ -111,7 +111,8 @@ def check_unique(reg: Register) -> DataFrame:
 
     Repeated values are found with a partial aggregation (count per value), so
     a value shared by a huge number of rows is counted map-side; the rows that
-    hold a repeated value are then found with a semi join.
+    hold a repeated value are then found with a semi join. A table's key names
+    its rows by itself, so repeated keys need no such search.
     """
     parts = []
     for name in TABLES:
@@ -120,7 +121,7 @@ def check_unique(reg: Register) -> DataFrame:
             cols = list(cols)
             present = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
             repeated = present.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
-            holders = present.join(repeated, cols, "left_semi")
+            holders = repeated if tuple(cols) == TABLES[name].key else present.join(repeated, cols, "left_semi")
             parts.append(_violations(holders, name, ",".join(cols), "duplicate_key"))
     return _union(parts)
 

@@ -56,3 +56,16 @@ def test_tables_that_no_request_asks_about_are_left_alone(spark):
     requests = spark.createDataFrame([("update_households", {"id": "1", "household_code": "HK001"}, "HK001")], "op string, v map<string,string>, code string")
     cells = {r["cell"] for r in first_facts(some, requests, ops=["update_households"]).collect()}
     assert {"H1", "CHK001"} & cells
+
+
+def test_few_cells_are_looked_up_where_the_tables_lie(spark):
+    """Many requests for one household ask few cells, which are stored so that their size is known."""
+    batch = spark.range(5000).select(F.lit("update_households").alias("op"), F.create_map(F.lit("id"), F.lit("1")).alias("v"), F.lit("HK001").alias("code"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        plan = first_facts(edge_register(spark), batch, ops=["update_households"])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line and "BuildRight" in line for line in semi)

@@ -3,12 +3,14 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from fixtures import EDGE_ROWS, _full, data_dir, edge_register
 from model import load_tables, run_log
 from test_changes_model import _sorted_rows
 
 from wardbook.operators import in_order
+from wardbook.operators.one_by_one import Cells
 from wardbook.schema import TABLES, WRITE_OPS
 from wardbook.sources.tables import load_register
 
@@ -87,3 +89,11 @@ def test_a_chain_of_failures_takes_few_rounds(spark, monkeypatch):
     outcomes = [r["outcome"] for r in in_order.settle(reg).orderBy("seq").collect()]
     assert outcomes == ["applied"] * links + ["missing_parent"] + ["duplicate_key"] * (links - 1)
     assert len(rounds) <= 2
+
+
+def test_what_several_stretches_left_in_a_cell_is_put_together():
+    rows = {"cell": ["CHK001"] * 3, "n": [1, 2, None], "left_at": [None, 9, 4], "there": [None, False, True], "left_code": ["", "b", "a"], "left_number": [None] * 3}
+    kinds = {"n": pa.int64(), "left_at": pa.int64(), "there": pa.bool_()}
+    cells = Cells(pa.table({name: pa.chunked_array([pa.array(values, kinds.get(name, pa.string()))]) for name, values in rows.items()}))
+    assert cells.held("CHK001") == 3
+    assert cells.row["CHK001"] == (9, False, "b", None)

@@ -10,6 +10,7 @@ from model import load_tables, run_log
 from test_changes_model import _sorted_rows
 
 from wardbook.operators import in_order
+from wardbook.operators.history import change_feed
 from wardbook.operators.one_by_one import Cells
 from wardbook.schema import TABLES, WRITE_OPS
 from wardbook.sources.tables import load_register
@@ -97,3 +98,24 @@ def test_what_several_stretches_left_in_a_cell_is_put_together():
     cells = Cells(pa.table({name: pa.chunked_array([pa.array(values, kinds.get(name, pa.string()))]) for name, values in rows.items()}))
     assert cells.held("CHK001") == 3
     assert cells.row["CHK001"] == (9, False, "b", None)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_only_rows_at_stake_are_needed_to_find_what_changed(spark, seed):
+    reg, _ = made_up_register(spark, seed, 150)
+    done = in_order.settle(reg).checkpoint()
+    part = in_order.rows_at_stake(reg, done)
+
+    def feed(old):
+        return sorted(map(str, change_feed(old, in_order.apply_settled(old, done)).collect()))
+
+    assert feed(part) == feed(reg) != []
+
+
+def test_rows_that_no_request_names_are_not_at_stake(spark):
+    first = EDGE_ROWS["meeting"][0]["id"]
+    reg = edge_register(spark, [("delete_meetings", json.dumps({"id": first}))])
+    part = in_order.rows_at_stake(reg, in_order.settle(reg).checkpoint())
+    assert [r["id"] for r in part["meeting"].collect()] == [first]
+    assert {r["meeting_id"] for r in part["attendance"].collect()} <= {first}
+    assert part["resident"].count() == part["household"].count() == part["staff_account"].count() == 0
